@@ -7,6 +7,15 @@ composition of DataFrame operations, so Catalyst plans it and the work
 spreads over the cluster.
 """
 
-from rental_warehouse.config import WarehouseConfig, DEFAULT_CONFIG
+import sys
+
+from pyspark import cloudpickle
+
+from rental_warehouse.config import DEFAULT_CONFIG, WarehouseConfig
+
+# The few functions that run inside Python tasks (CSV splitting, model and
+# stream helpers) are shipped with the task, so executors need no install of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["WarehouseConfig", "DEFAULT_CONFIG"]

@@ -169,3 +169,150 @@ def host_performance(batch: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
     )
     ranked = rank_by_histogram(scored, "performance_score")
     return ranked.select("host_id", "host_name", "performance_score", "ranking", "key_metrics_breakdown")
+
+
+def segment_price_history(batches: DataFrame) -> DataFrame:
+    """Price level of every (neighbourhood, room type) segment for every load."""
+    priced = batches.where(F.col("price_clean") > 0)
+    agg = priced.groupBy("load_date", "neighbourhood", "room_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum("price_clean").alias("_sum"),
+        F.min("price_clean").alias("min_price"),
+        F.max("price_clean").alias("max_price"),
+    )
+    return agg.select(
+        "load_date", "neighbourhood", "room_type", "listings",
+        (F.col("_sum").cast("double") / F.col("listings")).alias("avg_price"), "min_price", "max_price",
+    )
+
+
+def tier_summary(batches: DataFrame) -> DataFrame:
+    """Listings, mean occupancy and estimated revenue per price tier for every load."""
+    agg = batches.groupBy("load_date", "price_tier").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum("occupancy_rate").alias("_occ"),
+        F.count("occupancy_rate").alias("_occ_n"),
+        F.sum("estimated_revenue_365").cast("decimal(22,2)").alias("total_estimated_revenue"),
+    )
+    return agg.select(
+        "load_date", "price_tier", "listings",
+        (F.col("_occ").cast("double") / F.col("_occ_n")).alias("avg_occupancy"), "total_estimated_revenue",
+    )
+
+
+ROOM_TYPE_COLUMNS = (
+    ("entire_home", "Entire home/apt"),
+    ("private_room", "Private room"),
+    ("shared_room", "Shared room"),
+    ("hotel_room", "Hotel room"),
+)
+
+
+def room_type_mix(batch: DataFrame) -> DataFrame:
+    """Room type counts per wider area; anything but the four named types is ``other``.
+
+    Conditional counts rather than ``pivot``: the columns are fixed, so no
+    extra pass to find pivot values is needed.
+    """
+    named = [F.count_if(F.col("room_type") == F.lit(v)).alias(c) for c, v in ROOM_TYPE_COLUMNS]
+    known = F.col("room_type").isin(*[v for _, v in ROOM_TYPE_COLUMNS])
+    return batch.groupBy("neighbourhood_group").agg(
+        *named, F.count_if(~F.coalesce(known, F.lit(False))).alias("other"), F.count(F.lit(1)).alias("total")
+    )
+
+
+def listing_areas(batches: DataFrame) -> DataFrame:
+    """Each listing's wider area and neighbourhood from the latest batch holding it."""
+    last = batches.groupBy(F.col("id").alias("listing_id")).agg(
+        F.max_by(F.struct("neighbourhood_group", "neighbourhood"), "load_date").alias("_a")
+    )
+    return last.select("listing_id", "_a.neighbourhood_group", "_a.neighbourhood")
+
+
+def review_activity_rollup(review_facts: DataFrame, batches: DataFrame) -> DataFrame:
+    """Stored reviews per year, rolled up: neighbourhood, wider area, year, total.
+
+    Reviews are counted per (listing, year) before the area lookup, so a listing
+    with a huge review history joins as a handful of rows.
+    """
+    per_listing = review_facts.groupBy("listing_id", F.year("review_date").alias("review_year")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    located = per_listing.join(listing_areas(batches), "listing_id", "left")
+    rolled = located.groupingSets(
+        [["neighbourhood_group", "neighbourhood", "review_year"], ["neighbourhood_group", "review_year"],
+         ["review_year"], []],
+        "neighbourhood_group", "neighbourhood", "review_year",
+    ).agg(F.sum("_n").alias("reviews"), F.grouping_id().alias("_gid"))
+    level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 2, 1).when(F.col("_gid") == 6, 2).otherwise(3))
+    return rolled.select(
+        level.cast("int").alias("grouping_level"), "neighbourhood_group", "neighbourhood", "review_year",
+        F.col("reviews").cast("bigint").alias("reviews"),
+    )
+
+
+def review_counts(review_facts: DataFrame) -> DataFrame:
+    """Stored reviews and the latest review date per listing."""
+    return review_facts.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("stored_reviews"), F.max("review_date").alias("observed_last_review"))
+
+
+def top_listings_by_reviews(batch: DataFrame, review_facts: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most reviewed listings of each neighbourhood, ties kept.
+
+    Ranks are computed on the per-neighbourhood histogram of review counts (one
+    row per distinct count), so a neighbourhood with a third of all listings
+    sorts its distinct counts, not its listings; the kept (neighbourhood, count)
+    cut-offs are then joined back.
+    """
+    listings = batch.where(F.col("neighbourhood").isNotNull()).select(
+        "neighbourhood", F.col("id").alias("listing_id"))
+    counted = listings.join(review_counts(review_facts).select("listing_id", "stored_reviews"), "listing_id", "left").select(
+        "neighbourhood", "listing_id", F.coalesce("stored_reviews", F.lit(0)).cast("bigint").alias("review_count"))
+    hist = counted.groupBy("neighbourhood", "review_count").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("neighbourhood").orderBy(F.col("review_count").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = hist.select(
+        "neighbourhood", "review_count",
+        (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("rank"),
+    ).where(F.col("rank") <= top)
+    return counted.join(ranks, ["neighbourhood", "review_count"], "inner").select(
+        "neighbourhood", "listing_id", "review_count", "rank")
+
+
+def listing_review_reconciliation(batch: DataFrame, review_facts: DataFrame) -> DataFrame:
+    """Declared review count and last review date against the stored reviews."""
+    j = batch.select(
+        F.col("id").alias("listing_id"), F.col("number_of_reviews").alias("declared_reviews"),
+        F.col("last_review_date").alias("declared_last_review"),
+    ).join(review_counts(review_facts), "listing_id", "left")
+    stored = F.coalesce("stored_reviews", F.lit(0)).cast("bigint")
+    return j.select(
+        "listing_id", "declared_reviews", stored.alias("stored_reviews"), "declared_last_review",
+        "observed_last_review",
+        F.coalesce(F.col("declared_reviews") == stored, F.lit(False)).alias("counts_match"),
+        F.coalesce(F.col("declared_last_review") == F.col("observed_last_review"), F.lit(False)).alias("dates_match"),
+    )
+
+
+def license_compliance(batch: DataFrame) -> DataFrame:
+    """Per neighbourhood: listings without licence, exempt, pending, or sharing a licence.
+
+    A licence is shared when its text (case ignored) is held by two or more
+    listings anywhere in the batch. Holders are counted per licence with a
+    partially aggregated ``groupBy`` and joined back.
+    """
+    lic = F.lower(F.col("license"))
+    base = batch.select("neighbourhood", F.col("id").alias("listing_id"), "license", lic.alias("_lic"))
+    holders = base.where(F.col("_lic").isNotNull()).groupBy("_lic").agg(F.count_distinct("listing_id").alias("_holders"))
+    j = base.join(holders, "_lic", "left")
+    missing = F.col("license").isNull()
+    exempt = F.col("_lic") == "exempt"
+    pending = F.col("_lic") == "pending"
+    shared = ~missing & ~exempt & ~pending & (F.col("_holders") >= 2)
+    return j.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(missing).alias("missing"),
+        F.count_if(F.coalesce(exempt, F.lit(False))).alias("exempt"),
+        F.count_if(F.coalesce(pending, F.lit(False))).alias("pending"),
+        F.count_if(F.coalesce(shared, F.lit(False))).alias("shared"),
+    )

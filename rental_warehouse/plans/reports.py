@@ -49,3 +49,65 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def loadable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One loadable row per listing and load."""
     return cleaning.batches(feeds.listing_feed(spark, data_dir))
+
+
+def _all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.batches(feeds.listing_feed(spark, data_dir))
+
+
+def _review_facts(spark: SparkSession, data_dir: str, batches: DataFrame) -> DataFrame:
+    from rental_warehouse.operators import facts
+
+    return facts.review_fact(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)), batches)
+
+
+def segment_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment price levels for every load, for trend dashboards."""
+    return analytics.segment_price_history(_all_batches(spark, data_dir))
+
+
+def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.tier_summary(_all_batches(spark, data_dir))
+
+
+def room_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.room_type_mix(latest_batch(spark, data_dir))
+
+
+def review_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _all_batches(spark, data_dir)
+    return analytics.review_activity_rollup(_review_facts(spark, data_dir, b), b)
+
+
+def top_listings_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _all_batches(spark, data_dir)
+    return analytics.top_listings_by_reviews(latest_batch(spark, data_dir), _review_facts(spark, data_dir, b))
+
+
+def listing_review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _all_batches(spark, data_dir)
+    return analytics.listing_review_reconciliation(latest_batch(spark, data_dir), _review_facts(spark, data_dir, b))
+
+
+def license_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.license_compliance(latest_batch(spark, data_dir))
+
+
+def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import activity
+
+    lf = feeds.listing_feed(spark, data_dir)
+    return activity.listing_churn(cleaning.batches(lf), activity.load_sequence(lf))
+
+
+def late_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import activity
+
+    rf = feeds.review_feed(spark, data_dir)
+    return activity.late_review_profile(cleaning.clean_reviews(rf), activity.load_sequence(rf))
+
+
+def listing_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import activity
+
+    return activity.listing_active_periods(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)))
