@@ -23,3 +23,37 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 def metres_to_lat_degrees(metres: float, radius_m: float = DEFAULT_CONFIG.earth_radius_m) -> float:
     """Latitude span (degrees) of a north-south distance."""
     return math.degrees(metres / radius_m)
+
+
+def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """Point on the unit sphere; the chord between two points fixes their distance."""
+    la, lo = F.radians(lat), F.radians(lon)
+    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
+
+
+def chord_for(metres: float, radius_m: float = DEFAULT_CONFIG.earth_radius_m) -> float:
+    return 2 * math.sin(metres / (2 * radius_m))
+
+
+def cell_columns(lat: Column, lon: Column, metres: float, prefix: str = "_c") -> dict[str, Column]:
+    """Cube of a 3-D grid whose edge is the chord of ``metres``.
+
+    Two points within ``metres`` lie in the same or adjacent cubes, anywhere on
+    the globe (poles and the antimeridian included), so a join on cube ids
+    finds every candidate pair.
+    """
+    edge = chord_for(metres) * 1.0001
+    x, y, z = unit_vector(lat, lon)
+    return {f"{prefix}x": F.floor(x / edge), f"{prefix}y": F.floor(y / edge), f"{prefix}z": F.floor(z / edge)}
+
+
+NEIGHBOUR_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+
+
+def neighbour_cells(prefix: str = "_c") -> Column:
+    """The 27 cubes around a point's cube, as an array to explode."""
+    return F.array(*[
+        F.struct((F.col(f"{prefix}x") + dx).alias("x"), (F.col(f"{prefix}y") + dy).alias("y"),
+                 (F.col(f"{prefix}z") + dz).alias("z"))
+        for dx, dy, dz in NEIGHBOUR_OFFSETS
+    ])

@@ -111,3 +111,63 @@ def listing_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     from rental_warehouse.operators import activity
 
     return activity.listing_active_periods(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)))
+
+
+def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import geo
+
+    return geo.geo_grid_density(latest_batch(spark, data_dir))
+
+
+def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import geo
+
+    return geo.nearby_competitors(latest_batch(spark, data_dir))
+
+
+def cross_listed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import geo
+
+    return geo.cross_listed_duplicates(latest_batch(spark, data_dir))
+
+
+def market_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import geo
+
+    return geo.market_area_clusters(latest_batch(spark, data_dir))
+
+
+def price_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import sketches
+
+    return sketches.price_percentiles_approx(latest_batch(spark, data_dir))
+
+
+def distinct_reviewed_listings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import sketches
+
+    return sketches.distinct_reviewed_listings_approx(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)))
+
+
+def review_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import sketches
+
+    return sketches.review_heavy_hitters(feeds.review_feed(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import sketches
+
+    return sketches.price_outliers(latest_batch(spark, data_dir))
+
+
+def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import graph
+
+    return graph.operator_groups(latest_batch(spark, data_dir))
+
+
+def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rental_warehouse.operators import model
+
+    return model.price_model(latest_batch(spark, data_dir))
