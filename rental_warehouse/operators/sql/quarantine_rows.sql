@@ -13,6 +13,6 @@ WITH p AS (
     CASE WHEN latitude NOT BETWEEN -90 AND 90 THEN 'latitude_out_of_range' END,
     CASE WHEN longitude NOT BETWEEN -180 AND 180 THEN 'longitude_out_of_range' END,
     CASE WHEN availability_365 NOT BETWEEN 0 AND 365 THEN 'availability_out_of_range' END
-  ], x -> x IS NOT NULL) AS reasons FROM p
+  ], lambda x: x IS NOT NULL) AS reasons FROM p
 )
 SELECT * FROM r WHERE len(reasons) > 0

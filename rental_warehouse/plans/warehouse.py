@@ -15,6 +15,9 @@ one is rejected.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +78,29 @@ REVIEW_FACT_SCHEMA = T.StructType([
     T.StructField("date_sk", T.IntegerType()), T.StructField("load_date", T.DateType()),
 ])
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str, load_date):
+    start = time.perf_counter()
+    yield
+    log.info("load %s: %s took %.2fs", load_date, name, time.perf_counter() - start)
+
+
 TABLES = ("staging_listings", "staging_reviews", "dim_date", "dim_room_type", "dim_host",
           "dim_neighbourhood", "dim_listing", "fact_listing_snapshots", "fact_reviews")
 
 
+def _run_together(actions) -> None:
+    """Run independent Spark actions from concurrent threads; re-raise the first error."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 class Warehouse:
     """A star schema under one root folder, loaded one day at a time."""
 
@@ -89,9 +111,12 @@ class Warehouse:
 
     # -------------------------------------------------------------- reading
 
-    def dimension(self, name: str) -> DataFrame:
-        last = self.store.last_commit()
-        return self.store.read_generation(name, last[1] if last else None, DIM_SCHEMAS[name])
+    def dimension(self, name: str, generation: str | None = None) -> DataFrame:
+        """A dimension as of the newest commit (or of ``generation``)."""
+        if generation is None:
+            last = self.store.last_commit()
+            generation = last[1] if last else None
+        return self.store.read_generation(name, generation, DIM_SCHEMAS[name])
 
     def snapshots(self) -> DataFrame:
         return self.store.read_facts("fact_listing_snapshots", SNAPSHOT_SCHEMA)
@@ -99,9 +124,9 @@ class Warehouse:
     def review_facts(self) -> DataFrame:
         return self.store.read_facts("fact_reviews", REVIEW_FACT_SCHEMA)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, generation: str | None = None) -> DataFrame:
         if name in DIM_SCHEMAS:
-            return self.dimension(name)
+            return self.dimension(name, generation)
         if name == "fact_listing_snapshots":
             return self.snapshots()
         if name == "fact_reviews":
@@ -109,9 +134,14 @@ class Warehouse:
         return self.store.read(name)
 
     def row_counts(self) -> DataFrame:
-        """Rows of every warehouse table, one row per table."""
-        rows = [(t, self.table(t).count()) for t in TABLES]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """Rows of every warehouse table, one row per table (one job over all tables)."""
+        last = self.store.last_commit()
+        parts = [self.table(t, last[1] if last else None).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count") for t in TABLES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     # -------------------------------------------------------------- loading
 
@@ -132,22 +162,29 @@ class Warehouse:
         load_id = f"{load_date:%Y%m%d}_000000"
 
         # Stage: replace the staging tables with this load, stamped with its id.
-        self.store.overwrite("staging_listings", listings.select(F.lit(load_id).alias("load_id"), *LISTING_STAGING_COLUMNS))
-        self.store.overwrite("staging_reviews", reviews.select(F.lit(load_id).alias("load_id"), "load_date", "listing_id", "date"))
+        with _step("stage", load_date):
+            _run_together([
+                lambda: self.store.overwrite(
+                    "staging_listings", listings.select(F.lit(load_id).alias("load_id"), *LISTING_STAGING_COLUMNS)),
+                lambda: self.store.overwrite(
+                    "staging_reviews", reviews.select(F.lit(load_id).alias("load_id"), "load_date", "listing_id", "date")),
+            ])
         staged_l = self.store.read("staging_listings")
         staged_r = self.store.read("staging_reviews")
 
         # Validate and report; failed checks are reported, not fatal.
         report = quality.dq_report(staged_l.drop("load_id"), staged_r.drop("load_id"),
                                    load_ts.strftime("%Y-%m-%dT%H:%M:%SZ"), self.config)
-        report.coalesce(1).write.mode("overwrite").json(f"{self.store.path('dq_report')}/load_date={load_date}")
+        with _step("quality report", load_date):
+            report.coalesce(1).write.mode("overwrite").json(f"{self.store.path('dq_report')}/load_date={load_date}")
 
         # Clean; the batch is written once and reused by every table below.
         clean_l = cleaning.clean_listings(staged_l.drop("load_id"), self.config)
         clean_r = cleaning.clean_reviews(staged_r.drop("load_id"))
         batch = staged_listings if staged_listings is not None else cleaning.loadable_listings(clean_l)
         batch_path = f"{self.store.root}/_stage/batch/{gen}"
-        batch.write.mode("overwrite").parquet(batch_path)
+        with _step("clean batch", load_date):
+            batch.write.mode("overwrite").parquet(batch_path)
         batch = self.spark.read.parquet(batch_path)
 
         # Calendar: days of this load's bounds not yet present.
@@ -174,14 +211,22 @@ class Warehouse:
                                       dimensions.NEIGHBOURHOOD_KEY, at)
 
         # Publish dimensions before facts.
-        for name, df in (("dim_date", dim_date), ("dim_room_type", dim_room_type), ("dim_host", dim_host),
-                         ("dim_listing", dim_listing), ("dim_neighbourhood", dim_nb)):
-            self.store.write_generation(name, gen, df)
+        # The five writes are independent Spark jobs; submitting them together
+        # lets the scheduler overlap them instead of idling between small jobs.
+        with _step("dimensions", load_date):
+            _run_together([
+                (lambda n=name, d=df: self.store.write_generation(n, gen, d))
+                for name, df in (("dim_date", dim_date), ("dim_room_type", dim_room_type), ("dim_host", dim_host),
+                                 ("dim_listing", dim_listing), ("dim_neighbourhood", dim_nb))
+            ])
         listing_cur = self.store.read_generation("dim_listing", gen, DIM_SCHEMAS["dim_listing"]).where("is_current")
         host_cur = self.store.read_generation("dim_host", gen, DIM_SCHEMAS["dim_host"]).where("is_current")
 
-        self._load_snapshots(batch, listing_cur, host_cur, load_date, gen)
-        self._load_review_facts(clean_r, listing_cur, load_date, gen)
+        with _step("facts", load_date):
+            _run_together([
+                lambda: self._load_snapshots(batch, listing_cur, host_cur, load_date, gen),
+                lambda: self._load_review_facts(clean_r, listing_cur, load_date, gen),
+            ])
         self.store.commit(load_date, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         return gen
 
