@@ -84,19 +84,22 @@ def neighbourhood_metrics(batch: DataFrame) -> DataFrame:
     )
 
 
-def minmax_scaled(df: DataFrame, col: str, if_constant: Column | None = None) -> Column:
-    """``(x - min) * 100 / (max - min)`` over the whole frame.
+def minmax_scaled(df: DataFrame, cols: list[str], if_constant: Column | None = None) -> dict[str, Column]:
+    """``(x - min) * 100 / (max - min)`` over the whole frame, for each column.
 
-    The bounds are scalar subqueries (one small aggregate each), not an empty
-    ``OVER ()`` window, which would pull every row into one task. A constant
-    column gives ``if_constant`` (NULL by default).
+    All bounds come from one aggregate used as a single scalar subquery (a
+    struct), not from an empty ``OVER ()`` window, which would pull every row
+    into one task. A constant column gives ``if_constant`` (NULL by default).
     """
-    lo = df.agg(F.min(col)).scalar()
-    hi = df.agg(F.max(col)).scalar()
-    span = (hi - lo).cast("double")
-    scaled = (F.col(col) - lo).cast("double") * F.lit(100.0) / span
+    bounds = df.agg(F.struct(*[F.min(c).alias(f"lo_{c}") for c in cols],
+                             *[F.max(c).alias(f"hi_{c}") for c in cols])).scalar()
     fallback = if_constant if if_constant is not None else F.lit(None).cast("double")
-    return F.when(span == 0, fallback).otherwise(scaled)
+    out = {}
+    for c in cols:
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        span = (hi - lo).cast("double")
+        out[c] = F.when(span == 0, fallback).otherwise((F.col(c) - lo).cast("double") * F.lit(100.0) / span)
+    return out
 
 
 def market_opportunities(metrics: DataFrame) -> DataFrame:
@@ -106,8 +109,8 @@ def market_opportunities(metrics: DataFrame) -> DataFrame:
     demand minus supply; the rounded outputs and the action all read the
     unrounded scores. Sorted by opportunity, highest first.
     """
-    demand = minmax_scaled(metrics, "total_reviews")
-    supply = minmax_scaled(metrics, "supply_listings")
+    scaled = minmax_scaled(metrics, ["total_reviews", "supply_listings"])
+    demand, supply = scaled["total_reviews"], scaled["supply_listings"]
     scored = metrics.select("neighbourhood", demand.alias("d"), supply.alias("s"))
     d, s = F.col("d"), F.col("s")
     action = (
@@ -156,10 +159,8 @@ def host_performance(batch: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
         F.count(F.lit(1)).alias("listing_count"),
         F.max_by("host_name", "row_num").alias("host_name"),
     )
-    zero = F.lit(0.0)
-    rev = minmax_scaled(per_host, "total_estimated_revenue", zero)
-    rvw = minmax_scaled(per_host, "total_reviews", zero)
-    port = minmax_scaled(per_host, "listing_count", zero)
+    scaled = minmax_scaled(per_host, ["total_estimated_revenue", "total_reviews", "listing_count"], F.lit(0.0))
+    rev, rvw, port = scaled["total_estimated_revenue"], scaled["total_reviews"], scaled["listing_count"]
     score = F.round(F.lit(w_rev) * rev + F.lit(w_rev_cnt) * rvw + F.lit(w_port) * port, 2)
     scored = per_host.select(
         "host_id",
