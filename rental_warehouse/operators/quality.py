@@ -239,41 +239,26 @@ def _schema_check(columns: list[str], required: tuple[str, ...]) -> tuple[list[s
     return missing, not missing
 
 
-def dq_report(listings: DataFrame, reviews: DataFrame, run_ts: str,
-              config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The quality report of one load as a single row.
-
-    ``{run_ts, overall_pass, checks: [{name, pass, message, details}], summary}``
-    with the eight checks in report order. Counting is two aggregates (one per
-    feed) and two joins on pre-aggregated ids; only this one row is built.
+def dq_reports(listings: DataFrame, reviews: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The quality report of every load, one row per load date.
+
+    ``{load_date, run_ts, overall_pass, checks: [{name, pass, message, details}], summary}``
+    with the eight checks in report order; ``run_ts`` is the load's start
+    (midnight UTC of its date), so reports are reproducible. Counting is one
+    aggregate per feed grouped by load date plus the two joins on
+    pre-aggregated ids that ``dq_history`` uses.
     """
     l_missing, l_ok = _schema_check(listings.columns, config.required_listing_columns)
     r_missing, r_ok = _schema_check(reviews.columns, config.required_review_columns)
-    lc = listings.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("id").alias("distinct_id"),
-        F.count_if(incomplete_listing()).alias("incomplete_listings"),
-        F.count_if(range_violation(config)).alias("violations"),
-        F.count_if(valid_listing(config)).alias("valid_listings"),
-    )
-    r = _with_review_date(reviews)
-    rc = r.agg(
-        F.count(F.lit(1)).alias("review_rows"),
-        F.count_distinct(F.struct("listing_id", "review_date")).alias("distinct_pairs"),
-        F.count_if(F.col("listing_id").isNull() | F.col("review_date").isNull()).alias("incomplete_reviews"),
-    )
-    named = reviews.where(F.col("listing_id").isNotNull()).select("listing_id").distinct()
-    ids = listings.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("listing_id")).agg(F.count(F.lit(1)).alias("n"))
-    orphans = named.join(ids, "listing_id", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
-    valid_r = (
-        r.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
-        .groupBy("listing_id").agg(F.count(F.lit(1)).alias("m"))
-        .join(ids, "listing_id").agg(F.coalesce(F.sum(F.col("m") * F.col("n")), F.lit(0)).alias("valid_reviews"))
-    )
-    # Four one-row aggregates side by side, joined on a constant key.
-    one = lc.withColumn("_k", F.lit(1))
-    for part in (rc, orphans, valid_r):
-        one = one.join(part.withColumn("_k", F.lit(1)), "_k")
+    lc = listing_checks(listings, config)
+    rc = review_checks(reviews).withColumnsRenamed({"total_rows": "review_rows", "incomplete_count": "incomplete_reviews"})
+    ri = referential_integrity(reviews, listings).select("load_date", F.col("orphan_listing_id_count").alias("orphans"))
+    vr = valid_reviews(reviews, listings)
+    one = lc.join(rc, "load_date", "full").join(ri, "load_date", "left").join(vr, "load_date", "left")
+    z = F.lit(0).cast("bigint")
+    one = one.select("load_date", *[F.coalesce(c, z).alias(c) for c in (
+        "total_rows", "distinct_id", "incomplete_count", "violations", "valid_listings", "review_rows",
+        "distinct_pairs", "incomplete_reviews", "orphans", "valid_reviews")])
 
     def check(name, passed, message, **details):
         fields = {
@@ -290,6 +275,8 @@ def dq_report(listings: DataFrame, reviews: DataFrame, run_ts: str,
         return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
     n, d = F.col("total_rows"), F.col("distinct_id")
+    inc, vio = F.col("incomplete_count"), F.col("violations")
+    rrows, pairs, rinc, orph = F.col("review_rows"), F.col("distinct_pairs"), F.col("incomplete_reviews"), F.col("orphans")
     checks = [
         check("listings_schema", F.lit(l_ok),
               F.lit("Required columns present" if l_ok else f"Missing columns: {l_missing}"),
@@ -298,37 +285,38 @@ def dq_report(listings: DataFrame, reviews: DataFrame, run_ts: str,
               F.when((n == 0) | (n == d), F.lit("No duplicate listing ids"))
               .otherwise(F.format_string("Duplicate ids: %d rows, %d distinct", n, d)),
               total_rows=n, distinct_id=d),
-        check("listings_completeness", F.col("incomplete_listings") == 0,
-              F.when(F.col("incomplete_listings") == 0, F.lit("Required fields non-null"))
-              .otherwise(F.format_string("Rows with missing id/host_id/room_type: %d", F.col("incomplete_listings"))),
-              incomplete_count=F.col("incomplete_listings")),
-        check("listings_range", F.col("violations") == 0,
-              F.when(F.col("violations") == 0, F.lit("Price/lat/lon/availability in valid range"))
-              .otherwise(F.format_string("Rows with range violations: %d", F.col("violations"))),
-              violations=F.col("violations")),
+        check("listings_completeness", inc == 0,
+              F.when(inc == 0, F.lit("Required fields non-null"))
+              .otherwise(F.format_string("Rows with missing id/host_id/room_type: %d", inc)),
+              incomplete_count=inc),
+        check("listings_range", vio == 0,
+              F.when(vio == 0, F.lit("Price/lat/lon/availability in valid range"))
+              .otherwise(F.format_string("Rows with range violations: %d", vio)),
+              violations=vio),
         check("reviews_schema", F.lit(r_ok),
               F.lit("Required columns present" if r_ok else f"Missing: {r_missing}"),
               required=arr(config.required_review_columns), missing=arr(r_missing)),
-        check("reviews_unique_listing_date", F.col("review_rows") == F.col("distinct_pairs"),
-              F.when(F.col("review_rows") == F.col("distinct_pairs"), F.lit("No duplicate (listing_id, date)"))
-              .otherwise(F.format_string("Duplicates: %d rows, %d distinct (listing_id, date)", F.col("review_rows"), F.col("distinct_pairs"))),
-              total_rows=F.col("review_rows"), distinct_pairs=F.col("distinct_pairs")),
-        check("reviews_completeness", F.col("incomplete_reviews") == 0,
-              F.when(F.col("incomplete_reviews") == 0, F.lit("listing_id and date non-null"))
-              .otherwise(F.format_string("Rows with null: %d", F.col("incomplete_reviews"))),
-              incomplete_count=F.col("incomplete_reviews")),
-        check("referential_integrity", F.col("orphans") == 0,
-              F.when(F.col("orphans") == 0, F.lit("All review listing_ids exist in listings"))
-              .otherwise(F.format_string("Orphan listing_ids in reviews: %d", F.col("orphans"))),
-              orphan_listing_id_count=F.col("orphans")),
+        check("reviews_unique_listing_date", rrows == pairs,
+              F.when(rrows == pairs, F.lit("No duplicate (listing_id, date)"))
+              .otherwise(F.format_string("Duplicates: %d rows, %d distinct (listing_id, date)", rrows, pairs)),
+              total_rows=rrows, distinct_pairs=pairs),
+        check("reviews_completeness", rinc == 0,
+              F.when(rinc == 0, F.lit("listing_id and date non-null"))
+              .otherwise(F.format_string("Rows with null: %d", rinc)),
+              incomplete_count=rinc),
+        check("referential_integrity", orph == 0,
+              F.when(orph == 0, F.lit("All review listing_ids exist in listings"))
+              .otherwise(F.format_string("Orphan listing_ids in reviews: %d", orph)),
+              orphan_listing_id_count=orph),
     ]
     arr_checks = F.array(*checks)
     return one.select(
-        F.lit(run_ts).alias("run_ts"),
+        "load_date",
+        F.date_format(F.col("load_date").cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("run_ts"),
         F.forall(arr_checks, lambda c: c["pass"]).alias("overall_pass"),
         arr_checks.alias("checks"),
         F.struct(
-            F.col("total_rows").alias("total_listings"), "valid_listings",
-            F.col("review_rows").alias("total_reviews"), F.col("valid_reviews").cast("bigint").alias("valid_reviews"),
+            n.alias("total_listings"), "valid_listings", rrows.alias("total_reviews"),
+            F.col("valid_reviews").cast("bigint").alias("valid_reviews"),
         ).alias("summary"),
     )

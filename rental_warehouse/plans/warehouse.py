@@ -173,8 +173,7 @@ class Warehouse:
         staged_r = self.store.read("staging_reviews")
 
         # Validate and report; failed checks are reported, not fatal.
-        report = quality.dq_report(staged_l.drop("load_id"), staged_r.drop("load_id"),
-                                   load_ts.strftime("%Y-%m-%dT%H:%M:%SZ"), self.config)
+        report = quality.dq_reports(staged_l.drop("load_id"), staged_r.drop("load_id"), self.config).drop("load_date")
         with _step("quality report", load_date):
             report.coalesce(1).write.mode("overwrite").json(f"{self.store.path('dq_report')}/load_date={load_date}")
 

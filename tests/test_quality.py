@@ -46,7 +46,8 @@ def test_range_bounds_inclusive_and_nulls_pass(spark):
 
 def test_report_structure(spark):
     lf, rf = _feeds(spark)
-    rep = quality.dq_report(lf, rf, "2025-01-01T00:00:00Z").first()
+    rep = quality.dq_reports(lf, rf).first()
+    assert rep.run_ts == "2025-01-01T00:00:00Z"
     assert rep.overall_pass is False
     assert [c.name for c in rep.checks] == [
         "listings_schema", "listings_unique_id", "listings_completeness", "listings_range",
