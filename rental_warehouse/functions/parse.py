@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rental_warehouse.functions.text import strip_ws
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # year 0 names no real day
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -35,7 +35,8 @@ def parse_price(col: Column | str) -> Column:
 def parse_iso_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` naming a real day, after stripping white space; else NULL."""
     s = strip_ws(_c(col))
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast then rejects impossible days.
+    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
 
 
 def lenient_integer(col: Column | str, spark_type: str = "bigint") -> Column:

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense: spaces, tabs, line
-# breaks, no-break and other Unicode spaces. Spark's ``trim`` removes only
-# the ASCII space, so a regular expression does the job.
-_EDGE_SPACE = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space as Python's ``str.strip`` sees it: tab, line feed, vertical tab,
+# form feed, carriage return, the four information separators, space, next line, no-break space, ogham space, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space. Spark's ``trim`` removes
+# only the ASCII space; a character trim over this set is as fast and needs no
+# regular expression.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space, keeping case and inner text."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(col: Column | str) -> Column:

@@ -62,18 +62,18 @@ def clean_listings(feed: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) ->
     Nothing is dropped.
     """
     price_clean = parse_price("price")
-    cols = {c: clean_text(c) for c in TEXT_COLUMNS}
-    out = feed.withColumns(cols).withColumns({
+    exprs = {c: clean_text(c) for c in TEXT_COLUMNS}
+    exprs.update({
         "price_clean": price_clean,
         "last_review_date": parse_iso_date("last_review"),
         "reviews_per_month": nan_to_null("reviews_per_month"),
-    })
-    out = out.withColumns({
-        "estimated_revenue_365": estimated_revenue(F.col("price_clean"), F.col("availability_365")),
+        "estimated_revenue_365": estimated_revenue(price_clean, F.col("availability_365")),
         "occupancy_rate": occupancy_rate(F.col("availability_365")),
-        "price_tier": price_tier(F.col("price_clean"), config),
+        "price_tier": price_tier(price_clean, config),
     })
-    return out.select(*CLEAN_LISTING_COLUMNS)
+    # One projection, so the plan is analysed once; Catalyst shares the
+    # repeated price expression when it generates code.
+    return feed.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEAN_LISTING_COLUMNS])
 
 
 def clean_reviews(feed: DataFrame) -> DataFrame:
@@ -95,15 +95,13 @@ def loadable_listings(clean: DataFrame) -> DataFrame:
     local winners before the shuffle.
     """
     w = Window.partitionBy("load_date", "id").orderBy(F.col("row_num").desc())
-    kept = (
-        clean.where(F.col("id").isNotNull() & F.col("host_id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
     fixed = {c: empty_to_null(c) for c in ("name", "host_name", "neighbourhood", "neighbourhood_group", "license")}
     fixed["room_type"] = F.coalesce(empty_to_null("room_type"), F.lit("Unknown"))
-    return kept.withColumns(fixed).select(*LOADABLE_COLUMNS)
+    ranked = clean.where(F.col("id").isNotNull() & F.col("host_id").isNotNull()).select(
+        *[fixed[c].alias(c) if c in fixed else F.col(c) for c in LOADABLE_COLUMNS],
+        F.row_number().over(w).alias("_rn"),
+    )
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def batches(listing_feed: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rental_warehouse.config import DEFAULT_CONFIG, WarehouseConfig
 from rental_warehouse.functions.parse import parse_iso_date, parse_price
+from rental_warehouse.functions.text import strip_ws
 
 
 def _outside(col: Column, lo: float, hi: float) -> Column:
@@ -213,7 +214,7 @@ QUARANTINE_RULES = (
 def quarantine_reasons(config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
     """The names of the rules a listing row breaks, in rule order."""
     price = parse_price("price")
-    trimmed = F.regexp_replace(F.col("price"), r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    trimmed = strip_ws("price")
     rules = {
         "missing_id": F.col("id").isNull(),
         "missing_host_id": F.col("host_id").isNull(),

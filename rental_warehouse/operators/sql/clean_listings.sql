@@ -2,26 +2,26 @@
 -- occupancy and tier.
 WITH s AS (
   SELECT *,
-    regexp_replace(replace(replace(price, '$', ''), ',', ''), '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS p_txt,
-    regexp_replace(last_review, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS lr_txt
+    regexp_replace(replace(replace(price, '$', ''), ',', ''), '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g') AS p_txt,
+    regexp_replace(last_review, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g') AS lr_txt
   FROM listing_feed
 ), c AS (
   SELECT load_date, row_num, id,
-    nullif(regexp_replace(name, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS name,
+    nullif(regexp_replace(name, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS name,
     host_id,
-    nullif(regexp_replace(host_name, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS host_name,
-    nullif(regexp_replace(neighbourhood_group, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS neighbourhood_group,
-    nullif(regexp_replace(neighbourhood, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS neighbourhood,
+    nullif(regexp_replace(host_name, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS host_name,
+    nullif(regexp_replace(neighbourhood_group, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS neighbourhood_group,
+    nullif(regexp_replace(neighbourhood, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS neighbourhood,
     latitude, longitude,
-    nullif(regexp_replace(room_type, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS room_type,
+    nullif(regexp_replace(room_type, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS room_type,
     price,
     CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN try_cast(p_txt AS DECIMAL(12,2)) END AS price_clean,
     minimum_nights, number_of_reviews,
-    CASE WHEN regexp_full_match(lr_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(lr_txt AS DATE) END AS last_review_date,
+    CASE WHEN (regexp_full_match(lr_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(lr_txt, '0000')) THEN try_cast(lr_txt AS DATE) END AS last_review_date,
     CASE WHEN isnan(reviews_per_month) THEN NULL ELSE reviews_per_month END AS reviews_per_month,
     calculated_host_listings_count, availability_365, number_of_reviews_ltm,
-    nullif(regexp_replace(license, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), 'nan') AS license
+    nullif(regexp_replace(license, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS license
   FROM s
 )
 SELECT load_date, row_num, id, name, host_id, host_name, neighbourhood_group, neighbourhood,

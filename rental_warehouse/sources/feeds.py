@@ -18,7 +18,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A feed table, spread over the cluster's cores if its files split badly.
+
+    Feeds made of many files or row groups are read as they are. A feed in
+    fewer splits than the cluster has cores (one large single-row-group file,
+    say) is spread by a round-robin repartition, so per-row cleaning does not
+    run in one task; filters and column pruning still reach the scan.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,11 @@ def test_latest_load_filter_reaches_the_scan(spark, sf001):
     plan = reports.pricing_intelligence(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ScalarSubquery" in plan or "Subquery" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_iso_dates_name_real_days(spark):
+    vals = ["2024-02-30", "2023-02-29", "2024-02-29", " 2024-12-31\t", "0000-01-01", "2024-13-01", "1999-04-31",
+            "0001-01-01", "+2024-01-01", "2024-01-01 "]
+    got = [r.d for r in spark.createDataFrame([(v,) for v in vals], "s string").select(parse_iso_date("s").alias("d")).collect()]
+    assert got == [None, None, dt.date(2024, 2, 29), dt.date(2024, 12, 31), None, None, None, dt.date(1, 1, 1), None,
+                   dt.date(2024, 1, 1)]
