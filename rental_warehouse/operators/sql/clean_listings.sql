@@ -18,7 +18,7 @@ WITH s AS (
     CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN try_cast(p_txt AS DECIMAL(12,2)) END AS price_clean,
     minimum_nights, number_of_reviews,
-    CASE WHEN (regexp_full_match(lr_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(lr_txt, '0000')) THEN try_cast(lr_txt AS DATE) END AS last_review_date,
+    CASE WHEN regexp_full_match(lr_txt, '([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}') THEN try_cast(lr_txt AS DATE) END AS last_review_date,
     CASE WHEN isnan(reviews_per_month) THEN NULL ELSE reviews_per_month END AS reviews_per_month,
     calculated_host_listings_count, availability_365, number_of_reviews_ltm,
     nullif(regexp_replace(license, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g'), 'nan') AS license
