@@ -84,22 +84,23 @@ def neighbourhood_metrics(batch: DataFrame) -> DataFrame:
     )
 
 
-def minmax_scaled(df: DataFrame, cols: list[str], if_constant: Column | None = None) -> dict[str, Column]:
-    """``(x - min) * 100 / (max - min)`` over the whole frame, for each column.
+def with_minmax_scaled(df: DataFrame, cols: list[str], if_constant: Column | None = None) -> DataFrame:
+    """Adds ``scaled_<c> = (c - min) * 100 / (max - min)`` over the whole frame for each column.
 
-    All bounds come from one aggregate used as a single scalar subquery (a
-    struct), not from an empty ``OVER ()`` window, which would pull every row
-    into one task. A constant column gives ``if_constant`` (NULL by default).
+    The bounds are one global aggregate (exactly one row, so broadcasting it is
+    safe at any data size) attached by an equi-join on a constant key; an
+    empty ``OVER ()`` window would instead pull every row into one task. A
+    constant column gives ``if_constant`` (NULL by default).
     """
-    bounds = df.agg(F.struct(*[F.min(c).alias(f"lo_{c}") for c in cols],
-                             *[F.max(c).alias(f"hi_{c}") for c in cols])).scalar()
+    bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols])
+    j = df.withColumn("_k", F.lit(1)).join(F.broadcast(bounds.withColumn("_k", F.lit(1))), "_k")
     fallback = if_constant if if_constant is not None else F.lit(None).cast("double")
-    out = {}
+    scaled = {}
     for c in cols:
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
         span = (hi - lo).cast("double")
-        out[c] = F.when(span == 0, fallback).otherwise((F.col(c) - lo).cast("double") * F.lit(100.0) / span)
-    return out
+        scaled[f"scaled_{c}"] = F.when(span == 0, fallback).otherwise((F.col(c) - lo).cast("double") * F.lit(100.0) / span)
+    return j.withColumns(scaled).drop("_k", *[f"_lo_{c}" for c in cols], *[f"_hi_{c}" for c in cols])
 
 
 def market_opportunities(metrics: DataFrame) -> DataFrame:
@@ -109,9 +110,8 @@ def market_opportunities(metrics: DataFrame) -> DataFrame:
     demand minus supply; the rounded outputs and the action all read the
     unrounded scores. Sorted by opportunity, highest first.
     """
-    scaled = minmax_scaled(metrics, ["total_reviews", "supply_listings"])
-    demand, supply = scaled["total_reviews"], scaled["supply_listings"]
-    scored = metrics.select("neighbourhood", demand.alias("d"), supply.alias("s"))
+    scored = with_minmax_scaled(metrics, ["total_reviews", "supply_listings"]).select(
+        "neighbourhood", F.col("scaled_total_reviews").alias("d"), F.col("scaled_supply_listings").alias("s"))
     d, s = F.col("d"), F.col("s")
     action = (
         F.when((d > 60) & (s < 40), F.lit(ACTION_EXPAND))
@@ -159,10 +159,10 @@ def host_performance(batch: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
         F.count(F.lit(1)).alias("listing_count"),
         F.max_by("host_name", "row_num").alias("host_name"),
     )
-    scaled = minmax_scaled(per_host, ["total_estimated_revenue", "total_reviews", "listing_count"], F.lit(0.0))
-    rev, rvw, port = scaled["total_estimated_revenue"], scaled["total_reviews"], scaled["listing_count"]
+    scaled = with_minmax_scaled(per_host, ["total_estimated_revenue", "total_reviews", "listing_count"], F.lit(0.0))
+    rev, rvw, port = (F.col(f"scaled_{c}") for c in ("total_estimated_revenue", "total_reviews", "listing_count"))
     score = F.round(F.lit(w_rev) * rev + F.lit(w_rev_cnt) * rvw + F.lit(w_port) * port, 2)
-    scored = per_host.select(
+    scored = scaled.select(
         "host_id",
         "host_name",
         score.alias("performance_score"),
