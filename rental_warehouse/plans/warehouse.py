@@ -77,6 +77,15 @@ REVIEW_FACT_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("review_date", T.DateType()),
     T.StructField("date_sk", T.IntegerType()), T.StructField("load_date", T.DateType()),
 ])
+# Review facts are stored by load date and, below it, by review month, so a
+# daily load looks up earlier copies of its reviews in the months they fall in
+# instead of scanning the whole history.
+REVIEW_STORAGE_SCHEMA = T.StructType([*REVIEW_FACT_SCHEMA.fields, T.StructField("review_month", T.StringType())])
+REVIEW_PARTITIONS = ("load_date", "review_month")
+
+
+def review_month(col: str = "review_date"):
+    return F.date_format(col, "yyyy-MM")
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +131,10 @@ class Warehouse:
         return self.store.read_facts("fact_listing_snapshots", SNAPSHOT_SCHEMA)
 
     def review_facts(self) -> DataFrame:
-        return self.store.read_facts("fact_reviews", REVIEW_FACT_SCHEMA)
+        return self._stored_reviews().drop("review_month")
+
+    def _stored_reviews(self) -> DataFrame:
+        return self.store.read_facts("fact_reviews", REVIEW_STORAGE_SCHEMA)
 
     def table(self, name: str, generation: str | None = None) -> DataFrame:
         if name in DIM_SCHEMAS:
@@ -256,9 +268,12 @@ class Warehouse:
             clean_r.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
             .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("rows"))
             .join(listing_cur.select("listing_id"), "listing_id", "left_semi")
+            .withColumn("review_month", review_month())
         )
+        # The months this load touches: at most one per calendar month, a small list.
+        months = [r[0] for r in counts.select("review_month").distinct().collect()]
         before = (
-            self.review_facts().where(F.col("load_date") < F.lit(load_date))
+            self._stored_reviews().where((F.col("load_date") < F.lit(load_date)) & F.col("review_month").isin(months))
             .join(counts.select("listing_id", "review_date"), ["listing_id", "review_date"], "left_semi")
             .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("stored"))
         )
@@ -266,10 +281,10 @@ class Warehouse:
             "listing_id", "review_date", (F.col("rows") - F.coalesce("stored", F.lit(0))).alias("added"))
         rows = added.where(F.col("added") > 0).select(
             "listing_id", "review_date", dimensions.date_sk(F.col("review_date")).alias("date_sk"),
-            F.lit(load_date).alias("load_date"),
+            F.lit(load_date).alias("load_date"), review_month().alias("review_month"),
             F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
         ).drop("_copy")
-        self.store.replace_day("fact_reviews", rows, gen)
+        self.store.replace_day("fact_reviews", rows, gen, REVIEW_PARTITIONS)
 
 
 def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFrame) -> str:
@@ -304,6 +319,7 @@ def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFra
     snaps = facts.listing_snapshots(
         b, scd2.events_table(lhist, dimensions.LISTING_KEY), scd2.events_table(hhist, dimensions.HOST_KEY))
     store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen)
-    store.replace_day("fact_reviews", facts.review_fact(clean_r, b).select(*REVIEW_FACT_SCHEMA.fieldNames()), gen)
+    store.replace_day("fact_reviews", facts.review_fact(clean_r, b).withColumn("review_month", review_month())
+                      .select(*REVIEW_STORAGE_SCHEMA.fieldNames()), gen, REVIEW_PARTITIONS)
     store.commit(newest, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return gen

@@ -76,8 +76,8 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def replace_day(self, table: str, df: DataFrame, stage_id: str) -> None:
-        """Replace the ``load_date`` partitions present in ``df``.
+    def replace_day(self, table: str, df: DataFrame, stage_id: str, partition_by: tuple[str, ...] = ("load_date",)) -> None:
+        """Replace the partitions present in ``df`` (by ``load_date`` and any finer columns).
 
         The rows are first written to a staging folder, so that ``df`` may
         itself read the partition it replaces.
@@ -86,7 +86,7 @@ class TableStore:
         df.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_date").parquet(self.path(table)))
+         .partitionBy(*partition_by).parquet(self.path(table)))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
