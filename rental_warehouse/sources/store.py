@@ -23,6 +23,14 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 class TableStore:
     """Reads and writes the tables of one warehouse root."""
 
@@ -34,10 +42,7 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, self.path(table))
 
     # -------------------------------------------------------------- commits
 

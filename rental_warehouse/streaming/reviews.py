@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_warehouse.functions.parse import parse_iso_date
+from rental_warehouse.sources.store import path_exists
 
 REVIEW_SCHEMA = "load_date date, listing_id bigint, date string"
 
@@ -36,10 +37,9 @@ class _BatchMarks:
         self.spark, self.path = spark, path
 
     def threshold(self, batch_id: int, late_after_days: int):
-        try:
-            prior = self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
-        except Exception:  # no batch recorded yet
-            return None
+        if not path_exists(self.spark, self.path):
+            return None  # no batch recorded yet
+        prior = self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
         top = prior.agg(F.max("max_date")).first()[0]
         return None if top is None else top - dt.timedelta(days=late_after_days)
 
@@ -97,13 +97,11 @@ def run_dedup(spark: SparkSession, drop_dir: str, state_dir: str, late_after_day
         threshold = marks.threshold(batch_id, late_after_days)
         fresh = (_not_late(dated, threshold).where(F.col("listing_id").isNotNull())
                  .groupBy("listing_id", "review_date").agg(F.min("load_date").alias("first_load_date")))
-        try:
+        if path_exists(spark, pairs_path):
             seen = spark.read.parquet(pairs_path).where(F.col("batch_id") < batch_id)
             if threshold is not None:
                 seen = seen.where(F.col("month") >= F.lit(threshold.strftime("%Y-%m")))
             fresh = fresh.join(seen.select("listing_id", "review_date"), ["listing_id", "review_date"], "left_anti")
-        except Exception:  # nothing stored yet
-            pass
         out = fresh.withColumns({"batch_id": F.lit(batch_id), "month": F.date_format("review_date", "yyyy-MM")})
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "month").parquet(pairs_path))

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from rental_warehouse.functions.parse import lenient_double, lenient_integer, parse_iso_date, parse_price
 from rental_warehouse.functions.text import clean_text
