@@ -60,8 +60,9 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the newest load with a corrected batch and show that day's snapshots.
 
     The warehouse is first built over every load; the newest load is then
-    rerun twice with a stand-in batch (its even listing ids, price plus 1.00,
-    revenue and tier recomputed). Only that day's rows of those listings change.
+    rerun with a stand-in batch (its even listing ids, price plus 1.00,
+    revenue and tier recomputed). Only that day's rows of those listings
+    change, and running the rerun again changes nothing more.
     """
     lf = feeds.listing_feed(spark, data_dir)
     rf = feeds.review_feed(spark, data_dir)
@@ -76,8 +77,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "estimated_revenue_365": cleaning.estimated_revenue(F.col("price_clean"), F.col("availability_365")),
         "price_tier": price_tier(F.col("price_clean")),
     })
-    for _ in range(2):
-        wh.load(lf.where(day), rf.where(day), newest, staged_listings=corrected)
+    wh.load(lf.where(day), rf.where(day), newest, staged_listings=corrected)
     return wh.snapshots().where(day).select(
         "listing_id", "load_date", "price", "estimated_revenue_365", "price_tier", "availability_365")
 

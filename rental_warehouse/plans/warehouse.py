@@ -186,16 +186,18 @@ class Warehouse:
 
         # Validate and report; failed checks are reported, not fatal.
         report = quality.dq_reports(staged_l.drop("load_id"), staged_r.drop("load_id"), self.config).drop("load_date")
-        with _step("quality report", load_date):
-            report.coalesce(1).write.mode("overwrite").json(f"{self.store.path('dq_report')}/load_date={load_date}")
 
         # Clean; the batch is written once and reused by every table below.
         clean_l = cleaning.clean_listings(staged_l.drop("load_id"), self.config)
         clean_r = cleaning.clean_reviews(staged_r.drop("load_id"))
         batch = staged_listings if staged_listings is not None else cleaning.loadable_listings(clean_l)
         batch_path = f"{self.store.root}/_stage/batch/{gen}"
-        with _step("clean batch", load_date):
-            batch.write.mode("overwrite").parquet(batch_path)
+        with _step("quality report and batch", load_date):
+            _run_together([
+                lambda: report.coalesce(1).write.mode("overwrite").json(
+                    f"{self.store.path('dq_report')}/load_date={load_date}"),
+                lambda: batch.write.mode("overwrite").parquet(batch_path),
+            ])
         batch = self.spark.read.parquet(batch_path)
 
         # Calendar: days of this load's bounds not yet present.
@@ -305,8 +307,13 @@ def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFra
     cleaning.loadable_listings(clean_l).write.mode("overwrite").parquet(batch_path)
     b = warehouse.spark.read.parquet(batch_path)
 
-    lhist = dimensions.listing_history(b, cfg)
-    hhist = dimensions.host_history(b)
+    # Each history fold is written once and read by both its dimension and the snapshots.
+    lhist_path, hhist_path = f"{store.root}/_stage/listing_history/{gen}", f"{store.root}/_stage/host_history/{gen}"
+    _run_together([
+        lambda: dimensions.listing_history(b, cfg).write.mode("overwrite").parquet(lhist_path),
+        lambda: dimensions.host_history(b).write.mode("overwrite").parquet(hhist_path),
+    ])
+    lhist, hhist = warehouse.spark.read.parquet(lhist_path), warehouse.spark.read.parquet(hhist_path)
     dims = {
         "dim_date": dimensions.dim_date(dimensions.date_bounds(clean_l, clean_r)),
         "dim_room_type": dimensions.dim_room_type(b),
@@ -314,12 +321,15 @@ def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFra
         "dim_listing": scd2.versions_table(lhist, dimensions.LISTING_KEY, dimensions.listing_tracked(cfg)),
         "dim_neighbourhood": dimensions.dim_neighbourhood_scd2(b),
     }
-    for name, df in dims.items():
-        store.write_generation(name, gen, df.select(*DIM_SCHEMAS[name].fieldNames()))
     snaps = facts.listing_snapshots(
         b, scd2.events_table(lhist, dimensions.LISTING_KEY), scd2.events_table(hhist, dimensions.HOST_KEY))
-    store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen)
-    store.replace_day("fact_reviews", facts.review_fact(clean_r, b).withColumn("review_month", review_month())
-                      .select(*REVIEW_STORAGE_SCHEMA.fieldNames()), gen, REVIEW_PARTITIONS)
+    reviews = facts.review_fact(clean_r, b).withColumn("review_month", review_month())
+    _run_together([
+        *[(lambda n=name, d=df: store.write_generation(n, gen, d.select(*DIM_SCHEMAS[n].fieldNames())))
+          for name, df in dims.items()],
+        lambda: store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen),
+        lambda: store.replace_day("fact_reviews", reviews.select(*REVIEW_STORAGE_SCHEMA.fieldNames()), gen,
+                                  REVIEW_PARTITIONS),
+    ])
     store.commit(newest, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return gen

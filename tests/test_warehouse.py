@@ -94,3 +94,24 @@ def test_older_load_rejected(spark, loaded):
     day = F.col("load_date") == F.lit(DAYS[0])
     with pytest.raises(ValueError):
         wh.load(lf.where(day), rf.where(day), DAYS[0])
+
+
+def test_partial_rerun_replaces_only_its_listings(spark, loaded):
+    from rental_warehouse.operators import cleaning
+
+    lf, rf, wh = loaded
+    d = DAYS[-1]
+    day = F.col("load_date") == F.lit(d)
+    before = {r.listing_id: r for r in wh.snapshots().where(day).collect()}
+    older = sorted(map(tuple, wh.snapshots().where(~day).collect()))
+    versions = wh.dimension("dim_listing").count()
+    corrected = cleaning.batches(lf.where(day)).where(F.col("id") % 2 == 0).withColumn(
+        "price_clean", (F.col("price_clean") + 1).cast("decimal(12,2)"))
+    for _ in range(2):
+        wh.load(lf.where(day), rf.where(day), d, staged_listings=corrected)
+        after = {r.listing_id: r for r in wh.snapshots().where(day).collect()}
+        assert set(after) == set(before)
+        for k, r in after.items():
+            assert r.price == (before[k].price + 1 if k % 2 == 0 else before[k].price)
+        assert sorted(map(tuple, wh.snapshots().where(~day).collect())) == older
+        assert wh.dimension("dim_listing").count() == versions
