@@ -77,11 +77,12 @@ REVIEW_FACT_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("review_date", T.DateType()),
     T.StructField("date_sk", T.IntegerType()), T.StructField("load_date", T.DateType()),
 ])
-# Review facts are stored by load date and, below it, by review month, so a
-# daily load looks up earlier copies of its reviews in the months they fall in
-# instead of scanning the whole history.
+# Review facts are stored by load date and clustered by review month within
+# each day, so a daily load looking up earlier copies of its reviews reads only
+# the row groups of the months it touches instead of the whole history.
 REVIEW_STORAGE_SCHEMA = T.StructType([*REVIEW_FACT_SCHEMA.fields, T.StructField("review_month", T.StringType())])
-REVIEW_PARTITIONS = ("load_date", "review_month")
+REVIEW_CLUSTER = ("review_month", "listing_id")
+SNAPSHOT_CLUSTER = ("listing_id",)
 
 
 def review_month(col: str = "review_date"):
@@ -263,7 +264,7 @@ class Warehouse:
         kept = self.snapshots().where(F.col("load_date") == F.lit(load_date)).join(
             batch.select(F.col("id").alias("listing_id")), "listing_id", "left_anti")
         day = kept.unionByName(rows.select(*SNAPSHOT_SCHEMA.fieldNames()))
-        self.store.replace_day("fact_listing_snapshots", day, gen)
+        self.store.replace_day("fact_listing_snapshots", day, gen, SNAPSHOT_CLUSTER)
 
     def _load_review_facts(self, clean_r, listing_cur, load_date, gen) -> None:
         counts = (
@@ -286,7 +287,7 @@ class Warehouse:
             F.lit(load_date).alias("load_date"), review_month().alias("review_month"),
             F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
         ).drop("_copy")
-        self.store.replace_day("fact_reviews", rows, gen, REVIEW_PARTITIONS)
+        self.store.replace_day("fact_reviews", rows, gen, REVIEW_CLUSTER)
 
 
 def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFrame) -> str:
@@ -327,9 +328,10 @@ def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFra
     _run_together([
         *[(lambda n=name, d=df: store.write_generation(n, gen, d.select(*DIM_SCHEMAS[n].fieldNames())))
           for name, df in dims.items()],
-        lambda: store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen),
+        lambda: store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen,
+                                  SNAPSHOT_CLUSTER),
         lambda: store.replace_day("fact_reviews", reviews.select(*REVIEW_STORAGE_SCHEMA.fieldNames()), gen,
-                                  REVIEW_PARTITIONS),
+                                  REVIEW_CLUSTER),
     ])
     store.commit(newest, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return gen

@@ -81,17 +81,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def replace_day(self, table: str, df: DataFrame, stage_id: str, partition_by: tuple[str, ...] = ("load_date",)) -> None:
-        """Replace the partitions present in ``df`` (by ``load_date`` and any finer columns).
+    def replace_day(self, table: str, df: DataFrame, stage_id: str, cluster_by: tuple[str, ...] = ()) -> None:
+        """Replace the ``load_date`` partitions present in ``df``.
 
         The rows are first written to a staging folder, so that ``df`` may
-        itself read the partition it replaces.
+        itself read the partition it replaces. Before the write, rows are
+        hashed by load date and ``cluster_by`` and sorted by them within each
+        file: a day is spread over several tasks (never one task per day), no
+        task leaves a small file in every folder, and Parquet row-group
+        statistics on the clustering columns let later filters skip data.
         """
         stage = f"{self.root}/_stage/{table}/{stage_id}"
         df.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
+        keys = ("load_date", *cluster_by)
+        staged = self.spark.read.parquet(stage).repartition(*keys).sortWithinPartitions(*keys)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(table)))
+         .partitionBy("load_date").parquet(self.path(table)))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
