@@ -121,37 +121,46 @@ def _listing_id_counts(listing_feed: DataFrame) -> DataFrame:
     )
 
 
-def referential_integrity(review_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
-    """Per review load: distinct listing ids its reviews name that the same load's
-    listing rows lack. Ids are counted, not rows."""
-    named = review_feed.where(F.col("listing_id").isNotNull()).select("load_date", "listing_id").distinct()
-    known = _listing_id_counts(listing_feed).select("load_date", "listing_id")
-    orphans = named.join(known, ["load_date", "listing_id"], "left_anti").groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("orphan_listing_id_count")
+def review_listing_matches(review_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
+    """Per (load, named listing id): review rows, complete review rows and the
+    listing rows of the same load with that id (NULL when none).
+
+    Both sides are aggregated to one row per (load, id) before the join, so a
+    listing that draws a large share of the reviews joins as one row.
+    """
+    r = _with_review_date(review_feed)
+    per_id = r.where(F.col("listing_id").isNotNull()).groupBy("load_date", "listing_id").agg(
+        F.count_if(F.col("review_date").isNotNull()).alias("complete_rows"))
+    return per_id.join(_listing_id_counts(listing_feed), ["load_date", "listing_id"], "left")
+
+
+def _per_review_load(review_feed: DataFrame, matches: DataFrame) -> DataFrame:
+    per_load = matches.groupBy("load_date").agg(
+        F.count_if(F.col("listing_rows").isNull()).alias("orphan_listing_id_count"),
+        F.coalesce(F.sum(F.col("complete_rows") * F.col("listing_rows")), F.lit(0)).cast("bigint").alias("valid_reviews"),
     )
     loads = review_feed.select("load_date").distinct()
-    out = loads.join(orphans, "load_date", "left").select(
-        "load_date", F.coalesce("orphan_listing_id_count", F.lit(0)).alias("orphan_listing_id_count")
+    z = F.lit(0).cast("bigint")
+    return loads.join(per_load, "load_date", "left").select(
+        "load_date",
+        F.coalesce("orphan_listing_id_count", z).alias("orphan_listing_id_count"),
+        F.coalesce("valid_reviews", z).alias("valid_reviews"),
     )
-    return out.withColumn("pass", F.col("orphan_listing_id_count") == 0)
+
+
+def referential_integrity(review_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
+    """Per review load: distinct listing ids its reviews name that the same load's
+    listing rows lack. Ids are counted, not rows."""
+    out = _per_review_load(review_feed, review_listing_matches(review_feed, listing_feed))
+    return out.select("load_date", "orphan_listing_id_count").withColumn("pass", F.col("orphan_listing_id_count") == 0)
 
 
 def valid_reviews(review_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
     """Per review load: complete review rows times the listing rows of the same
     load with that id. A listing id present twice counts its reviews twice,
     as the source report does."""
-    r = _with_review_date(review_feed)
-    review_counts = (
-        r.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
-        .groupBy("load_date", "listing_id")
-        .agg(F.count(F.lit(1)).alias("review_rows"))
-    )
-    pairs = review_counts.join(_listing_id_counts(listing_feed), ["load_date", "listing_id"], "inner")
-    matched = pairs.groupBy("load_date").agg(F.sum(F.col("review_rows") * F.col("listing_rows")).alias("valid_reviews"))
-    loads = review_feed.select("load_date").distinct()
-    return loads.join(matched, "load_date", "left").select(
-        "load_date", F.coalesce("valid_reviews", F.lit(0)).cast("bigint").alias("valid_reviews")
-    )
+    return _per_review_load(review_feed, review_listing_matches(review_feed, listing_feed)).select(
+        "load_date", "valid_reviews")
 
 
 def staging_row_counts(listing_feed: DataFrame, review_feed: DataFrame) -> DataFrame:
@@ -174,13 +183,11 @@ def dq_history(listing_feed: DataFrame, review_feed: DataFrame, config: Warehous
     """
     lc = listing_checks(listing_feed, config)
     rc = review_checks(review_feed)
-    ri = referential_integrity(review_feed, listing_feed).drop("pass")
-    vr = valid_reviews(review_feed, listing_feed)
+    matched = _per_review_load(review_feed, review_listing_matches(review_feed, listing_feed))
     both = (
         lc.join(rc.withColumnRenamed("total_rows", "review_rows").withColumnRenamed("incomplete_count", "incomplete_reviews"),
                 "load_date", "full")
-        .join(ri, "load_date", "left")
-        .join(vr, "load_date", "left")
+        .join(matched, "load_date", "left")
     )
     z = F.lit(0)
     lrows = F.coalesce("total_rows", z)
@@ -253,9 +260,9 @@ def dq_reports(listings: DataFrame, reviews: DataFrame, config: WarehouseConfig
     r_missing, r_ok = _schema_check(reviews.columns, config.required_review_columns)
     lc = listing_checks(listings, config)
     rc = review_checks(reviews).withColumnsRenamed({"total_rows": "review_rows", "incomplete_count": "incomplete_reviews"})
-    ri = referential_integrity(reviews, listings).select("load_date", F.col("orphan_listing_id_count").alias("orphans"))
-    vr = valid_reviews(reviews, listings)
-    one = lc.join(rc, "load_date", "full").join(ri, "load_date", "left").join(vr, "load_date", "left")
+    matched = _per_review_load(reviews, review_listing_matches(reviews, listings)).withColumnRenamed(
+        "orphan_listing_id_count", "orphans")
+    one = lc.join(rc, "load_date", "full").join(matched, "load_date", "left")
     z = F.lit(0).cast("bigint")
     one = one.select("load_date", *[F.coalesce(c, z).alias(c) for c in (
         "total_rows", "distinct_id", "incomplete_count", "violations", "valid_listings", "review_rows",
