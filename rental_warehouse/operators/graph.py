@@ -13,25 +13,24 @@ def licence_links(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("license").rlike("[0-9]")).select("host_id", lic.alias("licence")).distinct()
 
 
-def connected_hosts(links: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def connected_hosts(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest host id) of every host in the host-licence graph.
 
     Label propagation over the bipartite graph: each round a licence takes the
     smallest label of its hosts and each host the smallest label of its
     licences. Both steps are partially aggregated ``min``s, so a licence held by
-    a third of all hosts costs one buffer per task. Rounds stop when no label
-    changes (a count per round); lineage is cut with ``checkpoint`` every few
-    rounds so long chains neither grow the plan nor replay from the start after
-    a lost executor.
+    a third of all hosts costs one buffer per task. Each round's labels are
+    checkpointed to the shared folder, so the convergence test reads them
+    instead of replaying every earlier round, and a lost executor costs one
+    round. Rounds stop when no label changes.
     """
-    labels = links.select("host_id").distinct().withColumn("label", F.col("host_id"))
-    for i in range(max_rounds):
+    labels = links.select("host_id").distinct().withColumn("label", F.col("host_id")).checkpoint()
+    for _ in range(max_rounds):
         lic_label = links.join(labels, "host_id").groupBy("licence").agg(F.min("label").alias("lic_label"))
         host_best = links.join(lic_label, "licence").groupBy("host_id").agg(F.min("lic_label").alias("best"))
         new = labels.join(host_best, "host_id", "left").select(
-            "host_id", F.least("label", F.coalesce("best", "label")).alias("label"), F.col("label").alias("_old"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
+            "host_id", F.least("label", F.coalesce("best", "label")).alias("label"),
+            F.col("label").alias("_old")).checkpoint()
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if changed == 0:
