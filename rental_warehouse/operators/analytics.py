@@ -64,7 +64,7 @@ def neighbourhood_metrics(batch: DataFrame) -> DataFrame:
 
     Namesakes in different wider areas merge and NULL is a group of its own.
     ``total_reviews`` adds the all-time and last-12-month counts, so recent
-    reviews weigh twice, as the source report defines demand. The batch holds
+    reviews weigh twice by design. The batch holds
     one row per listing, so a plain count is the distinct listing count.
     """
     activity = F.coalesce(F.col("number_of_reviews"), F.lit(0)).cast("bigint") + F.coalesce(

@@ -36,7 +36,7 @@ LOADABLE_COLUMNS = (
 def estimated_revenue(price_clean: Column, availability: Column) -> Column:
     """Price times the *available* share of the year, to the cent.
 
-    This follows the source report's definition: a fully booked listing
+    Revenue is defined on the available days by design: a fully booked listing
     (availability 0) earns 0 and the figure never exceeds one night's price
     for valid availability. It is not clamped, so out-of-range availability
     shows through. NULL price gives NULL.

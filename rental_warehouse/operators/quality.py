@@ -157,8 +157,8 @@ def referential_integrity(review_feed: DataFrame, listing_feed: DataFrame) -> Da
 
 def valid_reviews(review_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
     """Per review load: complete review rows times the listing rows of the same
-    load with that id. A listing id present twice counts its reviews twice,
-    as the source report does."""
+    load with that id. A listing id present twice counts its reviews twice, by
+    design, so the figure stays comparable across loads with repeated ids."""
     return _per_review_load(review_feed, review_listing_matches(review_feed, listing_feed)).select(
         "load_date", "valid_reviews")
 

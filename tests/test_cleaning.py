@@ -11,7 +11,7 @@ from rental_warehouse.operators import cleaning
 from .fixtures import listings_df
 
 
-def test_reference_rows(spark):
+def test_two_listing_rows(spark):
     rows = [
         dict(id=1, host_id=100, host_name="Host", neighbourhood="Downtown", neighbourhood_group="Ward A",
              room_type="Entire home/apt", price="$150.00", latitude=40.7, longitude=-74.0, minimum_nights=2,
