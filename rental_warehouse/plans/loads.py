@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rental_warehouse.functions.tiers import price_tier
@@ -91,3 +91,45 @@ def build_incrementally(spark: SparkSession, data_dir: str) -> Warehouse:
         day = F.col("load_date") == F.lit(d)
         wh.load(lf.where(day), rf.where(day), d)
     return wh
+
+
+def staging_from_drops(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Listing and review rows of the raw CSV drops in the staging form of the feeds.
+
+    Listing records are cast leniently; ``row_num`` numbers a load's records in
+    arrival order across its files: each file's records keep their position,
+    shifted by the records of the load's earlier files. The offsets come from a
+    table with one row per file, so no window runs over the records themselves.
+    """
+    from rental_warehouse.functions.parse import lenient_integer
+    from rental_warehouse.plans.warehouse import LISTING_STAGING_COLUMNS
+    from rental_warehouse.sources import csv_drops
+
+    records = csv_drops.read_listings_csv(files)
+    conformed = csv_drops.conform_listings(records).withColumnRenamed("row_num", "file_row").withColumn(
+        "last_review", F.date_format("last_review", "yyyy-MM-dd"))
+    per_file = files.where(F.col("kind") == "listings").select("file_name", "load_date", "received_at").join(
+        records.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n")), "file_name", "left")
+    w = Window.partitionBy("load_date").orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("file_name", "load_date",
+                              F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(w), F.lit(0)).alias("_offset"))
+    listings = conformed.join(offsets, "file_name").withColumn("row_num", F.col("_offset") + F.col("file_row"))
+    reviews = csv_drops.read_reviews_csv(files).select(
+        "load_date", lenient_integer("listing_id", "bigint").alias("listing_id"), "date")
+    return listings.select(*LISTING_STAGING_COLUMNS), reviews
+
+
+def csv_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV drops, load date by load date, through stage, checks, cleaning and the warehouse.
+
+    Returns the per-load summary of the warehouse built from the drops alone.
+    """
+    from rental_warehouse.streaming.loads import load_summary
+
+    files = feeds.feed_files(spark, data_dir)
+    listings, reviews = staging_from_drops(files)
+    wh = Warehouse(spark, run_dir(spark, "warehouse"))
+    for d in _load_dates(files):
+        day = F.col("load_date") == F.lit(d)
+        wh.load(listings.where(day), reviews.where(day), d)
+    return load_summary(wh)

@@ -79,3 +79,29 @@ def test_review_records(files):
 
 def test_split_records_keeps_quoted_line_breaks():
     assert csv_drops.split_records('a,b\r\n"x\r\ny",2\r\n\r\n') == [["a", "b"], ["x\r\ny", "2"]]
+
+
+def test_drops_load_into_the_warehouse(spark):
+    from pyspark.sql import functions as F
+
+    from rental_warehouse.plans.loads import staging_from_drops
+    from rental_warehouse.plans.warehouse import Warehouse
+    from rental_warehouse.session import run_dir
+
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    first = b"id,host_id,neighbourhood,room_type,name,price\n1,7,Centre,Private room,Loft,$100.00\n1,7,Centre,Private room,Loft B,$120.00\n"
+    second = b"ROOM_TYPE,ID,host_id,neighbourhood,name\nShared room,2,8,Old Town,Attic\n"
+    revs = b"listing_id,date\n1,2024-12-30\n1,2024-12-30\n2,2024-12-31\n9,2024-12-31\n"
+    rows = [("a.csv", "listings", d1, TS, bytearray(first)), ("b.csv", "listings", d1, dt.datetime(2025, 1, 1, 4), bytearray(second)),
+            ("r.csv", "reviews", d2, TS, bytearray(revs))]
+    files = spark.createDataFrame(rows, "file_name string, kind string, load_date date, received_at timestamp_ntz, body binary")
+    listings, reviews = staging_from_drops(files)
+    nums = sorted((r.id, r.row_num) for r in listings.collect())
+    assert nums == [(1, 1), (1, 2), (2, 3)]  # numbered across the load's files in arrival order
+    wh = Warehouse(spark, run_dir(spark, "test-drops"))
+    for day in (d1, d2):
+        wh.load(listings.where(F.col("load_date") == day), reviews.where(F.col("load_date") == day), day)
+    snaps = {r.listing_id: r for r in wh.snapshots().collect()}
+    assert set(snaps) == {1, 2} and str(snaps[1].price) == "120.00"  # the later row of listing 1 wins
+    assert sorted((r.listing_id, str(r.review_date)) for r in wh.review_facts().collect()) == [
+        (1, "2024-12-30"), (1, "2024-12-30"), (2, "2024-12-31")]
