@@ -317,3 +317,41 @@ def license_compliance(batch: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(pending, F.lit(False))).alias("pending"),
         F.count_if(F.coalesce(shared, F.lit(False))).alias("shared"),
     )
+
+
+def host_performance_history(batches: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Host scores and ranks for every load, scored as in ``host_performance``
+    but scaled and ranked within each load.
+
+    Bounds are one row per load (broadcast: the table grows with the number of
+    loads only); ranks come from per-load histograms of rounded scores joined
+    back on (load, score).
+    """
+    w_rev, w_rvw, w_port = config.host_weights
+    metrics = ["total_estimated_revenue", "total_reviews", "listing_count"]
+    per_host = batches.groupBy("load_date", "host_id").agg(
+        F.sum(F.coalesce(F.col("estimated_revenue_365"), F.lit(0))).cast("decimal(22,2)").alias("total_estimated_revenue"),
+        F.sum(F.coalesce(F.col("number_of_reviews"), F.lit(0)).cast("bigint")).alias("total_reviews"),
+        F.count(F.lit(1)).alias("listing_count"),
+        F.max_by("host_name", "row_num").alias("host_name"),
+    )
+    bounds = per_host.groupBy("load_date").agg(*[F.min(c).alias(f"_lo_{c}") for c in metrics],
+                                               *[F.max(c).alias(f"_hi_{c}") for c in metrics])
+    j = per_host.join(F.broadcast(bounds), "load_date")
+
+    def scaled(c):
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        span = (hi - lo).cast("double")
+        return F.when(span == 0, F.lit(0.0)).otherwise((F.col(c) - lo).cast("double") * F.lit(100.0) / span)
+
+    score = F.round(F.lit(w_rev) * scaled(metrics[0]) + F.lit(w_rvw) * scaled(metrics[1])
+                    + F.lit(w_port) * scaled(metrics[2]), 2)
+    scored = j.select("load_date", "host_id", "host_name", score.alias("performance_score"),
+                      F.struct(*metrics).alias("key_metrics_breakdown"))
+    hist = scored.groupBy("load_date", "performance_score").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("load_date").orderBy(F.col("performance_score").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = hist.select("load_date", "performance_score",
+                        (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("ranking"))
+    return scored.join(ranks, ["load_date", "performance_score"]).select(
+        "load_date", "host_id", "host_name", "performance_score", "ranking", "key_metrics_breakdown")

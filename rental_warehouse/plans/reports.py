@@ -171,3 +171,8 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from rental_warehouse.operators import model
 
     return model.price_model(latest_batch(spark, data_dir))
+
+
+def host_performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host scores and ranks for every load, to follow hosts over time."""
+    return analytics.host_performance_history(_all_batches(spark, data_dir))
