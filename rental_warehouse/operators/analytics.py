@@ -87,20 +87,21 @@ def neighbourhood_metrics(batch: DataFrame) -> DataFrame:
 def with_minmax_scaled(df: DataFrame, cols: list[str], if_constant: Column | None = None) -> DataFrame:
     """Adds ``scaled_<c> = (c - min) * 100 / (max - min)`` over the whole frame for each column.
 
-    The bounds are one global aggregate (exactly one row, so broadcasting it is
-    safe at any data size) attached by an equi-join on a constant key; an
-    empty ``OVER ()`` window would instead pull every row into one task. A
-    constant column gives ``if_constant`` (NULL by default).
+    The bounds are one global aggregate used as a single struct-valued scalar
+    subquery, projected once and read field by field; an empty ``OVER ()``
+    window would instead pull every row into one task. A constant column gives
+    ``if_constant`` (NULL by default).
     """
-    bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols])
-    j = df.withColumn("_k", F.lit(1)).join(F.broadcast(bounds.withColumn("_k", F.lit(1))), "_k")
+    bounds = df.agg(F.struct(*[F.min(c).alias(f"lo_{c}") for c in cols],
+                             *[F.max(c).alias(f"hi_{c}") for c in cols])).scalar()
+    j = df.withColumn("_bounds", bounds)
     fallback = if_constant if if_constant is not None else F.lit(None).cast("double")
     scaled = {}
     for c in cols:
-        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        lo, hi = F.col(f"_bounds.lo_{c}"), F.col(f"_bounds.hi_{c}")
         span = (hi - lo).cast("double")
         scaled[f"scaled_{c}"] = F.when(span == 0, fallback).otherwise((F.col(c) - lo).cast("double") * F.lit(100.0) / span)
-    return j.withColumns(scaled).drop("_k", *[f"_lo_{c}" for c in cols], *[f"_hi_{c}" for c in cols])
+    return j.withColumns(scaled).drop("_bounds")
 
 
 def market_opportunities(metrics: DataFrame) -> DataFrame:
