@@ -7,16 +7,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rental_warehouse") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "rental_warehouse",
+) -> SparkSession:
     """A session with the settings the warehouse relies on.
 
     UTC session time (load times are wall-clock midnights without zone), adaptive
-    execution with skew-join splitting, and no web UI.
+    execution with skew-join splitting, and no web UI. The number of shuffle
+    partitions stays the cluster's own unless one is given; adaptive execution
+    merges small partitions but never adds any.
     """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,16 +35,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for work tables, stream checkpoints and lineage cuts.
 
-    Warehouse tables of ad-hoc runs, stream checkpoints and lineage cuts live
-    under it. There is no fallback to a machine-local folder: on a cluster that
-    would be invisible to the executors.
+    It is the one that ``spark.checkpoint.dir`` names, or the session's
+    checkpoint folder. A session that has neither gets a folder under
+    ``spark.sql.warehouse.dir``, which every executor can reach too; a
+    machine-local folder would be invisible to the others.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
