@@ -3,9 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rental_warehouse.llm import bpe, exact_dedup, secrets, simhash
-from rental_warehouse.llm.common import read_table
+from rental_warehouse.llm import bpe, exact_dedup, language_id, secrets, simhash, toxicity
+from rental_warehouse.llm.common import read_table, share
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the rest tell how good it is."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(share("doc_id", 5) == 0, F.lit(False))
+    network = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), network).select(
+        "doc_id", "held_out", "language.*")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest tell how good it is."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(share("doc_id", 3) == 1, F.lit(False))
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~held_out))
+    return toxicity.score_documents(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
