@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_warehouse.llm import bpe, exact_dedup, language_id, secrets, simhash, toxicity
+from rental_warehouse.llm import bpe, exact_dedup, language_id, neighbours, secrets, simhash, toxicity
 from rental_warehouse.llm.common import read_table, share
 
 
@@ -18,6 +18,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "language.*")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels; the rest tell how good it is."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
