@@ -17,9 +17,10 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -121,31 +122,28 @@ class BytePairCoder:
 
     # ------------------------------------------------------------------ texts
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for piece, special in self._pieces(text):
-            if special is not None:
-                out.append(special)
-            else:
-                for word in self._split(piece):
-                    out += self.encode_word(word.encode())
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        return np.fromstring(",".join(self._coded(text)), np.int32, sep=",") if text else np.zeros(0, np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join([self.bytes_of[i] for i in ids]).decode(errors="replace")
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """The number of ids, and SHA-256 of the ids joined by commas and of the text decoded from them."""
+        ids = ",".join(self._coded(text))
+        tokens = ids.split(",") if ids else []
+        decoded = b"".join(map(self._bytes_of_decimal.__getitem__, tokens)).decode(errors="replace").encode()
+        return len(tokens), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    def _coded(self, text: str) -> list[str]:
         coded: list[str] = []
         for piece, special in self._pieces(text):
             if special is not None:
                 coded.append(str(special))
             else:
                 self._extend(coded, piece)
-        ids = ",".join(coded)
-        tokens = ids.split(",") if ids else []
-        decoded = b"".join(map(self._bytes_of_decimal.__getitem__, tokens)).decode(errors="replace").encode()
-        return len(tokens), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        return coded
 
     def _extend(self, coded: list[str], piece: str) -> None:
         """Add the ids of each word, joined by commas; most are remembered from earlier texts.
@@ -211,16 +209,18 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` (array of int) of every whole text; a null text has none."""
+    """``doc_id``, ``n_tokens`` and ``ids`` (array of int) of every whole text; a null text has none."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, shared.value)
         for batch in it:
             ids = [coder.encode(t or "") for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            sizes = [*map(len, ids)]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), lists], names=["doc_id", "n_tokens", "ids"])
 
     name = hashlib.sha256(vocabulary.encode()).hexdigest()
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of a few MB
-    return docs.select("doc_id", "text").mapInArrow(batches, _schema(docs, "ids array<int>"))
+    return docs.select("doc_id", "text").mapInArrow(batches, _schema(docs, "n_tokens bigint, ids array<int>"))
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

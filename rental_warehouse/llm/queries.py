@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_warehouse.llm import bpe, exact_dedup, language_id, neighbours, secrets, simhash, toxicity
+from rental_warehouse.llm import bpe, exact_dedup, html_text, language_id, mixing, neighbours, secrets, simhash, toxicity
 from rental_warehouse.llm.common import read_table, share
 
 
@@ -32,11 +32,21 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7)
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extract_texts(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document: 4-word shingles, at most 4 differing bits."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes of every document."""
+    return mixing.mix_shares(read_table(spark, data_dir, "documents"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded by byte-level BPE and decoded again."""
     return bpe.encoding_digests(read_table(spark, data_dir, "documents"), bpe.read_vocabulary())
