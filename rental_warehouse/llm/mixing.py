@@ -86,7 +86,8 @@ def mix_slots(plan: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
     shards = plan.where("source_size > 0 AND target > 0").select(
         "source", blocks.alias("blocks"), ratio.alias("ratio"),
         F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words / SHARD_BLOCKS)).alias("shards"))
-    numbered = (shards.withColumn("slots", F.round(F.col("ratio") * F.col("blocks"), 6)).select("*", run).repartition("source", "first").select("*", each)
+    numbered = (shards.withColumn("slots", F.round(F.col("ratio") * F.col("blocks"), 6)).select("*", run)
+                .repartition(int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "first").select("*", each)
                 .withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))))
     key = F.xxhash64(F.lit(seed), F.col("source"), F.col("pass"))
     left = F.least(F.lit(1.0), F.col("slots") - F.col("slot"))
@@ -122,7 +123,8 @@ def taken_pieces(sized: DataFrame, plan: DataFrame, block_words: int = BLOCK_WOR
     slots = mix_slots(plan, block_words, seed)
     same = packed["source"].eqNullSafe(slots["source"]) & (packed["block"] == slots["block"])
     begin = packed["block"] * block_words
-    return packed.join(slots, same).select(
+    # There are as many slots as blocks, though the few rows they are expanded from look fit for a broadcast.
+    return packed.join(slots.hint("merge"), same).select(
         "row", "shard", "pass", (F.greatest(begin, start) - start).alias("first"),
         (F.least(begin + F.col("words"), start + size) - start).alias("last")).where("first < last")
 
