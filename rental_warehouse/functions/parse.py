@@ -59,7 +59,8 @@ def lenient_integer(col: Column | str, spark_type: str = "bigint") -> Column:
 def lenient_double(col: Column | str) -> Column:
     """Text to double; decimal and exponent notation only, NaN and infinities NULL."""
     s = strip_ws(_c(col))
-    return F.when(s.rlike(_FLOAT), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(_FLOAT) & (F.abs(value) != float("inf")), value)
 
 
 def nan_to_null(col: Column | str) -> Column:

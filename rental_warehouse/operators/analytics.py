@@ -305,8 +305,10 @@ def license_compliance(batch: DataFrame) -> DataFrame:
     """
     lic = F.lower(F.col("license"))
     base = batch.select("neighbourhood", F.col("id").alias("listing_id"), "license", lic.alias("_lic"))
-    holders = base.where(F.col("_lic").isNotNull()).groupBy("_lic").agg(F.count_distinct("listing_id").alias("_holders"))
-    j = base.join(holders, "_lic", "left")
+    # Only real licences are looked up: the few other texts are held by a large share of all rows.
+    real = F.coalesce(~F.col("_lic").isin("exempt", "pending"), F.lit(False))
+    holders = base.where(real).groupBy("_lic").agg(F.count_distinct("listing_id").alias("_holders"))
+    j = base.where(real).join(holders, "_lic").unionByName(base.where(~real).withColumn("_holders", F.lit(0).cast("bigint")))
     missing = F.col("license").isNull()
     exempt = F.col("_lic") == "exempt"
     pending = F.col("_lic") == "pending"

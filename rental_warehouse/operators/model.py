@@ -46,7 +46,7 @@ def price_model(batch: DataFrame, holdout_modulus: int = 5, rounds: int = 8, pri
     from rental_warehouse.session import shared_dir
 
     shared_dir(batch.sparkSession)  # effect tables are checkpointed to the shared folder
-    rows = _rows(batch, holdout_modulus)
+    rows = _rows(batch, holdout_modulus).checkpoint()  # read by every round
     train = rows.where(~F.col("held_out")).withColumn("_l", F.log("price"))
     overall = train.agg(_median(F.col("_l"))).scalar()
 

@@ -9,6 +9,8 @@ reviews adds one row to the join, not millions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -241,23 +243,25 @@ def quarantine_rows(listing_feed: DataFrame, config: WarehouseConfig = DEFAULT_C
     return out.where(F.size("reasons") > 0)
 
 
-def _schema_check(columns: list[str], required: tuple[str, ...]) -> tuple[list[str], bool]:
-    present = {c.strip().lower() for c in columns}
+def _schema_check(columns: list[str], required: tuple[str, ...], lacking: Sequence[str]) -> tuple[list[str], bool]:
+    present = {c.strip().lower() for c in columns} - {c.lower() for c in lacking}
     missing = [r for r in required if r.lower() not in present]
     return missing, not missing
 
 
-def dq_reports(listings: DataFrame, reviews: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def dq_reports(listings: DataFrame, reviews: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
+               lacking_listing_columns: Sequence[str] = (), lacking_review_columns: Sequence[str] = ()) -> DataFrame:
     """The quality report of every load, one row per load date.
 
     ``{load_date, run_ts, overall_pass, checks: [{name, pass, message, details}], summary}``
     with the eight checks in report order; ``run_ts`` is the load's start
     (midnight UTC of its date), so reports are reproducible. Counting is one
     aggregate per feed grouped by load date plus the two joins on
-    pre-aggregated ids that ``dq_history`` uses.
+    pre-aggregated ids that ``dq_history`` uses. Files that lacked a column were
+    padded when they were read; the ``lacking`` names let the checks see that.
     """
-    l_missing, l_ok = _schema_check(listings.columns, config.required_listing_columns)
-    r_missing, r_ok = _schema_check(reviews.columns, config.required_review_columns)
+    l_missing, l_ok = _schema_check(listings.columns, config.required_listing_columns, lacking_listing_columns)
+    r_missing, r_ok = _schema_check(reviews.columns, config.required_review_columns, lacking_review_columns)
     lc = listing_checks(listings, config)
     rc = review_checks(reviews).withColumnsRenamed({"total_rows": "review_rows", "incomplete_count": "incomplete_reviews"})
     matched = _per_review_load(reviews, review_listing_matches(reviews, listings)).withColumnRenamed(

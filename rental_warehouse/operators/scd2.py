@@ -153,6 +153,13 @@ def as_of(versions: DataFrame, t: Column) -> DataFrame:
     )
 
 
+def before(versions: DataFrame, at: Column) -> DataFrame:
+    """The dimension as it was before moment ``at``: later versions are gone, those they closed are open again."""
+    open_ = F.col("effective_to").isNull() | (F.col("effective_to") >= at)
+    return versions.where(F.col("effective_from") < at).withColumns({
+        "effective_to": F.when(~open_, F.col("effective_to")), "is_current": open_})
+
+
 def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str], tracked: Sequence[TrackedAttribute],
                 at: Column) -> tuple[DataFrame, DataFrame]:
     """One load's merge into the current rows of a dimension.

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_warehouse.operators import cleaning, dimensions, facts, scd2
+from rental_warehouse.plans.warehouse import Warehouse, backfill
+from rental_warehouse.session import run_dir
 from rental_warehouse.sources import feeds
+from rental_warehouse.sources.store import TableStore
 
 DEFAULT_AS_OF = dt.datetime(2025, 6, 7, 12, 0, 0)
 
@@ -38,8 +41,18 @@ def dim_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_room_type(_batches(spark, data_dir))
 
 
+def _published(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in the shared folder with every load of the feeds."""
+    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
+    backfill(warehouse, feeds.listing_feed(spark, data_dir), feeds.review_feed(spark, data_dir))
+    return warehouse
+
+
 def dim_host_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.dim_host_scd2(_batches(spark, data_dir))
+    """Host names and when they held, as published in the warehouse."""
+    store = TableStore(spark, run_dir(spark, "hosts"))
+    store.overwrite("dim_host", dimensions.dim_host_scd2(_batches(spark, data_dir)))
+    return store.read("dim_host")
 
 
 def dim_neighbourhood_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +68,24 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.fact_listing_snapshots(_batches(spark, data_dir))
+    """Daily snapshots as stored, partitioned by load date. A row without its dimension versions is an error."""
+    store = TableStore(spark, run_dir(spark, "snapshots"))
+    rows = facts.fact_listing_snapshots(_batches(spark, data_dir))
+    store.replace_day("snapshots", rows, "all", ("listing_id",))
+    stored = spark.read.schema(rows.schema).parquet(store.path("snapshots")).select(rows.columns)
+    loose = stored.where("listing_version IS NULL OR host_id IS NOT NULL AND host_version IS NULL").limit(1).count()
+    if loose:
+        raise ValueError("a snapshot refers to a listing or host that its dimension does not have")
+    return stored
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    cr = cleaning.clean_reviews(feeds.review_feed(spark, data_dir))
-    return facts.review_fact(cr, _batches(spark, data_dir))
+    """Stored reviews, partitioned by the load that added them, after the newest load has run twice."""
+    warehouse = _published(spark, data_dir)
+    newest = warehouse.store.last_commit()[0]
+    day = F.col("load_date") == F.lit(newest)
+    warehouse.load(feeds.listing_feed(spark, data_dir).where(day), feeds.review_feed(spark, data_dir).where(day), newest)
+    return warehouse.review_facts()
 
 
 def dimension_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

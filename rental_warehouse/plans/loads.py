@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rental_warehouse.config import DEFAULT_CONFIG
 from rental_warehouse.functions.tiers import price_tier
 from rental_warehouse.operators import cleaning
 from rental_warehouse.plans.warehouse import Warehouse, backfill
@@ -82,17 +83,6 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "listing_id", "load_date", "price", "estimated_revenue_365", "price_tier", "availability_365")
 
 
-def build_incrementally(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Every load of the feeds applied day by day, in load-date order."""
-    lf = feeds.listing_feed(spark, data_dir)
-    rf = feeds.review_feed(spark, data_dir)
-    wh = Warehouse(spark, run_dir(spark, "warehouse"))
-    for d in _load_dates(lf):
-        day = F.col("load_date") == F.lit(d)
-        wh.load(lf.where(day), rf.where(day), d)
-    return wh
-
-
 def staging_from_drops(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Listing and review rows of the raw CSV drops in the staging form of the feeds.
 
@@ -124,12 +114,19 @@ def csv_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the per-load summary of the warehouse built from the drops alone.
     """
+    from rental_warehouse.sources.csv_drops import missing_columns
     from rental_warehouse.streaming.loads import load_summary
 
     files = feeds.feed_files(spark, data_dir)
-    listings, reviews = staging_from_drops(files)
+    work = run_dir(spark, "parsed-drops")
+    parsed = []
+    for name, rows in zip(("listings", "reviews"), staging_from_drops(files)):
+        rows.write.partitionBy("load_date").parquet(f"{work}/{name}")  # each drop is parsed once
+        parsed.append(spark.read.schema(rows.schema).parquet(f"{work}/{name}").select(rows.columns))
+    listings, reviews = parsed
+    lacking = missing_columns(files, {"listings": DEFAULT_CONFIG.required_listing_columns, "reviews": DEFAULT_CONFIG.required_review_columns})
     wh = Warehouse(spark, run_dir(spark, "warehouse"))
     for d in _load_dates(files):
         day = F.col("load_date") == F.lit(d)
-        wh.load(listings.where(day), reviews.where(day), d)
+        wh.load(listings.where(day), reviews.where(day), d, lacking={kind: lacking.get((d, kind), []) for kind in ("listings", "reviews")})
     return load_summary(wh)

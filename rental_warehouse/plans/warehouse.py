@@ -5,9 +5,9 @@ both facts. Failed checks do not stop the load; errors raise. A load is
 published by one commit row written last, so a failed run leaves the previous
 state visible and can simply be rerun.
 
-Rerunning the newest committed load is allowed and idempotent: dimension
-versions opened by that load are restated in place, the day's snapshot rows of
-the listings in the rerun are replaced, and review facts of that day are
+Rerunning the newest committed load is allowed and idempotent: dimensions are
+first taken back to their state before that load, the day's snapshot rows are
+replaced, and review facts of that day are
 recomputed against earlier days only. A load older than the newest committed
 one is rejected.
 """
@@ -159,11 +159,13 @@ class Warehouse:
     # -------------------------------------------------------------- loading
 
     def load(self, listings: DataFrame, reviews: DataFrame, load_date: dt.date,
-             staged_listings: DataFrame | None = None) -> str:
+             staged_listings: DataFrame | None = None, lacking: dict[str, list[str]] | None = None) -> str:
         """Load one day. ``listings`` and ``reviews`` are that day's feed rows.
 
-        ``staged_listings`` (optional) replaces the cleaned batch, for reruns
-        with a corrected batch. Returns the generation committed.
+        ``staged_listings`` (optional) replaces the snapshots of some listings, for
+        reruns with corrected measures; dimensions follow the whole day's feed.
+        ``lacking`` names, for ``listings`` and ``reviews``, required columns that
+        the delivered files did not have. Returns the generation committed.
         """
         last = self.store.last_commit()
         if last and load_date < last[0]:
@@ -186,12 +188,13 @@ class Warehouse:
         staged_r = self.store.read("staging_reviews")
 
         # Validate and report; failed checks are reported, not fatal.
-        report = quality.dq_reports(staged_l.drop("load_id"), staged_r.drop("load_id"), self.config).drop("load_date")
+        report = quality.dq_reports(staged_l.drop("load_id"), staged_r.drop("load_id"), self.config,
+                                    *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop("load_date")
 
         # Clean; the batch is written once and reused by every table below.
         clean_l = cleaning.clean_listings(staged_l.drop("load_id"), self.config)
         clean_r = cleaning.clean_reviews(staged_r.drop("load_id"))
-        batch = staged_listings if staged_listings is not None else cleaning.loadable_listings(clean_l)
+        batch = cleaning.loadable_listings(clean_l)
         batch_path = f"{self.store.root}/_stage/batch/{gen}"
         with _step("quality report and batch", load_date):
             _run_together([
@@ -208,7 +211,8 @@ class Warehouse:
         new_days = days.join(old_dates.select("full_date"), "full_date", "left_anti")
         dim_date = old_dates.unionByName(dimensions.calendar_rows(new_days))
 
-        old_rt = self.store.read_generation("dim_room_type", base, DIM_SCHEMAS["dim_room_type"])
+        old_rt = self.store.read_generation("dim_room_type", base, DIM_SCHEMAS["dim_room_type"]).where(
+            F.col("first_load_date") < F.lit(load_date))
         new_rt = batch.select("room_type").distinct().join(old_rt.select("room_type"), "room_type", "left_anti")
         dim_room_type = old_rt.unionByName(new_rt.select("room_type", F.lit(load_date).alias("first_load_date")))
 
@@ -220,7 +224,7 @@ class Warehouse:
             "dim_listing", base, dimensions.listing_appearances(batch).drop("load_date", "effective_at"),
             dimensions.LISTING_KEY, dimensions.listing_tracked(self.config), at,
         )
-        old_nb = self.store.read_generation("dim_neighbourhood", base, DIM_SCHEMAS["dim_neighbourhood"])
+        old_nb = scd2.before(self.store.read_generation("dim_neighbourhood", base, DIM_SCHEMAS["dim_neighbourhood"]), at)
         dim_nb = scd2.insert_new_keys(old_nb, batch.select(*dimensions.NEIGHBOURHOOD_KEY),
                                       dimensions.NEIGHBOURHOOD_KEY, at)
 
@@ -238,33 +242,34 @@ class Warehouse:
 
         with _step("facts", load_date):
             _run_together([
-                lambda: self._load_snapshots(batch, listing_cur, host_cur, load_date, gen),
+                lambda: self._load_snapshots(batch, staged_listings, listing_cur, host_cur, load_date, gen),
                 lambda: self._load_review_facts(clean_r, listing_cur, load_date, gen),
             ])
         self.store.commit(load_date, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         return gen
 
     def _merge_scd2(self, name, base, batch_rows, key, tracked, at) -> DataFrame:
-        old = self.store.read_generation(name, base, DIM_SCHEMAS[name])
+        old = scd2.before(self.store.read_generation(name, base, DIM_SCHEMAS[name]), at)
         current = old.where("is_current")
         history = old.where(~F.col("is_current"))
         new_current, closed = scd2.merge_batch(current, batch_rows, key, tracked, at)
         return history.unionByName(closed).unionByName(new_current).select(*DIM_SCHEMAS[name].fieldNames())
 
-    def _load_snapshots(self, batch, listing_cur, host_cur, load_date, gen) -> None:
+    def _load_snapshots(self, batch, corrected, listing_cur, host_cur, load_date, gen) -> None:
         rows = (
-            batch.select(F.col("id").alias("listing_id"), "host_id", "neighbourhood", "neighbourhood_group", "room_type",
+            (batch if corrected is None else corrected).select(F.col("id").alias("listing_id"), "host_id", "neighbourhood", "neighbourhood_group", "room_type",
                          F.col("price_clean").alias("price"), "minimum_nights", "number_of_reviews", "last_review_date",
                          "reviews_per_month", "calculated_host_listings_count", "availability_365",
                          "number_of_reviews_ltm", "estimated_revenue_365", "occupancy_rate", "price_tier", "load_date")
             .join(listing_cur.select("listing_id", F.col("version").alias("listing_version")), "listing_id", "left")
             .join(host_cur.select("host_id", F.col("version").alias("host_version")), "host_id", "left")
         )
-        # Rows of the same day for listings outside this batch stay (a partial rerun).
-        kept = self.snapshots().where(F.col("load_date") == F.lit(load_date)).join(
-            batch.select(F.col("id").alias("listing_id")), "listing_id", "left_anti")
-        day = kept.unionByName(rows.select(*SNAPSHOT_SCHEMA.fieldNames()))
-        self.store.replace_day("fact_listing_snapshots", day, gen, SNAPSHOT_CLUSTER)
+        day = rows.select(*SNAPSHOT_SCHEMA.fieldNames())
+        if corrected is not None:  # the day's other listings keep their rows
+            kept = self.snapshots().where(F.col("load_date") == F.lit(load_date)).join(
+                corrected.select(F.col("id").alias("listing_id")), "listing_id", "left_anti")
+            day = kept.unionByName(day)
+        self.store.replace_one_day("fact_listing_snapshots", day, gen, load_date, SNAPSHOT_CLUSTER)
 
     def _load_review_facts(self, clean_r, listing_cur, load_date, gen) -> None:
         counts = (
@@ -287,7 +292,7 @@ class Warehouse:
             F.lit(load_date).alias("load_date"), review_month().alias("review_month"),
             F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
         ).drop("_copy")
-        self.store.replace_day("fact_reviews", rows, gen, REVIEW_CLUSTER)
+        self.store.replace_one_day("fact_reviews", rows, gen, load_date, REVIEW_CLUSTER)
 
 
 def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFrame) -> str:

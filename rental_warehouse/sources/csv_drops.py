@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,34 +51,47 @@ def decode_bodies(files: DataFrame) -> DataFrame:
     return out.withColumn("text", text).drop("_rest")
 
 
-def split_records(text: str) -> list[list[str]]:
+#: Records handed on at once, so that a large file does not stand in memory a second time.
+RECORDS_AT_ONCE = 5000
+
+csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
+
+
+def split_records(text: str) -> Iterator[list[str]]:
     """CSV records of a decoded body; LF or CRLF line ends, quoted fields kept whole.
 
-    Blank lines carry no record.
+    Blank lines carry no record. A carriage return on its own is part of its
+    field; the parser would end the record there, so another character that the
+    text does not use stands in for it meanwhile.
     """
-    return [rec for rec in csv.reader(io.StringIO(text, newline=""), strict=False) if rec]
+    if not re.search(r"\r(?!\n)", text):
+        yield from filter(None, csv.reader(io.StringIO(text, newline="\n")))
+        return
+    spare = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    for record in csv.reader(io.StringIO(re.sub(r"\r(?!\n)", spare, text), newline="\n")):
+        if record:
+            yield [field.replace(spare, "\r") for field in record]
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["file_name", "load_date", "kind", "row_num", "header", "fields"]
     for pdf in batches:
-        out = {"file_name": [], "load_date": [], "kind": [], "row_num": [], "header": [], "fields": []}
         for fname, ldate, kind, text in zip(pdf["file_name"], pdf["load_date"], pdf["kind"], pdf["text"]):
-            recs = split_records(text or "")
-            header = recs[0] if recs else []
-            for i, rec in enumerate(recs if recs else [[]]):
-                out["file_name"].append(fname)
-                out["load_date"].append(ldate)
-                out["kind"].append(kind)
-                out["row_num"].append(i)
-                out["header"].append(header)
-                out["fields"].append(rec)
-        yield pd.DataFrame(out)
-
-
-def file_records(files: DataFrame) -> DataFrame:
+            records = split_records(text or "")
+            header = next(records, [])
+            rows = chain([(fname, ldate, kind, 0, header, header)],
+                         ((fname, ldate, kind, i, header, rec) for i, rec in enumerate(records, 1)))
+            while part := list(islice(rows, RECORDS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=names)
+
+
+def file_records(files: DataFrame, header_only: bool = False) -> DataFrame:
     """One row per record of every file: row 0 is the header (also for an empty
-    file), data records are numbered from 1 in file order."""
+    file), data records are numbered from 1 in file order. ``header_only`` looks
+    at the first line alone."""
     decoded = decode_bodies(files).select("file_name", "load_date", "kind", "text")
+    if header_only:
+        decoded = decoded.withColumn("text", F.regexp_extract("text", r"^[\r\n]*([^\n]*?)\r?(?:\n|\z)", 1))
     return decoded.mapInPandas(_records, RECORD_SCHEMA)
 
 
@@ -113,7 +129,7 @@ def read_csv_encoding(files: DataFrame) -> DataFrame:
 
 def header_check(files: DataFrame, kind: str, required: tuple[str, ...]) -> DataFrame:
     """Per file of ``kind``: the required columns its header lacks, before any padding."""
-    heads = file_records(files.where(F.col("kind") == kind)).where(F.col("row_num") == 0)
+    heads = file_records(files.where(F.col("kind") == kind), header_only=True).where(F.col("row_num") == 0)
     norm = F.transform("header", lambda h: F.lower(F.trim(h)))
     req = F.array(*[F.lit(r) for r in required])
     missing = F.filter(req, lambda r: ~F.array_contains(norm, r))
@@ -121,6 +137,17 @@ def header_check(files: DataFrame, kind: str, required: tuple[str, ...]) -> Data
         "pass", F.size("missing") == 0)
 
 
+def missing_columns(files: DataFrame, required: dict[str, tuple[str, ...]]) -> dict[tuple, list[str]]:
+    """For each (load date, kind), the required columns that some of its files lack.
+
+    The result has at most one entry for each load and kind.
+    """
+    parts = [header_check(files, kind, names).join(files.select("file_name", "load_date"), "file_name")
+             .groupBy("load_date").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing")))).alias("missing"))
+             .withColumn("kind", F.lit(kind)) for kind, names in required.items()]
+    return {(r["load_date"], r["kind"]): r["missing"] for part in parts for r in part.collect()}
+
+
 def conform_listings(records: DataFrame) -> DataFrame:
     """Parsed listing records cast to the staging types, leniently.
 

@@ -98,6 +98,16 @@ class TableStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(self.path(table)))
 
+    def replace_one_day(self, table: str, df: DataFrame, stage_id: str, load_date: dt.date,
+                        cluster_by: tuple[str, ...] = ()) -> None:
+        """Replace one day by the rows of ``df``, which may be none; staged like ``replace_day``."""
+        stage = f"{self.root}/_stage/{table}/{stage_id}"
+        df.write.mode("overwrite").parquet(stage)
+        staged = self.spark.read.schema(df.schema).parquet(stage).drop("load_date")
+        if cluster_by:
+            staged = staged.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
+        staged.write.mode("overwrite").parquet(f"{self.path(table)}/load_date={load_date}")
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
 

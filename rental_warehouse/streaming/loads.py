@@ -1,20 +1,24 @@
 """Daily loads driven by arriving listing files.
 
-Each listings file of a load date starts one micro-batch; the batch loads that
-date into the warehouse together with the review files of the same date. The
-warehouse's commit log decides what is done: a replayed batch reruns the newest
-committed load (which is idempotent) and an older one is rejected, so a job
-stopped at any point restarts from its checkpoint and ends with the same tables.
+Each micro-batch loads the dates of which listings files arrived, together with
+the review files of the same dates. The warehouse's commit log decides what is
+done: a replayed batch reruns the newest committed load (which is idempotent) and
+an older one is left out, so a job stopped at any point restarts from its
+checkpoint and ends with the same tables.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_warehouse.plans.warehouse import LISTING_STAGING_COLUMNS, Warehouse
 from rental_warehouse.streaming.reviews import REVIEW_SCHEMA
 
+log = logging.getLogger(__name__)
+
 LISTING_SCHEMA = (
     "load_date date, row_num bigint, id bigint, name string, host_id bigint, host_name string, "
     "neighbourhood_group string, neighbourhood string, latitude double, longitude double, room_type string, "
@@ -25,21 +29,30 @@ LISTING_SCHEMA = (
 
 def run_incremental_load(spark: SparkSession, listings_drop: str, reviews_drop: str, warehouse: Warehouse,
                          checkpoint: str) -> None:
-    """Load every arrived listings file not yet processed, in arrival order.
+    """Load every day of which listings files have arrived since the last run, in the order of load dates.
 
     Runs until the files present are consumed (``availableNow``); call again
-    when more files have arrived, with the same checkpoint.
+    when more files have arrived, with the same checkpoint. A day that arrives in
+    several files is loaded from all of them. A day older than the newest
+    committed load cannot be loaded any more: it is logged and listed in the
+    warehouse's ``rejected_loads``, and the stream goes on.
     """
     reviews = spark.read.schema(REVIEW_SCHEMA).parquet(reviews_drop)
+    listings = spark.read.schema(LISTING_SCHEMA).parquet(listings_drop)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        # One small row per load date in this batch (normally exactly one).
+        # One small row per load date in this batch.
         for (d,) in df.select("load_date").distinct().orderBy("load_date").collect():
+            last = warehouse.store.last_commit()
+            if last and d < last[0]:
+                log.warning("load %s arrived after load %s and is left out", d, last[0])
+                spark.createDataFrame([(d, batch_id)], "load_date date, batch_id bigint").write.mode("append").parquet(
+                    warehouse.store.path("rejected_loads"))
+                continue
             day = F.col("load_date") == F.lit(d)
-            warehouse.load(df.where(day).select(*LISTING_STAGING_COLUMNS), reviews.where(day), d)
+            warehouse.load(listings.where(day).select(*LISTING_STAGING_COLUMNS), reviews.where(day), d)
 
-    stream = (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("latestFirst", "false").parquet(listings_drop))
+    stream = spark.readStream.schema(LISTING_SCHEMA).parquet(listings_drop)
     (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 

@@ -78,7 +78,7 @@ def test_review_records(files):
 
 
 def test_split_records_keeps_quoted_line_breaks():
-    assert csv_drops.split_records('a,b\r\n"x\r\ny",2\r\n\r\n') == [["a", "b"], ["x\r\ny", "2"]]
+    assert list(csv_drops.split_records('a,b\r\n"x\r\ny",2\r\n\r\n')) == [["a", "b"], ["x\r\ny", "2"]]
 
 
 def test_drops_load_into_the_warehouse(spark):
@@ -105,3 +105,17 @@ def test_drops_load_into_the_warehouse(spark):
     assert set(snaps) == {1, 2} and str(snaps[1].price) == "120.00"  # the later row of listing 1 wins
     assert sorted((r.listing_id, str(r.review_date)) for r in wh.review_facts().collect()) == [
         (1, "2024-12-30"), (1, "2024-12-30"), (2, "2024-12-31")]
+
+
+def test_long_fields_and_lone_carriage_returns_stay_whole():
+    long = "x" * 1_000_000
+    text = f'id,name\r\n1,"{long}"\n2,a\rb\n3,"c\r"\n'
+    assert list(csv_drops.split_records(text)) == [["id", "name"], ["1", long], ["2", "a\rb"], ["3", "c\r"]]
+
+
+def test_header_check_reads_the_first_line_only(spark):
+    files = spark.createDataFrame(
+        [("f", dt.date(2025, 6, 2), "listings", bytearray(b'\nID,"host_id"\r\n1,"never closed\n'))],
+        "file_name string, load_date date, kind string, body binary")
+    assert csv_drops.header_check(files, "listings", ("id", "host_id", "price")).first().missing == ["price"]
+    assert csv_drops.missing_columns(files, {"listings": ("id", "price")}) == {(dt.date(2025, 6, 2), "listings"): ["price"]}
