@@ -55,46 +55,29 @@ def _changed_names(tracked: Sequence[TrackedAttribute], old: Column, new: Column
 
 def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[TrackedAttribute],
                  time_col: str = "effective_at") -> DataFrame:
-    """Per key: the list of versions and one event per appearance.
+    """Per key: the versions that its appearances open, and the times of all appearances.
 
     ``appearances`` holds one row per (key, time) with the tracked attributes.
-    Returns one row per key with ``versions`` (array of struct(t, attributes))
-    and ``events`` (array of struct(t, change, changed_attributes, version)),
-    where ``change`` is ``new``, ``changed`` or ``unchanged`` against the
-    version in force before that time and ``version`` is the one in force after.
+    Returns one row per key with ``versions`` (array of struct(t, attributes,
+    changed), where ``changed`` names what differs from the version before) and
+    ``times``. The fold carries nothing but the versions, so an appearance that
+    changes nothing costs one comparison however long the history is.
     """
     names = [a.name for a in tracked]
     elem = F.struct(F.col(time_col).alias("t"), *[F.col(n) for n in names])
     grouped = appearances.groupBy(*key).agg(F.array_sort(F.collect_list(elem)).alias("_apps"))
+    nothing = F.array().cast("array<string>")
 
-    empty_versions = F.filter(F.col("_apps"), lambda x: F.lit(False))
-    event_proto = F.struct(
-        F.lit(None).cast("timestamp_ntz").alias("t"),
-        F.lit(None).cast("string").alias("change"),
-        F.array().cast("array<string>").alias("changed_attributes"),
-        F.lit(None).cast("int").alias("version"),
-    )
-    empty_events = F.filter(F.array(event_proto), lambda x: F.lit(False))
-    init = F.struct(empty_versions.alias("versions"), empty_events.alias("events"))
+    def version(x: Column, changed: Column) -> Column:
+        return F.struct(x["t"].alias("t"), *[x[n].alias(n) for n in names], changed.alias("changed"))
 
-    def step(acc: Column, x: Column) -> Column:
-        versions = acc["versions"]
+    def step(versions: Column, x: Column) -> Column:
         first = F.size(versions) == 0
-        last = F.try_element_at(versions, F.lit(-1))
-        diffs = F.when(first, F.array().cast("array<string>")).otherwise(_changed_names(tracked, last, x))
-        opens = first | (F.size(diffs) > 0)
-        new_versions = F.when(opens, F.concat(versions, F.array(x))).otherwise(versions)
-        change = F.when(first, F.lit("new")).when(opens, F.lit("changed")).otherwise(F.lit("unchanged"))
-        event = F.struct(
-            x["t"].alias("t"),
-            change.alias("change"),
-            diffs.alias("changed_attributes"),
-            F.size(new_versions).alias("version"),
-        )
-        return F.struct(new_versions.alias("versions"), F.concat(acc["events"], F.array(event)).alias("events"))
-
-    folded = grouped.select(*key, F.aggregate(F.col("_apps"), init, step).alias("_h"))
-    return folded.select(*key, F.col("_h.versions").alias("versions"), F.col("_h.events").alias("events"))
+        diffs = F.when(first, nothing).otherwise(_changed_names(tracked, F.try_element_at(versions, F.lit(-1)), x))
+        return F.when(first | (F.size(diffs) > 0), F.concat(versions, F.array(version(x, diffs)))).otherwise(versions)
+
+    none = F.filter(F.transform("_apps", lambda x: version(x, nothing)), lambda x: F.lit(False))
+    return grouped.select(*key, F.aggregate("_apps", none, step).alias("versions"), F.transform("_apps", lambda x: x["t"]).alias("times"))
 
 
 def versions_table(history: DataFrame, key: Sequence[str], tracked: Sequence[TrackedAttribute]) -> DataFrame:
@@ -123,14 +106,23 @@ def versions_table(history: DataFrame, key: Sequence[str], tracked: Sequence[Tra
 
 
 def events_table(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per (key, appearance) with its change label and the version in force after it."""
-    ex = history.select(*key, F.explode("events").alias("_e"))
-    return ex.select(
+    """One row per (key, appearance) with its change label and the version in force after it.
+
+    ``change`` is ``new``, ``changed`` or ``unchanged`` against the version in
+    force before.
+    """
+    opened = F.map_from_entries(F.transform("versions", lambda v, i: F.struct(
+        v["t"], F.struct((i + 1).cast("int").alias("version"), v["changed"].alias("changed")))))
+    rows = history.select(*key, opened.alias("_opened"), "times").select(*key, F.explode(F.transform(
+        "times", lambda t: F.struct(t.alias("t"), F.try_element_at(F.col("_opened"), t).alias("opened")))).alias("_e"))
+    so_far = Window.partitionBy(*key).orderBy("_e.t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    version = F.col("_e.opened.version")
+    return rows.select(
         *key,
         F.col("_e.t").alias("effective_at"),
-        F.col("_e.change").alias("change"),
-        F.col("_e.changed_attributes").alias("changed_attributes"),
-        F.col("_e.version").alias("version"),
+        F.when(version.isNull(), "unchanged").when(version == 1, "new").otherwise("changed").alias("change"),
+        F.coalesce("_e.opened.changed", F.array().cast("array<string>")).alias("changed_attributes"),
+        F.max(version).over(so_far).alias("version"),
     )
 
 
