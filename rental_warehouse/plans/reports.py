@@ -6,9 +6,11 @@ caller decides whether to show, write or collect it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rental_warehouse.operators import analytics, cleaning
+from rental_warehouse.operators import analytics, cleaning, market
 from rental_warehouse.sources import feeds
 
 
@@ -176,3 +178,24 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host scores and ranks for every load, to follow hosts over time."""
     return analytics.host_performance_history(_all_batches(spark, data_dir))
+
+
+def neighbourhood_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price trend per neighbourhood from listings that stay from load to load."""
+    return market.neighbourhood_price_index(
+        _all_batches(spark, data_dir), feeds.listing_feed(spark, data_dir).select("load_date").distinct())
+
+
+def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against declared review rates of the latest load's listings."""
+    return market.review_velocity(latest_batch(spark, data_dir), _review_facts(spark, data_dir, _all_batches(spark, data_dir)))
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 7)) -> DataFrame:
+    """Listings as they were known on a past day."""
+    return market.snapshot_as_of(_all_batches(spark, data_dir), day)
+
+
+def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each neighbourhood's listings in the latest load are in few hands."""
+    return market.host_concentration(latest_batch(spark, data_dir))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rental_warehouse.operators import cleaning
 from rental_warehouse.plans.warehouse import TABLES, Warehouse, backfill
 from rental_warehouse.session import run_dir
 
@@ -115,3 +116,22 @@ def test_partial_rerun_replaces_only_its_listings(spark, loaded):
             assert r.price == (before[k].price + 1 if k % 2 == 0 else before[k].price)
         assert sorted(map(tuple, wh.snapshots().where(~day).collect())) == older
         assert wh.dimension("dim_listing").count() == versions
+
+
+def test_corrected_rerun_leaves_nothing_of_the_first_run(spark):
+    lf, rf = _feeds(spark)
+    wh = Warehouse(spark, run_dir(spark, "test-wh"))
+    for d in DAYS:
+        day = F.col("load_date") == F.lit(d)
+        wh.load(lf.where(day), rf.where(day), d)
+    before = _snapshot(wh)
+    day = F.col("load_date") == F.lit(DAYS[-1])
+    renamed = lf.where(day).withColumn("host_name", F.lit("mistake"))
+    wh.load(renamed, rf.where(day).limit(0), DAYS[-1])
+    assert wh.review_facts().where(day).count() == 0
+    assert wh.dimension("dim_host").where("host_name = 'mistake'").count() > 0
+    wh.load(lf.where(day), rf.where(day), DAYS[-1])  # the right names again: no extra versions
+    assert _snapshot(wh) == before
+    wh.load(lf.where(day), rf.where(day), DAYS[-1],
+            staged_listings=cleaning.batches(lf.where(day)).where("id % 2 = 0").withColumn("host_name", F.lit("part")))
+    assert {t: rows for t, rows in _snapshot(wh).items() if t.startswith("dim")} == {t: rows for t, rows in before.items() if t.startswith("dim")}
