@@ -1,8 +1,7 @@
 """Table storage for the warehouse: Parquet folders under one root.
 
-Dimensions are written as whole generations (``<table>/g=<generation>``) and a
-load becomes visible only when its row is added to the commit log, so readers
-never see a half-published load. Facts are partitioned by ``load_date``; a
+Dimensions are written as whole generations (``<table>/g=<generation>``) and
+become visible when their row is added to the commit log. Facts are partitioned by ``load_date``; a
 day is replaced by dynamic partition overwrite from a staged copy, because a
 Parquet folder cannot be overwritten while the same plan reads it.
 """
