@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_warehouse.llm import bpe, exact_dedup, html_text, language_id, mixing, neighbours, secrets, simhash, toxicity
+from rental_warehouse.llm import (
+    bpe, exact_dedup, html_text, language_id, licenses, mixing, neighbours, secrets, simhash, toxicity,
+)
 from rental_warehouse.llm.common import read_table, share
 
 
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or contains, and where."""
+    return licenses.license_digests(licenses.scan_licenses(read_table(spark, data_dir, "documents")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones; the rest tell how good it is."""
     docs = read_table(spark, data_dir, "documents")
