@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ TREES = 4
 LEAF_ROWS = 256
 #: How far behind a split a query looks, in standard deviations of the projected distance to its neighbours.
 REACH = 1.1
+#: The floor under a query's candidates is at least its so manieth best score in the sample; fewer would tell too little.
+LEAST_FLOOR_RANK = 8
 #: Query vectors that meet a leaf at once.
 BLOCK_QUERIES = 10_000
 
@@ -87,17 +90,18 @@ class Forest:
             out[:, t] = ~node
         return out
 
-    def search(self, queries: np.ndarray, k: int, reach: float) -> tuple[list[list[int]], np.ndarray]:
+    def search(self, queries: np.ndarray, k: int, reach: float, rows: int) -> tuple[list[list[int]], np.ndarray]:
         """The leaves to look through for each query, and an inner product below which candidates can be left out.
 
         The sample tells how near the ``k`` nearest are at least. What is left out
-        has some three times ``k`` better ones, so that enough are found even for
-        a query that misses many.
+        has some three times ``k`` better ones among all ``rows``, so that enough are
+        found even for a query that misses many.
         """
+        better = min(3 * k, max(LEAST_FLOOR_RANK, math.ceil(3 * k * len(self.sample) / rows)))
         scores = -np.sort(-(queries @ self.sample.T), axis=1)[:, :3 * k + 1]
         none = np.full(len(queries), -np.inf)
         near = scores[:, k] if scores.shape[1] > k else none  # one more, as the query itself may be among them
-        floor = scores[:, 3 * k] if scores.shape[1] > 3 * k else none
+        floor = scores[:, better] if scores.shape[1] > better else none
         lengths = np.linalg.norm(queries, axis=1)
         far = np.sqrt(np.maximum(0, 2 * self.norm ** 2 - 2 * self.norm * near / lengths))
         limit = reach * far / math.sqrt(self.planes.shape[1] or 1)
@@ -179,7 +183,7 @@ def nearest(
         for batch in it:
             for i in range(0, len(batch), 512):
                 part = batch.slice(i, 512)
-                leaves, floor = shared.value.search(_matrix(part.column("embedding")), k, reach)
+                leaves, floor = shared.value.search(_matrix(part.column("embedding")), k, reach, count)
                 at = pa.array(np.repeat(np.arange(len(part)), [len(x) for x in leaves]))
                 yield pa.record_batch([pa.array([x for each in leaves for x in each], pa.int64()), part.column("embedding").take(at),
                                        part.column("asker").take(at), pa.array(floor).take(at)], names=["leaf", "embedding", "asker", "floor"])
@@ -191,7 +195,11 @@ def nearest(
                 candidates, seekers = _matrix(found.field("embedding")), _matrix(asking.field("embedding"))
                 floor = asking.field("floor").to_numpy()
                 q, c = np.nonzero(seekers @ candidates.T >= floor[:, None] - 1e-9 * (1 + np.abs(np.nan_to_num(floor, neginf=0)))[:, None])
-                exact = [math.fsum(x) for x in seekers[q] * candidates[c]]
+                exact = np.array([math.fsum(x) for x in seekers[q] * candidates[c]])
+                # Only a block's own k + 1 best can be among the best of all; of equal scores, those with the smallest ids.
+                order = np.lexsort((pc.list_element(found.field("ids"), 0).to_numpy()[c], -exact, q))
+                best_first = order[np.arange(len(q)) - np.searchsorted(q, q) <= k]
+                q, c, exact = q[best_first], c[best_first], exact[best_first]
                 yield pa.record_batch([asking.field("asker").take(pa.array(q)), found.field("ids").take(pa.array(c)), pa.array(exact, pa.float64())],
                                       names=["asker", "ids", "score"])
 
