@@ -79,3 +79,15 @@ def listing_active_periods(clean_reviews: DataFrame, gap_days: int = 90) -> Data
         F.min("review_date").alias("period_start"), F.max("review_date").alias("period_end"),
         F.count(F.lit(1)).alias("review_days"),
     ).drop("_period")
+
+
+def listing_cohort_retention(review_facts: DataFrame) -> DataFrame:
+    """Listings by the year of their first review: how many still draw reviews in each later year."""
+    years = review_facts.groupBy("listing_id", F.year("review_date").alias("review_year")).agg(F.count(F.lit(1)).alias("reviews"))
+    first = F.min("review_year").over(Window.partitionBy("listing_id"))
+    active = years.withColumn("cohort_year", first).groupBy("cohort_year", "review_year").agg(F.count(F.lit(1)).alias("active_listings"))
+    # Every listing is active in its cohort's own year, which therefore holds the cohort's size.
+    size = F.max(F.when(F.col("review_year") == F.col("cohort_year"), F.col("active_listings"))).over(Window.partitionBy("cohort_year"))
+    return active.withColumn("cohort_listings", size).select(
+        "cohort_year", "review_year", "cohort_listings", "active_listings",
+        (F.col("active_listings") / F.col("cohort_listings")).alias("retention"))

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rental_warehouse.operators import analytics, cleaning, market
+from rental_warehouse.operators import activity, analytics, cleaning, intake, market
 from rental_warehouse.sources import feeds
 
 
@@ -96,22 +96,16 @@ def license_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rental_warehouse.operators import activity
-
     lf = feeds.listing_feed(spark, data_dir)
     return activity.listing_churn(cleaning.batches(lf), activity.load_sequence(lf))
 
 
 def late_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rental_warehouse.operators import activity
-
     rf = feeds.review_feed(spark, data_dir)
     return activity.late_review_profile(cleaning.clean_reviews(rf), activity.load_sequence(rf))
 
 
 def listing_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rental_warehouse.operators import activity
-
     return activity.listing_active_periods(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)))
 
 
@@ -199,3 +193,19 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, day: dt.date = dt.date(20
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each neighbourhood's listings in the latest load are in few hands."""
     return market.host_concentration(latest_batch(spark, data_dir))
+
+
+def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every delivered row of each load went."""
+    listings, reviews, batches = feeds.listing_feed(spark, data_dir), feeds.review_feed(spark, data_dir), _all_batches(spark, data_dir)
+    return intake.load_row_accounting(listings, cleaning.clean_reviews(reviews), batches, _review_facts(spark, data_dir, batches))
+
+
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values per column and load, to catch broken feeds."""
+    return intake.feed_profile(feeds.listing_feed(spark, data_dir))
+
+
+def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each first-review year still draw reviews later."""
+    return activity.listing_cohort_retention(_review_facts(spark, data_dir, _all_batches(spark, data_dir)))
