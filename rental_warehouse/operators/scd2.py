@@ -171,31 +171,20 @@ def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str], tracke
     # A version opened at this same instant (a rerun of the same load) is
     # restated in place rather than closed after zero time.
     restated = changed & (F.col("effective_from") == at)
-    flagged = j.withColumn(
-        "_state",
-        F.when(opened_new, "new").when(restated, "restated").when(changed, "changed").otherwise("same"),
-    )
+    opened = opened_new | (changed & ~restated)
+    flagged = j.withColumns({"_opened": opened, "_takes_new": opened_new | changed, "_closed": changed & ~restated})
 
-    keep = flagged.where(F.col("_state") == "same").select(
-        *key, "version", *[F.col(f"_old.{n}").alias(n) for n in names], "effective_from"
-    )
-    restate = flagged.where(F.col("_state") == "restated").select(
-        *key, "version", *[F.col(f"_new.{n}").alias(n) for n in names], "effective_from"
-    )
-    opened = flagged.where(F.col("_state").isin("new", "changed")).select(
+    new_current = flagged.select(
         *key,
-        F.coalesce(F.col("version") + 1, F.lit(1)).cast("int").alias("version"),
-        *[F.col(f"_new.{n}").alias(n) for n in names],
-        at.alias("effective_from"),
+        F.when(F.col("_opened"), F.coalesce(F.col("version") + 1, F.lit(1))).otherwise(F.col("version")).cast("int").alias("version"),
+        *[F.when(F.col("_takes_new"), F.col(f"_new.{n}")).otherwise(F.col(f"_old.{n}")).alias(n) for n in names],
+        F.when(F.col("_opened"), at).otherwise(F.col("effective_from")).alias("effective_from"),
+        F.lit(None).cast("timestamp_ntz").alias("effective_to"), F.lit(True).alias("is_current"),
     )
-    closed = flagged.where(F.col("_state") == "changed").select(
+    closed = flagged.where("_closed").select(
         *key, "version", *[F.col(f"_old.{n}").alias(n) for n in names], "effective_from",
         at.alias("effective_to"), F.lit(False).alias("is_current"),
     )
-    new_current = keep.unionByName(restate).unionByName(opened).withColumns({
-        "effective_to": F.lit(None).cast("timestamp_ntz"),
-        "is_current": F.lit(True),
-    })
     return new_current, closed
 
 

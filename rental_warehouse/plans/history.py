@@ -71,7 +71,7 @@ def fact_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshots as stored, partitioned by load date. A row without its dimension versions is an error."""
     store = TableStore(spark, run_dir(spark, "snapshots"))
     rows = facts.fact_listing_snapshots(_batches(spark, data_dir))
-    store.replace_day("snapshots", rows, "all", ("listing_id",))
+    store.add_loads("snapshots", rows, "all", ("listing_id",))
     stored = spark.read.schema(rows.schema).parquet(store.path("snapshots")).select(rows.columns)
     loose = stored.where("listing_version IS NULL OR host_id IS NOT NULL AND host_version IS NULL").limit(1).count()
     if loose:

@@ -5,10 +5,13 @@ both facts. Failed checks do not stop the load; errors raise. A load is
 published by one commit row written last, so a failed run leaves the previous
 state visible and can simply be rerun.
 
+Listings and hosts keep the versions in force in one table, which each load
+writes anew, and closed versions in another, to which each load only adds.
+
 Rerunning the newest committed load is allowed and idempotent: dimensions are
-first taken back to their state before that load, the day's snapshot rows are
-replaced, and review facts of that day are
-recomputed against earlier days only. A load older than the newest committed
+first taken back to their state before that load, and what the load adds to
+the snapshots, review facts and closed versions takes the place of what its
+earlier run added. A load older than the newest committed
 one is rejected.
 """
 
@@ -59,6 +62,8 @@ DIM_SCHEMAS = {
         T.StructField("is_current", T.BooleanType()),
     ]),
 }
+#: The closed versions of these dimensions are stored by the load that closed them.
+VERSIONED = ("dim_host", "dim_listing")
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("listing_version", T.IntegerType()),
@@ -126,16 +131,22 @@ class Warehouse:
         if generation is None:
             last = self.store.last_commit()
             generation = last[1] if last else None
-        return self.store.read_generation(name, generation, DIM_SCHEMAS[name])
+        rows = self.store.read_generation(name, generation, DIM_SCHEMAS[name])
+        return rows.unionByName(self._closed(name, generation).drop("load_date")) if name in VERSIONED else rows
+
+    def _closed(self, name: str, generation: str | None) -> DataFrame:
+        """Closed versions, with the date of the load that closed them."""
+        schema = T.StructType([*DIM_SCHEMAS[name].fields, T.StructField("load_date", T.DateType())])
+        return self.store.read_loads(f"{name}_closed", schema, generation)
 
     def snapshots(self) -> DataFrame:
-        return self.store.read_facts("fact_listing_snapshots", SNAPSHOT_SCHEMA)
+        return self.store.read_loads("fact_listing_snapshots", SNAPSHOT_SCHEMA)
 
     def review_facts(self) -> DataFrame:
         return self._stored_reviews().drop("review_month")
 
     def _stored_reviews(self) -> DataFrame:
-        return self.store.read_facts("fact_reviews", REVIEW_STORAGE_SCHEMA)
+        return self.store.read_loads("fact_reviews", REVIEW_STORAGE_SCHEMA)
 
     def table(self, name: str, generation: str | None = None) -> DataFrame:
         if name in DIM_SCHEMAS:
@@ -170,9 +181,6 @@ class Warehouse:
         last = self.store.last_commit()
         if last and load_date < last[0]:
             raise ValueError(f"load {load_date} is older than the newest committed load {last[0]}")
-        base = last[1] if last else None
-        load_ts = dt.datetime.combine(load_date, dt.time())
-        at = F.lit(load_ts).cast("timestamp_ntz")
         gen = self.store.new_generation(load_date)
         load_id = f"{load_date:%Y%m%d}_000000"
 
@@ -195,14 +203,22 @@ class Warehouse:
         clean_l = cleaning.clean_listings(staged_l.drop("load_id"), self.config)
         clean_r = cleaning.clean_reviews(staged_r.drop("load_id"))
         batch = cleaning.loadable_listings(clean_l)
-        batch_path = f"{self.store.root}/_stage/batch/{gen}"
-        with _step("quality report and batch", load_date):
-            _run_together([
-                lambda: report.coalesce(1).write.mode("overwrite").json(
-                    f"{self.store.path('dq_report')}/load_date={load_date}"),
-                lambda: batch.write.mode("overwrite").parquet(batch_path),
-            ])
-        batch = self.spark.read.parquet(batch_path)
+        with self.store.scratch() as work:
+            with _step("quality report and batch", load_date):
+                _run_together([
+                    lambda: report.coalesce(1).write.mode("overwrite").json(
+                        f"{self.store.path('dq_report')}/load_date={load_date}"),
+                    lambda: batch.write.parquet(f"{work}/batch"),
+                ])
+            batch = self.spark.read.parquet(f"{work}/batch")
+            self._load_tables(batch, clean_l, clean_r, staged_listings, last, load_date, gen)
+        self.store.commit(load_date, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        return gen
+
+    def _load_tables(self, batch, clean_l, clean_r, corrected, last, load_date, gen) -> None:
+        """Write what a load adds to the dimensions and facts; nothing shows before the commit."""
+        base = last[1] if last else None
+        at = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
 
         # Calendar: days of this load's bounds not yet present.
         old_dates = self.store.read_generation("dim_date", base, DIM_SCHEMAS["dim_date"])
@@ -216,44 +232,47 @@ class Warehouse:
         new_rt = batch.select("room_type").distinct().join(old_rt.select("room_type"), "room_type", "left_anti")
         dim_room_type = old_rt.unionByName(new_rt.select("room_type", F.lit(load_date).alias("first_load_date")))
 
-        dim_host = self._merge_scd2(
-            "dim_host", base, dimensions.host_appearances(batch).drop("load_date", "effective_at"),
-            dimensions.HOST_KEY, dimensions.HOST_TRACKED, at,
+        host, closed_host = self._merge_scd2(
+            "dim_host", last, load_date, dimensions.host_appearances(batch).drop("load_date", "effective_at"),
+            dimensions.HOST_KEY, dimensions.HOST_TRACKED,
         )
-        dim_listing = self._merge_scd2(
-            "dim_listing", base, dimensions.listing_appearances(batch).drop("load_date", "effective_at"),
-            dimensions.LISTING_KEY, dimensions.listing_tracked(self.config), at,
+        listing, closed_listing = self._merge_scd2(
+            "dim_listing", last, load_date, dimensions.listing_appearances(batch).drop("load_date", "effective_at"),
+            dimensions.LISTING_KEY, dimensions.listing_tracked(self.config),
         )
         old_nb = scd2.before(self.store.read_generation("dim_neighbourhood", base, DIM_SCHEMAS["dim_neighbourhood"]), at)
         dim_nb = scd2.insert_new_keys(old_nb, batch.select(*dimensions.NEIGHBOURHOOD_KEY),
                                       dimensions.NEIGHBOURHOOD_KEY, at)
 
-        # Publish dimensions before facts.
-        # The five writes are independent Spark jobs; submitting them together
-        # lets the scheduler overlap them instead of idling between small jobs.
+        # Dimensions before facts. The writes are independent Spark jobs; submitting them
+        # together lets the scheduler overlap them instead of idling between small jobs.
         with _step("dimensions", load_date):
             _run_together([
-                (lambda n=name, d=df: self.store.write_generation(n, gen, d))
-                for name, df in (("dim_date", dim_date), ("dim_room_type", dim_room_type), ("dim_host", dim_host),
-                                 ("dim_listing", dim_listing), ("dim_neighbourhood", dim_nb))
+                *[(lambda n=name, d=df: self.store.write_generation(n, gen, d))
+                  for name, df in (("dim_date", dim_date), ("dim_room_type", dim_room_type), ("dim_host", host),
+                                   ("dim_listing", listing), ("dim_neighbourhood", dim_nb))],
+                *[(lambda n=name, d=df: self.store.add_loads(f"{n}_closed", d, gen))
+                  for name, df in (("dim_host", closed_host), ("dim_listing", closed_listing))],
             ])
-        listing_cur = self.store.read_generation("dim_listing", gen, DIM_SCHEMAS["dim_listing"]).where("is_current")
-        host_cur = self.store.read_generation("dim_host", gen, DIM_SCHEMAS["dim_host"]).where("is_current")
+        listing_cur = self.store.read_generation("dim_listing", gen, DIM_SCHEMAS["dim_listing"])
+        host_cur = self.store.read_generation("dim_host", gen, DIM_SCHEMAS["dim_host"])
 
         with _step("facts", load_date):
             _run_together([
-                lambda: self._load_snapshots(batch, staged_listings, listing_cur, host_cur, load_date, gen),
+                lambda: self._load_snapshots(batch, corrected, listing_cur, host_cur, load_date, gen),
                 lambda: self._load_review_facts(clean_r, listing_cur, load_date, gen),
             ])
-        self.store.commit(load_date, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        return gen
 
-    def _merge_scd2(self, name, base, batch_rows, key, tracked, at) -> DataFrame:
-        old = scd2.before(self.store.read_generation(name, base, DIM_SCHEMAS[name]), at)
-        current = old.where("is_current")
-        history = old.where(~F.col("is_current"))
-        new_current, closed = scd2.merge_batch(current, batch_rows, key, tracked, at)
-        return history.unionByName(closed).unionByName(new_current).select(*DIM_SCHEMAS[name].fieldNames())
+    def _merge_scd2(self, name, last, load_date, batch_rows, key, tracked) -> tuple[DataFrame, DataFrame]:
+        """The versions in force after a load, and those that it closes."""
+        at = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
+        current = self.store.read_generation(name, last[1] if last else None, DIM_SCHEMAS[name])
+        if last and last[0] == load_date:  # a rerun: what the first run closed is in force again
+            closed = self._closed(name, last[1]).where(F.col("load_date") == F.lit(load_date))
+            current = scd2.before(current.unionByName(closed.drop("load_date")), at)
+        current, closed = scd2.merge_batch(current, batch_rows, key, tracked, at)
+        columns = DIM_SCHEMAS[name].fieldNames()
+        return current.select(*columns), closed.select(*columns, F.lit(load_date).alias("load_date"))
 
     def _load_snapshots(self, batch, corrected, listing_cur, host_cur, load_date, gen) -> None:
         rows = (
@@ -269,7 +288,7 @@ class Warehouse:
             kept = self.snapshots().where(F.col("load_date") == F.lit(load_date)).join(
                 corrected.select(F.col("id").alias("listing_id")), "listing_id", "left_anti")
             day = kept.unionByName(day)
-        self.store.replace_one_day("fact_listing_snapshots", day, gen, load_date, SNAPSHOT_CLUSTER)
+        self.store.add_loads("fact_listing_snapshots", day, gen, SNAPSHOT_CLUSTER)
 
     def _load_review_facts(self, clean_r, listing_cur, load_date, gen) -> None:
         counts = (
@@ -292,7 +311,7 @@ class Warehouse:
             F.lit(load_date).alias("load_date"), review_month().alias("review_month"),
             F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
         ).drop("_copy")
-        self.store.replace_one_day("fact_reviews", rows, gen, load_date, REVIEW_CLUSTER)
+        self.store.add_loads("fact_reviews", rows, gen, REVIEW_CLUSTER)
 
 
 def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFrame) -> str:
@@ -309,34 +328,38 @@ def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFra
     clean_r = cleaning.clean_reviews(review_feed)
     newest = listing_feed.agg(F.max("load_date")).collect()[0][0]
     gen = store.new_generation(newest)
-    batch_path = f"{store.root}/_stage/batch/{gen}"
-    cleaning.loadable_listings(clean_l).write.mode("overwrite").parquet(batch_path)
-    b = warehouse.spark.read.parquet(batch_path)
-
-    # Each history fold is written once and read by both its dimension and the snapshots.
-    lhist_path, hhist_path = f"{store.root}/_stage/listing_history/{gen}", f"{store.root}/_stage/host_history/{gen}"
-    _run_together([
-        lambda: dimensions.listing_history(b, cfg).write.mode("overwrite").parquet(lhist_path),
-        lambda: dimensions.host_history(b).write.mode("overwrite").parquet(hhist_path),
-    ])
-    lhist, hhist = warehouse.spark.read.parquet(lhist_path), warehouse.spark.read.parquet(hhist_path)
-    dims = {
-        "dim_date": dimensions.dim_date(dimensions.date_bounds(clean_l, clean_r)),
-        "dim_room_type": dimensions.dim_room_type(b),
-        "dim_host": scd2.versions_table(hhist, dimensions.HOST_KEY, dimensions.HOST_TRACKED),
-        "dim_listing": scd2.versions_table(lhist, dimensions.LISTING_KEY, dimensions.listing_tracked(cfg)),
-        "dim_neighbourhood": dimensions.dim_neighbourhood_scd2(b),
-    }
-    snaps = facts.listing_snapshots(
-        b, scd2.events_table(lhist, dimensions.LISTING_KEY), scd2.events_table(hhist, dimensions.HOST_KEY))
-    reviews = facts.review_fact(clean_r, b).withColumn("review_month", review_month())
-    _run_together([
-        *[(lambda n=name, d=df: store.write_generation(n, gen, d.select(*DIM_SCHEMAS[n].fieldNames())))
-          for name, df in dims.items()],
-        lambda: store.replace_day("fact_listing_snapshots", snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), gen,
-                                  SNAPSHOT_CLUSTER),
-        lambda: store.replace_day("fact_reviews", reviews.select(*REVIEW_STORAGE_SCHEMA.fieldNames()), gen,
-                                  REVIEW_CLUSTER),
-    ])
+    with store.scratch() as work:
+        cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch")
+        b = warehouse.spark.read.parquet(f"{work}/batch")
+        # Each history fold is written once and read by both its dimension and the snapshots.
+        _run_together([
+            lambda: dimensions.listing_history(b, cfg).write.parquet(f"{work}/listings"),
+            lambda: dimensions.host_history(b).write.parquet(f"{work}/hosts"),
+        ])
+        lhist, hhist = warehouse.spark.read.parquet(f"{work}/listings"), warehouse.spark.read.parquet(f"{work}/hosts")
+        versions = {
+            "dim_host": scd2.versions_table(hhist, dimensions.HOST_KEY, dimensions.HOST_TRACKED),
+            "dim_listing": scd2.versions_table(lhist, dimensions.LISTING_KEY, dimensions.listing_tracked(cfg)),
+        }
+        whole = {
+            "dim_date": dimensions.dim_date(dimensions.date_bounds(clean_l, clean_r)),
+            "dim_room_type": dimensions.dim_room_type(b),
+            "dim_neighbourhood": dimensions.dim_neighbourhood_scd2(b),
+            **{name: df.where("is_current") for name, df in versions.items()},
+        }
+        snaps = facts.listing_snapshots(
+            b, scd2.events_table(lhist, dimensions.LISTING_KEY), scd2.events_table(hhist, dimensions.HOST_KEY))
+        by_load = {
+            **{f"{name}_closed": (df.where(~F.col("is_current")).select(
+                *DIM_SCHEMAS[name].fieldNames(), F.to_date("effective_to").alias("load_date")), ()) for name, df in versions.items()},
+            "fact_listing_snapshots": (snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), SNAPSHOT_CLUSTER),
+            "fact_reviews": (facts.review_fact(clean_r, b).withColumn("review_month", review_month()).select(
+                *REVIEW_STORAGE_SCHEMA.fieldNames()), REVIEW_CLUSTER),
+        }
+        _run_together([
+            *[(lambda n=name, d=df: store.write_generation(n, gen, d.select(*DIM_SCHEMAS[n].fieldNames())))
+              for name, df in whole.items()],
+            *[(lambda n=name, d=df, c=cluster: store.add_loads(n, d, gen, c)) for name, (df, cluster) in by_load.items()],
+        ])
     store.commit(newest, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return gen

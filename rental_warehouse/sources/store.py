@@ -1,15 +1,18 @@
 """Table storage for the warehouse: Parquet folders under one root.
 
-Dimensions are written as whole generations (``<table>/g=<generation>``) and
-become visible when their row is added to the commit log. Facts are partitioned by ``load_date``; a
-day is replaced by dynamic partition overwrite from a staged copy, because a
-Parquet folder cannot be overwritten while the same plan reads it.
+Whole tables are written as generations (``<table>/g=<generation>``). Rows that
+belong to a load are added under its date and generation and never rewritten.
+Both become visible when the generation's row is added to the commit log, so
+readers never see a load half done, and a failed one leaves only rows that
+nobody reads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +25,16 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that a path names, and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
 
 
 class TableStore:
@@ -73,39 +80,49 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/g={generation}")
 
-    # -------------------------------------------------------------- facts
+    # -------------------------------------------------------------- rows by load
 
-    def read_facts(self, table: str, schema: T.StructType) -> DataFrame:
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def add_loads(self, table: str, df: DataFrame, generation: str, cluster_by: tuple[str, ...] = ()) -> None:
+        """Add the rows of one or more loads, each under its ``load_date``.
 
-    def replace_day(self, table: str, df: DataFrame, stage_id: str, cluster_by: tuple[str, ...] = ()) -> None:
-        """Replace the ``load_date`` partitions present in ``df``.
+        Rows are dealt by load date and ``cluster_by``: a day is spread over
+        several tasks, hot keys are split, no task leaves a small file in every
+        folder, and the sort within files lets Parquet statistics skip row groups.
+        """
+        rows = df.withColumn("generation", F.lit(generation)).hint("rebalance", "load_date", *cluster_by)
+        (rows.sortWithinPartitions("load_date", "generation", *cluster_by)
+         .write.mode("append").partitionBy("load_date", "generation").parquet(self.path(table)))
+
+    def read_loads(self, table: str, schema: T.StructType, generation: str | None = None) -> DataFrame:
+        """Rows of the committed loads; of a load that ran again, only what its last run added.
 
-        The rows are first written to a staging folder, so that ``df`` may
-        itself read the partition it replaces. Before the write, rows are
-        hashed by load date and ``cluster_by`` and sorted by them within each
-        file: a day is spread over several tasks (never one task per day), no
-        task leaves a small file in every folder, and Parquet row-group
-        statistics on the clustering columns let later filters skip data.
+        ``generation`` takes the table back to the moment of that commit.
         """
-        stage = f"{self.root}/_stage/{table}/{stage_id}"
-        df.write.mode("overwrite").parquet(stage)
-        keys = ("load_date", *cluster_by)
-        staged = self.spark.read.parquet(stage).repartition(*keys).sortWithinPartitions(*keys)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_date").parquet(self.path(table)))
-
-    def replace_one_day(self, table: str, df: DataFrame, stage_id: str, load_date: dt.date,
-                        cluster_by: tuple[str, ...] = ()) -> None:
-        """Replace one day by the rows of ``df``, which may be none; staged like ``replace_day``."""
-        stage = f"{self.root}/_stage/{table}/{stage_id}"
-        df.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(df.schema).parquet(stage).drop("load_date")
-        if cluster_by:
-            staged = staged.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
-        staged.write.mode("overwrite").parquet(f"{self.path(table)}/load_date={load_date}")
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        commits = self.commits()
+        if generation is not None:
+            until = commits.where(F.col("generation") == generation).agg(F.max("committed_at")).scalar()
+            commits = commits.where(F.col("committed_at") <= until)
+        # The commit log has one row per run of a load.
+        runs = F.broadcast(commits.select("generation", "committed_at"))
+        last_runs = F.broadcast(commits.groupBy("load_date").agg(F.max("committed_at").alias("last_run")))
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("generation", T.StringType())]))
+        return (rows.parquet(self.path(table)).join(runs, "generation").join(last_runs, "load_date", "left")
+                .where(F.col("last_run").isNull() | (F.col("committed_at") >= F.col("last_run")))
+                .select(*schema.fieldNames()))
+
+    # -------------------------------------------------------------- other tables
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """A new folder for the intermediate tables of one load, removed at its end."""
+        folder = f"{self.root}/_stage/{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            fs, p = _file_system(self.spark, folder)
+            fs.delete(p, True)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table))

@@ -135,3 +135,28 @@ def test_corrected_rerun_leaves_nothing_of_the_first_run(spark):
     wh.load(lf.where(day), rf.where(day), DAYS[-1],
             staged_listings=cleaning.batches(lf.where(day)).where("id % 2 = 0").withColumn("host_name", F.lit("part")))
     assert {t: rows for t, rows in _snapshot(wh).items() if t.startswith("dim")} == {t: rows for t, rows in before.items() if t.startswith("dim")}
+
+
+def test_unfinished_load_stays_invisible(spark, loaded):
+    _, _, wh = loaded
+    before = _snapshot(wh)
+    extra = wh.snapshots().where(F.col("load_date") == F.lit(DAYS[-1])).withColumn("price", F.lit(0).cast("decimal(12,2)"))
+    wh.store.add_loads("fact_listing_snapshots", extra, "never-committed")
+    assert _snapshot(wh) == before
+
+
+def test_earlier_generations_and_closed_versions(spark):
+    lf, rf = _feeds(spark)
+    wh = Warehouse(spark, run_dir(spark, "test-wh"))
+    seen = {}
+    for d in DAYS:
+        day = F.col("load_date") == F.lit(d)
+        generation = wh.load(lf.where(day), rf.where(day), d)
+        seen[generation] = _snapshot(wh)
+    for generation, tables in seen.items():
+        for name in ("dim_host", "dim_listing"):
+            assert sorted(map(tuple, wh.dimension(name, generation).collect())) == tables[name]
+    in_force = spark.read.parquet(f"{wh.store.path('dim_listing')}/g={generation}")
+    assert in_force.where("NOT is_current").count() == 0  # closed versions are not written again
+    staged = spark.sparkContext._jvm.java.io.File(f"{wh.store.root}/_stage").list()
+    assert len(staged) == 0
