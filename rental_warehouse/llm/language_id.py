@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
+SLICES = 64
 
 
 @dataclass
@@ -107,15 +108,20 @@ def learn_languages(
 ) -> ByteNetwork | None:
     """A network trained on the ``text`` and ``lang`` of ``docs``, or None if no row has both.
 
-    At most ``rows_per_language`` rows of each language are used, chosen by a
-    hash of the text, and a stretch of ``chars_per_row`` characters of each.
+    At most ``rows_per_language`` different texts of each language are used, those
+    with the smallest hashes, and a stretch of ``chars_per_row`` characters of each.
+    Copies count once, so a text that fills a third of the corpus is one example.
     """
-    order = Window.partitionBy("lang").orderBy("hash", "text")
+    labelled = docs.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("hash", F.xxhash64("text"))
+    # Hashes are ranked in slices first, so the task that ranks a whole language reads only what the slices leave.
+    texts = labelled.select("lang", "hash").distinct()
+    for keys in (["lang", F.pmod("hash", F.lit(SLICES))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        texts = texts.withColumn("rank", rank).where(F.col("rank") <= rows_per_language).drop("rank")
     start = F.pmod("hash", F.greatest(F.length("text") - chars_per_row, F.lit(0)) + 1) + 1
-    sample = (docs.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("hash", F.xxhash64("text"))
-              .select("lang", "hash", F.substring("text", start.cast("int"), F.lit(chars_per_row)).alias("text"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language)
-              .select("lang", "text").orderBy("lang", "rank").collect())
+    stretch = F.substring("text", start.cast("int"), F.lit(chars_per_row))
+    sample = (labelled.join(F.broadcast(texts), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(stretch).alias("text"))
+              .orderBy("lang", "hash").select("lang", "text").collect())
     if not sample:
         return None
     languages = sorted({r["lang"] for r in sample})

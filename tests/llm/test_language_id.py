@@ -47,3 +47,12 @@ def test_without_labels_or_rows(spark):
     assert language_id.identify_languages(empty, None).collect() == []
     some = spark.createDataFrame([("abc",)], "text string")
     assert language_id.identify_languages(some, None).first().language.lang_pred == "und"
+
+
+def test_copies_of_a_text_are_one_example(spark):
+    texts = [(t, lang) for lang in ("aa", "bb") for t in _texts(lang, 40, 1)]
+    plain = spark.createDataFrame(texts, "text string, lang string")
+    copied = spark.createDataFrame(texts + [texts[0]] * 2000, "text string, lang string").repartition(7)
+    one, other = (language_id.learn_languages(d, rows_per_language=30) for d in (plain, copied))
+    assert one.languages == other.languages
+    assert all(np.array_equal(a, b) for a, b in zip(one.kernels, other.kernels))
