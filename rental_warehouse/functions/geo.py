@@ -20,11 +20,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def metres_to_lat_degrees(metres: float, radius_m: float = DEFAULT_CONFIG.earth_radius_m) -> float:
-    """Latitude span (degrees) of a north-south distance."""
-    return math.degrees(metres / radius_m)
-
-
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """Point on the unit sphere; the chord between two points fixes their distance."""
     la, lo = F.radians(lat), F.radians(lon)

@@ -72,3 +72,42 @@ def host_concentration(batch: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("total") >= 2, F.col("n")).otherwise(0)).alias("multi_host_listings"),
         F.max("n").alias("largest_host_listings"),
         (F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n") / F.sum("n")).alias("concentration"))
+
+
+def review_drivers(batch: DataFrame) -> DataFrame:
+    """Which attributes of a listing go with more reviews in the last 12 months.
+
+    Spearman's rank correlation of each factor with ``number_of_reviews_ltm``
+    over the listings that have both; equal values share the mean of their
+    ranks. It is NULL if either side has fewer than two different values.
+    Listings are first counted by pair of values, so ranking sees each distinct
+    value once and a host with a third of all listings is a few rows.
+    """
+    reviews = F.col("number_of_reviews_ltm").alias("y")
+    factors = {
+        "price": F.when(F.col("price_clean") > 0, F.col("price_clean")),
+        "minimum_nights": F.col("minimum_nights"),
+        "availability_365": F.col("availability_365"),
+        "entire_home": F.coalesce(F.col("room_type") == "Entire home/apt", F.lit(False)).cast("int"),
+    }
+    own = batch.select(reviews, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("factor"), value.cast("double").alias("x")) for name, value in factors.items()])).alias("f"))
+    own = own.groupBy("f.factor", "f.x", "y").agg(F.count(F.lit(1)).alias("n"))
+    hosts = batch.groupBy("host_id", reviews).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("host_listings").alias("factor"), F.sum("n").over(Window.partitionBy("host_id")).cast("double").alias("x"), "y", "n")
+    pairs = own.unionByName(hosts).where("x IS NOT NULL AND y IS NOT NULL").groupBy("factor", "x", "y").agg(F.sum("n").alias("n"))
+
+    def ranks(side: str) -> DataFrame:
+        """The mean rank of each value less the mean of all ranks."""
+        up_to, everything = F.sum("n").over(Window.partitionBy("factor").orderBy(side)), F.sum("n").over(Window.partitionBy("factor"))
+        return pairs.groupBy("factor", side).agg(F.sum("n").alias("n")).select(
+            "factor", side, (up_to - (F.col("n") + everything) / 2).alias(f"rank_{side}"))
+
+    def total(a: str, b: str):
+        return F.sum(F.col("n") * F.col(f"rank_{a}") * F.col(f"rank_{b}"))
+
+    spread = F.sqrt(total("x", "x")) * F.sqrt(total("y", "y"))
+    found = pairs.join(ranks("x"), ["factor", "x"]).join(ranks("y"), ["factor", "y"]).groupBy("factor").agg(
+        F.sum("n").alias("listings"), F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total("x", "y") / spread))).alias("correlation"))
+    names = batch.sparkSession.createDataFrame([(name,) for name in (*factors, "host_listings")], "factor string")
+    return names.join(found, "factor", "left").select("factor", F.coalesce("listings", F.lit(0)).alias("listings"), "correlation")

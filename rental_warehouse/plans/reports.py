@@ -209,3 +209,8 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings of each first-review year still draw reviews later."""
     return activity.listing_cohort_retention(_review_facts(spark, data_dir, _all_batches(spark, data_dir)))
+
+
+def review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listing attributes go with more guest reviews in the latest load."""
+    return market.review_drivers(latest_batch(spark, data_dir))

@@ -1,6 +1,7 @@
 """Market reports on hand-built loads with expected values worked out by hand."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +48,16 @@ def test_review_velocity(spark):
     facts = spark.createDataFrame([(1, dt.date(2024, 11, 5)), (1, D1), (1, D1), (99, D1)], "listing_id bigint, review_date date")
     got = {r.listing_id: tuple(r)[1:] for r in market.review_velocity(batch, facts).collect()}
     assert got == {1: (3, dt.date(2024, 11, 5), 1.5, 2.0, 0.75), 4: (0, None, 0.0, 2.0, 0.0)}
+
+
+def test_review_drivers(spark):
+    ddl = "host_id bigint, room_type string, price_clean decimal(12,2), minimum_nights int, availability_365 int, number_of_reviews_ltm int"
+    row = lambda host, price, nights, free, reviews, home="Private room": (host, home, price and Decimal(price), nights, free, reviews)
+    batch = spark.createDataFrame([
+        row(1, 10, 5, None, 1), row(1, 20, 5, None, 2), row(2, 30, 5, 7, 3, "Entire home/apt"), row(3, None, 5, None, 4, None),
+        row(3, -1, 5, None, None)], ddl)
+    got = {r.factor: (r.listings, r.correlation) for r in market.review_drivers(batch).collect()}
+    # Ranks of host sizes 2, 2, 1, 2 are 3, 3, 1, 3; those of home types 0, 0, 1, 0 are 2, 2, 4, 2.
+    assert got == {"price": (3, pytest.approx(1.0)), "minimum_nights": (4, None), "availability_365": (1, None),
+                   "host_listings": (4, pytest.approx(-1 / 15 ** 0.5)), "entire_home": (4, pytest.approx(1 / 15 ** 0.5))}
+    assert {tuple(r)[1:] for r in market.review_drivers(batch.limit(0)).collect()} == {(0, None)}
