@@ -1,13 +1,14 @@
-"""Market reports over several loads: price index, review velocity, past snapshots, host concentration."""
+"""Market reports: price index, review velocity, past snapshots, host concentration, drivers of reviews, forecasts."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_warehouse.operators import dimensions
+from rental_warehouse.operators.analytics import listing_areas
 
 
 def neighbourhood_price_index(batches: DataFrame, load_dates: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def review_drivers(batch: DataFrame) -> DataFrame:
         return pairs.groupBy("factor", side).agg(F.sum("n").alias("n")).select(
             "factor", side, (up_to - (F.col("n") + everything) / 2).alias(f"rank_{side}"))
 
-    def total(a: str, b: str):
+    def total(a: str, b: str) -> Column:
         return F.sum(F.col("n") * F.col(f"rank_{a}") * F.col(f"rank_{b}"))
 
     spread = F.sqrt(total("x", "x")) * F.sqrt(total("y", "y"))
@@ -111,3 +112,28 @@ def review_drivers(batch: DataFrame) -> DataFrame:
         F.sum("n").alias("listings"), F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), total("x", "y") / spread))).alias("correlation"))
     names = batch.sparkSession.createDataFrame([(name,) for name in (*factors, "host_listings")], "factor string")
     return names.join(found, "factor", "left").select("factor", F.coalesce("listings", F.lit(0)).alias("listings"), "correlation")
+
+
+def demand_forecast(review_facts: DataFrame, batches: DataFrame, day: Column, days: int = 28) -> DataFrame:
+    """Reviews that each neighbourhood will draw in the ``days`` after ``day``.
+
+    The reviews of the whole market change by as many as they did between the last
+    two periods, and each neighbourhood keeps its share of these two. No forecast
+    is below 0. ``backtest_forecast`` predicts the newest period, whose count is
+    ``recent_reviews``, from the two before it. Every neighbourhood with a review
+    up to ``day`` has a row. Reviews are counted per listing before the join.
+    """
+    periods_ago = F.floor(F.date_diff(day, "review_date") / days)
+    per_listing = review_facts.where(F.col("review_date") <= day).groupBy(
+        "listing_id", F.least(periods_ago, F.lit(3)).alias("ago")).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_listing.join(listing_areas(batches), "listing_id").where("neighbourhood IS NOT NULL").groupBy("neighbourhood").agg(
+        *[F.sum(F.when(F.col("ago") == k, F.col("n")).otherwise(0)).alias(f"ago_{k}") for k in range(3)])
+    market = Window.partitionBy()  # one row per neighbourhood
+
+    def following(newer: str, older: str) -> Column:
+        new, old = F.sum(newer).over(market), F.sum(older).over(market)
+        share = (F.col(newer) + F.col(older)) / F.nullif(new + old, F.lit(0))
+        return F.coalesce(F.greatest(2 * new - old, F.lit(0)) * share, F.lit(0.0))
+
+    return counts.select("neighbourhood", F.col("ago_0").alias("recent_reviews"),
+                         following("ago_1", "ago_2").alias("backtest_forecast"), following("ago_0", "ago_1").alias("forecast"))

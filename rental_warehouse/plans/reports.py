@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rental_warehouse.operators import activity, analytics, cleaning, intake, market
 from rental_warehouse.sources import feeds
@@ -214,3 +215,10 @@ def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listing attributes go with more guest reviews in the latest load."""
     return market.review_drivers(latest_batch(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews expected per neighbourhood in the 28 days after the latest load, to show where demand is heading."""
+    batches = _all_batches(spark, data_dir)
+    latest = feeds.listing_feed(spark, data_dir).agg(F.max("load_date")).scalar()
+    return market.demand_forecast(_review_facts(spark, data_dir, batches), batches, latest)

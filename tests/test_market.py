@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rental_warehouse.operators import cleaning, market
+from rental_warehouse.plans import reports
 
 from .fixtures import listings_df
 
@@ -61,3 +62,28 @@ def test_review_drivers(spark):
     assert got == {"price": (3, pytest.approx(1.0)), "minimum_nights": (4, None), "availability_365": (1, None),
                    "host_listings": (4, pytest.approx(-1 / 15 ** 0.5)), "entire_home": (4, pytest.approx(1 / 15 ** 0.5))}
     assert {tuple(r)[1:] for r in market.review_drivers(batch.limit(0)).collect()} == {(0, None)}
+
+
+def test_forecast_follows_the_market_and_the_shares(spark):
+    batches = spark.createDataFrame([(1, D1, "g", "A"), (2, D1, "g", "B"), (3, D1, "g", None), (4, D1, "g", "old")],
+                                    "id bigint, load_date date, neighbourhood_group string, neighbourhood string")
+    # Reviews by listing and days before D1: periods of 28 days start at 0, 28 and 56.
+    counts = {(1, 0): 3, (1, 27): 3, (1, 28): 2, (1, 83): 1, (2, 5): 2, (2, 55): 2, (2, 56): 1, (3, 1): 50, (4, 900): 1, (1, -1): 9}
+    rows = [(i, D1 - dt.timedelta(ago)) for (i, ago), n in counts.items() for _ in range(n)]
+    facts = spark.createDataFrame(rows, "listing_id bigint, review_date date")
+    got = {r.neighbourhood: tuple(r)[1:] for r in market.demand_forecast(facts, batches, F.lit(D1)).collect()}
+    # Totals are 8, 4 and 2, so 12 come next and 6 were due before; A has 8 of the last 12 and had 3 of 6.
+    assert got == {"A": (6, pytest.approx(3), pytest.approx(8)), "B": (2, pytest.approx(3), pytest.approx(4)), "old": (0, 0.0, 0.0)}
+    assert market.demand_forecast(facts.limit(0), batches, F.lit(D1)).count() == 0
+
+
+def test_forecast_beats_the_mean_of_the_year_before(spark, sf001):
+    batches = reports._all_batches(spark, sf001)
+    day = batches.agg(F.max("load_date")).first()[0]
+    areas = batches.groupBy(F.col("id").alias("listing_id")).agg(F.max_by("neighbourhood", "load_date").alias("neighbourhood"))
+    year = reports._review_facts(spark, sf001, batches).where(F.date_diff(F.lit(day), "review_date").between(28, 391)).join(
+        areas, "listing_id").groupBy("neighbourhood").agg((F.count(F.lit(1)) / 13).alias("mean"))
+    errors = reports.demand_forecast(spark, sf001).join(year, "neighbourhood", "left").agg(
+        F.sum(F.abs(F.col("recent_reviews") - F.col("backtest_forecast"))).alias("ours"),
+        F.sum(F.abs(F.col("recent_reviews") - F.coalesce("mean", F.lit(0)))).alias("mean")).first()
+    assert errors.ours < errors.mean / 2
