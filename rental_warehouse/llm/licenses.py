@@ -11,6 +11,7 @@ no pattern knows are reported too, since they may hold a licence of their own.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -107,7 +108,7 @@ SENTENCES = {
     "PublicDomain": (
         _SUBJECT + r"(?:free and unencumbered software )?(?:released|dedicated|placed|in|donated)(?: (?:in)?to)? the public domain"),
     "AllRights": r"(?:copyright .{1,200} )?all rights reserved",
-    "Copyright": r"(?:copyright(?: c)?|c) (?:\d{4}|by) ?.{0,200}",
+    "Copyright": r"(?:copyright(?: c)?|c) (?:\d{4}|by)\b.{0,200}?",
 }
 
 #: Sequences of sentences and the licence each means, in order; "?" marks a sentence that may lack. Named sentences tell it themselves.
@@ -128,7 +129,8 @@ RULES = (
 
 # Words of a pattern may stand on different lines; a sentence begins and ends with a line or at a full stop.
 _spread = lambda pattern: pattern.replace("NAMES", _NAMES).replace(" ?", r"\s*").replace(" ", r"\s+")
-_KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in SENTENCES.items()]
+# Wordings with gaps come last, so that a gap never takes in another known sentence.
+_KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in sorted(SENTENCES.items(), key=lambda s: ".{" in s[1])]
 _NAME = [(re.compile(rf"\b(?:{name.format('')})(?:{_VERSION.format('')})?\b"), short) for name, short in VERSIONED_NAMES.items()] + [
     (re.compile(rf"\b(?:{name})\b"), short) for name, short in PLAIN_NAMES.items()]
 _RULES = [(re.compile("".join(f"(?:{s.rstrip('?')} ){'?' if s.endswith('?') else ''}" for s in rule.split())), licence)
@@ -188,16 +190,29 @@ def _is_legal(text: str) -> bool:
 
 
 def _recognised(raw: str, offset: int) -> list[Sentence]:
+    """All known sentences of a part of a text, which may be a list without full stops, and the legal text left between them."""
     plain = normalised(raw)
+    breaks = [m.start() for m in re.finditer("\n", plain)]
+    lines = [0, *(m.end() for m in re.finditer("\n", raw)), len(raw) + 1]
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        return _trimmed(raw, lines[bisect_left(breaks, start)], lines[bisect_left(breaks, end) + 1] - 1, offset)
+
+    found, rest = [], [(0, len(plain))]
     for name, pattern in _KNOWN:
-        if m := pattern.search(plain):
-            lines = raw.split("\n")
-            first, last = plain.count("\n", 0, m.start()), plain.count("\n", 0, m.end())
-            start = offset + sum(len(line) + 1 for line in lines[:first])
-            end = start + sum(len(line) + 1 for line in lines[first:last + 1]) - 1
-            return [Sentence(*_trimmed(raw, start - offset, end - offset, offset), name,
-                             license_names(m.group()) if name == "Named" else ())]
-    return [Sentence(*_trimmed(raw, 0, len(raw), offset), None)]
+        left = []
+        for start, end in rest:
+            for m in pattern.finditer(plain, start, end):
+                found.append(Sentence(*place(*m.span()), name, license_names(m.group()) if name == "Named" else ()))
+                left.append((start, m.start()))
+                start = m.end()
+            left.append((start, end))
+        rest = [(a, b) for a, b in left if not plain[a:b].isspace() and a < b]
+    for start, end in rest:
+        part = plain[start:end]
+        if _is_legal(part):
+            found.append(Sentence(*place(start + len(part) - len(part.lstrip()), start + len(part.rstrip())), None))
+    return sorted(found, key=lambda s: s.start)
 
 
 def _trimmed(raw: str, start: int, end: int, offset: int) -> tuple[int, int]:

@@ -98,6 +98,14 @@ def test_places_of_sentences():
     assert text[unknown.start:unknown.end] == "We warn: no warranty at all." and unknown.id is None
 
 
+def test_lists_without_full_stops():
+    text = "License: MIT\nLicense: Apache-2.0\nLicense: Homemade\nLicense: GPL-3.0\nCopyright 2020 Ann\nCopyright 2021 Ben"
+    found = legal_sentences(text)
+    assert licenses(found) == ["MIT", "Apache-2.0", "GPL-3.0-only"]
+    assert [(text[s.start:s.end], s.id) for s in found] == list(zip(text.split("\n"), ["Named", "Named", None, "Named", "Copyright", "Copyright"]))
+    assert len(licenses(legal_sentences("\n".join(f"License: GPL-{i}.0" for i in range(2000))))) == 2000
+
+
 def test_odd_rows(spark):
     long = "word " * 300_000 + ". Released under the MIT License."
     rows = [(1, None, "a"), (2, "", "a"), (3, long, "a"), (3, long, "a"), (None, "All rights reserved.", None)]
