@@ -19,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A sentence without any of these is not looked at.
+#: A sentence without any of these is looked at only for known wordings, not reported as unknown.
 LEGAL_TERMS = (
     "license", "licence", "licensing", "copyright", "all rights reserved", "warranty", "warranties", "redistribut",
     "public domain", "permission", "liable", "creative commons", "under cc", "under the terms of", "under mit", "gpl",
 )
+#: Every known wording and every legal term holds one of these. They are single words, as signs of comments may stand between two.
+SEARCHED = (
+    "licens", "licenc", "under", "copyright", "(c)", "©", "reserved", "warrant", "redistribut", "domain", "permission", "liable",
+    "commons", "gpl", "advertising",
+)
 
 _VERSION = (
     r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?(?: v?(?P<{0}v>\d+(?:\.\d+)*))"
@@ -108,7 +113,7 @@ SENTENCES = {
     "PublicDomain": (
         _SUBJECT + r"(?:free and unencumbered software )?(?:released|dedicated|placed|in|donated)(?: (?:in)?to)? the public domain"),
     "AllRights": r"(?:copyright .{1,200} )?all rights reserved",
-    "Copyright": r"(?:copyright(?: c)?|c) (?:\d{4}|by)\b.{0,200}?",
+    "Copyright": r"copyright(?: copyright)? (?:\d{4}|by)\b.{0,200}?",
 }
 
 #: Sequences of sentences and the licence each means, in order; "?" marks a sentence that may lack. Named sentences tell it themselves.
@@ -131,6 +136,7 @@ RULES = (
 _spread = lambda pattern: pattern.replace("NAMES", _NAMES).replace(" ?", r"\s*").replace(" ", r"\s+")
 # Wordings with gaps come last, so that a gap never takes in another known sentence.
 _KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in sorted(SENTENCES.items(), key=lambda s: ".{" in s[1])]
+_UNDER = re.compile(rf"\bunder {_ANY_NAME}(?!\S)")
 _NAME = [(re.compile(rf"\b(?:{name.format('')})(?:{_VERSION.format('')})?\b"), short) for name, short in VERSIONED_NAMES.items()] + [
     (re.compile(rf"\b(?:{name})\b"), short) for name, short in PLAIN_NAMES.items()]
 _RULES = [(re.compile("".join(f"(?:{s.rstrip('?')} ){'?' if s.endswith('?') else ''}" for s in rule.split())), licence)
@@ -150,7 +156,8 @@ class Sentence(NamedTuple):
 
 def normalised(sentence: str) -> str:
     """The words of each line in lower case, one space apart; signs of comments and quotes go, line breaks stay."""
-    return "\n".join(" ".join(_WORD.findall(line)) for line in sentence.lower().replace("licence", "license").split("\n"))
+    plain = sentence.lower().replace("licence", "license").replace("(c)", " copyright ").replace("©", " copyright ")
+    return "\n".join(" ".join(_WORD.findall(line)) for line in plain.split("\n"))
 
 
 def license_names(sentence: str) -> tuple[str, ...]:
@@ -171,22 +178,27 @@ def license_names(sentence: str) -> tuple[str, ...]:
 
 
 def legal_sentences(text: str | None) -> list[Sentence]:
-    """Every sentence of a text that holds a legal term, in order."""
+    """Every sentence of a text that is known, holds a legal term or names a licence that something is under, in order."""
     found: list[Sentence] = []
-    if not text or not _is_legal(text):
+    if not text or not _may_be_legal(text):
         return found
     start = 0
     for end in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
         raw, offset, start = text[start:end], start, end
-        if _is_legal(raw):
+        if _may_be_legal(raw):
             found += _recognised(raw, offset)
     return found
 
 
-def _is_legal(text: str) -> bool:
-    """Whether a text holds a legal term, also one that runs over two lines."""
-    plain = text.lower().replace("\n", " ")
-    return any(term in plain for term in LEGAL_TERMS)
+def _may_be_legal(text: str) -> bool:
+    plain = text.lower()
+    return any(word in plain for word in SEARCHED)
+
+
+def _is_legal(plain: str) -> bool:
+    """Whether a normalised text holds a legal term, also one that runs over two lines, or puts something under a licence."""
+    line = plain.replace("\n", " ")
+    return any(term in line for term in LEGAL_TERMS) or _UNDER.search(line) is not None
 
 
 def _recognised(raw: str, offset: int) -> list[Sentence]:

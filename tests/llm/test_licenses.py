@@ -45,6 +45,10 @@ ENDORSEMENT = """//  3. Neither the name of the copyright holder nor the names o
 //     may be used to endorse or promote products derived from this software
 //     without specific prior written permission.
 """
+ADVERTISING = """//  3. All advertising materials mentioning features or use of this software
+//     must display the following acknowledgement: This product includes software
+//     developed by Example.
+"""
 GPL = """ * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
  * the Free Software Foundation, either version 3 of the License, or
@@ -81,6 +85,12 @@ APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
     ("A heading\nReleased under the MIT License.\nMore text", ["MIT"]),
     ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
     ("Published under the terms of the GNU LGPL v2.1 or later", ["LGPL-2.1-or-later"]),
+    ("Released under Apache 2.0.", ["Apache-2.0"]),
+    ("Distributed under BSD-3-Clause.", ["BSD-3-Clause"]),
+    ("Available under MPL 2.0.", ["MPL-2.0"]),
+    ("Released under the MIT.", ["MIT"]),
+    ("// (c) 2020 Ann. All rights\n// reserved.", ["all-rights-reserved"]),
+    (BSD % (ADVERTISING + ENDORSEMENT), ["BSD-4-Clause"]),
     ("All rights reserved.", ["all-rights-reserved"]),
     ("This text is in the public domain.", ["public-domain"]),
     ("Released under the MIT Licence. Released under the MIT License.", ["MIT"]),
@@ -106,6 +116,10 @@ def test_lists_without_full_stops():
     assert len(licenses(legal_sentences("\n".join(f"License: GPL-{i}.0" for i in range(2000))))) == 2000
 
 
+def test_sentences_without_legal_terms():
+    assert [s.id for s in legal_sentences("Built by us under Apache 2.0 at last. We sat under a tree. They commit under fire.")] == [None]
+
+
 def test_odd_rows(spark):
     long = "word " * 300_000 + ". Released under the MIT License."
     rows = [(1, None, "a"), (2, "", "a"), (3, long, "a"), (3, long, "a"), (None, "All rights reserved.", None)]
