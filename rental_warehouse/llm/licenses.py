@@ -58,16 +58,20 @@ PLAIN_NAMES = {
 }
 GNU = ("GPL", "LGPL", "AGPL", "GFDL")
 
-_ANY_NAME = "(?:the )?(?:" + "|".join(
+_ANY_NAME = "(?:the |an? )?(?:" + "|".join(
     [f"(?:{re.sub(r'[?]P<[^>]*>', '?:', name)})(?:{re.sub(r'[?]P<[^>]*>', '?:', _VERSION)})?" for name in VERSIONED_NAMES]
     + list(PLAIN_NAMES)) + ")(?: international| unported| generic)?(?: license)?"
 _NAMES = rf"{_ANY_NAME}(?: (?:and|or|and or) {_ANY_NAME})*"
+#: Words after which a sentence does not say that something is under a licence.
+_DENIED = r"(?:(?:not|no|never|none|nothing|neither|nor|unlike|if|whether)\b|that\s+(?:is|are|may|can)\b)"
+#: What is licensed, as far as it stands on the same line, so that no line of a list takes in the next.
+_LICENSED = rf"(?:(?:(?!{_DENIED})\S++\x20)*?(?:is|are|may be|can be) )?"
 _SUBJECT = r"(?:(?:this|the|all|our|its) (?:\S+ ){1,4}?(?:is|are|may be|can be) )?"
 
 #: Identifier and normalised wording of each known sentence. NAMES stands for one or more licence names.
 SENTENCES = {
     "Named": (
-        _SUBJECT + r"(?:free software you can redistribute it and or modify it |(?:dual |double |also )?(?:licensed|released|"
+        _LICENSED + r"(?:free software you can redistribute it and or modify it |(?:dual |double |also )?(?:licensed|released|"
         r"distributed|published|available|made available|used|provided|redistributed) )under (?:(?:the )?terms (?:and conditions )?of )?"
         r"(?:either )?NAMES(?: the license you may not use this (?:file|work|software) except in compliance with the license)?"
         r"|spdx license identifier NAMES|license NAMES"),
@@ -133,9 +137,12 @@ RULES = (
 )
 
 # Words of a pattern may stand on different lines; a sentence begins and ends with a line or at a full stop.
-_spread = lambda pattern: pattern.replace("NAMES", _NAMES).replace(" ?", r"\s*").replace(" ", r"\s+")
-# Wordings with gaps come last, so that a gap never takes in another known sentence.
-_KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in sorted(SENTENCES.items(), key=lambda s: ".{" in s[1])]
+_spread = lambda pattern: pattern.replace("NAMES", f"({_NAMES})").replace(" ?", r"\s*").replace(" ", r"\s+")
+# Wordings with gaps come last, so that a gap never takes in another known sentence. Licence names may be followed by more on their line.
+_WORDINGS = [*SENTENCES.items(), ("Named", rf"(?:{SENTENCES['Named']})(?!\x20(?:in)?compatible\b)(?P<more>\x20[^\n]+)")]
+_KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in sorted(_WORDINGS, key=lambda s: ".{" in s[1])]
+_MORE = re.compile(rf"(?<!\bnot )\b(?:under|or) ({_NAMES})(?!\S| (?:in)?compatible\b)")
+_DENIED_BEFORE = re.compile(rf"\b{_DENIED}[^\n]*\n\Z")
 _UNDER = re.compile(rf"\bunder {_ANY_NAME}(?!\S)")
 _NAME = [(re.compile(rf"\b(?:{name.format('')})(?:{_VERSION.format('')})?\b"), short) for name, short in VERSIONED_NAMES.items()] + [
     (re.compile(rf"\b(?:{name})\b"), short) for name, short in PLAIN_NAMES.items()]
@@ -177,6 +184,13 @@ def license_names(sentence: str) -> tuple[str, ...]:
     return tuple(name for _, name in sorted(found))
 
 
+def _named(sentence: re.Match) -> tuple[str, ...]:
+    """The licences that a sentence puts something under, but no name that only stands in its subject."""
+    parts = sentence.groupdict()
+    names = [part for part in sentence.groups() if part and part != parts.get("more")]
+    return tuple(name for part in [*names, *(m[1] for m in _MORE.finditer(parts.get("more") or ""))] for name in license_names(part))
+
+
 def legal_sentences(text: str | None) -> list[Sentence]:
     """Every sentence of a text that is known, holds a legal term or names a licence that something is under, in order."""
     found: list[Sentence] = []
@@ -215,7 +229,9 @@ def _recognised(raw: str, offset: int) -> list[Sentence]:
         left = []
         for start, end in rest:
             for m in pattern.finditer(plain, start, end):
-                found.append(Sentence(*place(*m.span()), name, license_names(m.group()) if name == "Named" else ()))
+                if name == "Named" and _DENIED_BEFORE.search(plain, max(start, plain.rfind("\n", 0, max(0, m.start() - 1))), m.start()):
+                    continue
+                found.append(Sentence(*place(*m.span()), name, _named(m) if name == "Named" else ()))
                 left.append((start, m.start()))
                 start = m.end()
             left.append((start, end))
@@ -238,8 +254,9 @@ def licenses(sentences: list[Sentence]) -> list[str]:
     sequence = "".join(f"{s.id} " for s in known)
     found = []
     for rule, licence in _RULES:
+        ends = [m.start() for m in re.finditer(" ", sequence)]
         for m in rule.finditer(sequence):
-            first, last = sequence.count(" ", 0, m.start()), sequence.count(" ", 0, m.end())
+            first, last = bisect_left(ends, m.start()), bisect_left(ends, m.end())
             names = [licence] if licence else [n for s in known[first:last] for n in s.names]
             found += [(first, i, name) for i, name in enumerate(names)]
         sequence = rule.sub(lambda m: re.sub(r"\w+", "-", m.group()), sequence)

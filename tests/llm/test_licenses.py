@@ -96,6 +96,15 @@ APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
     ("Released under the MIT Licence. Released under the MIT License.", ["MIT"]),
     ("He took poetic license. Nobody gave permission.", []),
     ("Unlike things licensed under the MIT License it costs money.", []),
+    ("NumPy is licensed under the BSD license.", ["BSD"]),
+    ("Licensed under the MIT License, see LICENSE for details.", ["MIT"]),
+    ("Apache Example and all that comes with it are released under the MIT License; its manual is under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+    ("Except where otherwise noted, content on this site is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Licensed under the MIT License, see A\nLicensed under the ISC License, see B\nC is licensed under the Zlib License", ["MIT", "ISC", "Zlib"]),
+    ("License: MIT, see A\nLicense: Apache-2.0, see B", ["MIT", "Apache-2.0"]),
+    ("Nothing here is licensed under the MIT License.", []),
+    ("Unlike things\nlicensed under the MIT License it costs money.", []),
+    ("Released under a GPL-compatible license.", []),
 ])
 def test_licenses(text, expected):
     assert licenses(legal_sentences(text)) == expected
