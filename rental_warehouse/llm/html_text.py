@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head iframe noscript object script select style svg template textarea title".split())
+#: What can stand in a head. Anything else ends it, as its end tag may lack.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag on the left ends an open element on the right, unless one of the third group lies between.
 ENDS = {
     "li": ("li", "ol ul"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
@@ -53,6 +55,10 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            self._end({"head"}, set())
         if tag in VOID:
             if tag in ("br", "hr", "img"):
                 self.handle_data(" ")
@@ -100,6 +106,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end({"head"}, set())
         _, block, link, hidden = self.open[-1]
         if hidden:
             return

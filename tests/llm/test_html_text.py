@@ -43,6 +43,20 @@ def test_pages(spark, model):
     assert texts[5].count("\n\n") == 20_000
 
 
+@pytest.mark.parametrize("left_out", [["</head>"], ["</head>", "<body>"], ["</head>", "<body>", "</body>", "</html>"], ["<head>", "</head>"]])
+def test_pages_without_optional_tags(model, left_out):
+    page = PAGE
+    for tag in left_out:
+        page = page.replace(tag, "")
+    assert model.text(page) == model.text(PAGE) != ""
+
+
+def test_what_stays_in_a_head():
+    head = "<head> <meta name=a><noscript><img src=a>no</noscript><template><p>no</template><link rel=a><title>no</title> "
+    assert ["".join(parts).strip() for _, parts in html_text.PageTree(head + "yes").pieces] == ["yes"]
+    assert ["".join(parts).strip() for _, parts in html_text.PageTree(head + "<head><body>yes").pieces] == ["yes"]
+
+
 def test_a_page_left_out_of_the_training(model):
     pages = html_text.labelled_pages()
     right = total = 0
