@@ -33,8 +33,6 @@ TREES = 4
 LEAF_ROWS = 256
 #: How far behind a split a query looks, in standard deviations of the projected distance to its neighbours.
 REACH = 1.1
-#: The floor under a query's candidates is at least its so manieth best score in the sample; fewer would tell too little.
-LEAST_FLOOR_RANK = 8
 #: Query vectors that meet a leaf at once.
 BLOCK_QUERIES = 10_000
 
@@ -95,9 +93,10 @@ class Forest:
 
         The sample tells how near the ``k`` nearest are at least. What is left out
         has some three times ``k`` better ones among all ``rows``, so that enough are
-        found even for a query that misses many.
+        found even for a query that misses many. More than ``k`` of the sample itself
+        are always better, so no query's ``k`` nearest are left out, however many rows there are.
         """
-        better = min(3 * k, max(LEAST_FLOOR_RANK, math.ceil(3 * k * len(self.sample) / rows)))
+        better = min(3 * k, max(k + 1, math.ceil(3 * k * len(self.sample) / rows)))
         scores = -np.sort(-(queries @ self.sample.T), axis=1)[:, :3 * k + 1]
         none = np.full(len(queries), -np.inf)
         near = scores[:, k] if scores.shape[1] > k else none  # one more, as the query itself may be among them

@@ -49,3 +49,11 @@ def test_few_or_no_vectors(spark):
     assert sorted(map(tuple, got)) == [(0, 1, 20, 2.0), (0, 2, 1, 0.5), (20, 1, 0, 2.0), (20, 2, 1, 1.0)]
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []
     assert neighbours.nearest(spark.createDataFrame([(7, [1.0], 0)], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_the_floor_leaves_enough_in_tables_of_any_size():
+    sample = np.random.default_rng(3).normal(size=(2000, 16))
+    forest = neighbours.Forest.fit(sample, float(np.linalg.norm(sample, axis=1).max()), 2, 64)
+    for rows in (2000, 20_000, 10 ** 9):
+        _, floor = forest.search(sample[:50], 20, 1.1, rows)
+        assert ((sample[:50] @ sample.T >= floor[:, None] - 1e-9).sum(1) > 20).all()
