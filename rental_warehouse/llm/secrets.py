@@ -41,11 +41,11 @@ RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"),
     Rule("bearer", r"bearer\x20+[a-z0-9._~+/-]+=*", 27, any_case=True),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("prefixed_key", r"(?:ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_|rk_live_)[A-Za-z0-9-]+", 20),
-    Rule("url_password", r"[a-z]+://[^\s/:@]{1,64}:[^\s/:@]{4,128}@[A-Za-z0-9]", any_case=True),
+    Rule("url_password", r"[a-z]+://[^\s/:@]+:[^\s/:@]{4,}@[A-Za-z0-9]", any_case=True),
 )
 
 # ---------------------------------------------------------------- trigram queries

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from rental_warehouse.llm import secrets
 
 PARTS = ["password", "PassWord", "token", "api_key", "apikey", " ", "=", ":", '"', "'", "abcdefghijkl", "AKIA", "ABCDEFGHIJKLMNOP",
@@ -41,6 +43,14 @@ def test_all_spans_are_found(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_long_passwords_in_urls_and_key_blocks():
+    texts = ["https://" + "u" * 65 + ":pass@host", "https://user:" + "pw-" * 500 + "@host", "-----BEGIN PGP PRIVATE KEY BLOCK-----", "-----BEGIN PRIVATE KEY-----"]
+    found = secrets.Scanner().scan(pa.array(texts))
+    assert [[(a, secrets.RULES[k].kind, b) for a, k, b in spans] for spans in found] == [
+        [(0, "url_password", len(texts[0]) - 3)], [(0, "url_password", len(texts[1]) - 3)],
+        [(0, "private_key", len(texts[2]))], [(0, "private_key", len(texts[3]))]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secrets.secret_digests(secrets.find_secrets(docs)).collect() == []
