@@ -3,7 +3,8 @@
 The lexicon is learned from labelled documents: stems that toxic documents use
 far more often than others, weighted by how much more. Texts are folded first,
 so that look-alike letters of other alphabets and digits written for letters
-match too. One Aho-Corasick automaton finds all stems and exception phrases in a
+match too. Words too short for a stem count only as whole words; scripts without
+spaces between words are learned and matched by runs of letters at any place. One Aho-Corasick automaton finds all stems and exception phrases in a
 single pass over the whole text; a stem inside such a phrase does not count. The
 sum of the weights is divided by the root of the length, since long texts hold
 some stems by chance.
@@ -12,6 +13,7 @@ some stems by chance.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +36,10 @@ SEED = {
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "clownfish", "pathetic fallacy", "loser bracket")
 
 STEM_LETTERS = (4, 8)
+#: Letters of a run in a script without spaces; a longer insult counts by each of its longest runs.
+RUN_LETTERS = (1, 4)
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 #: A stem must be so many times as frequent among toxic documents as among the others.
 LEAST_RATIO = 40.0
 #: At a sum of weights of this many times the root of the length in words, the score is 1 - 1/e.
@@ -46,6 +52,14 @@ def fold(text: str) -> str:
 
 
 _FOLDING = str.maketrans(*LOOKALIKES)
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+
+
+def _within(stem: str) -> set[str]:
+    """The entries one letter shorter that match wherever a stem does."""
+    if _UNSPACED.match(stem):
+        return {stem[:-1], stem[1:]} - {""}
+    return {stem[:-1]} if len(stem) > STEM_LETTERS[0] else set()
 
 
 def learn_lexicon(
@@ -55,7 +69,8 @@ def learn_lexicon(
 
     At most ``rows_per_label`` toxic and as many other documents are read, chosen
     by a hash of their ids, and the ``size`` most frequent stems are kept.
-    Documents without text, label or id teach nothing. Of stems that begin alike
+    Documents without text, label or id teach nothing. Shorter words are learned
+    whole, and runs of letters where no spaces part words. Of stems that begin alike
     the longest stands for all that hardly occur without it; others give way to
     the shortest.
     """
@@ -63,11 +78,18 @@ def learn_lexicon(
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_label).select("doc_id", "toxic"))
-    words = F.array_distinct(F.split(F.translate(F.lower("text"), *LOOKALIKES), r"[^\p{L}]+"))
+    folded = F.translate(F.lower("text"), *LOOKALIKES)
+    words = F.array_distinct(F.split(folded, rf"(?:[^\p{{L}}]|[{UNSPACED}])+"))
     low, high = STEM_LETTERS
-    stems = F.flatten(F.transform(
+    starts = F.flatten(F.transform(
         F.filter(words, lambda w: F.length(w) >= low),
         lambda w: F.transform(F.sequence(F.lit(low), F.least(F.length(w), F.lit(high))), lambda n: F.substring(w, 1, n))))
+    short = F.filter(words, lambda w: F.length(w).between(1, low - 1))
+    pieces = F.filter(F.array_distinct(F.split(folded, f"[^{UNSPACED}]+")), lambda p: p != "")
+    runs = F.flatten(F.transform(pieces, lambda p: F.flatten(F.transform(
+        F.sequence(F.lit(RUN_LETTERS[0]), F.least(F.length(p), F.lit(RUN_LETTERS[1]))),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(p) - n + 1), lambda i: F.substring(p, i, n))))))
+    stems = F.concat(starts, short, runs)
     used = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "toxic", F.explode(F.array_distinct(stems)).alias("stem"))
     totals = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -79,9 +101,9 @@ def learn_lexicon(
              .where(F.col("hits") >= max(3, 0.003 * toxic)).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
              .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(size).collect())
     hits = {r["stem"]: r["hits"] for r in found}
-    vague = {stem[:-1] for stem in hits if hits[stem] >= 0.95 * hits.get(stem[:-1], math.inf)}
+    vague = {part for stem in hits for part in _within(stem) if hits[stem] >= 0.95 * hits.get(part, math.inf)}
     weights = {r["stem"]: min(1.0, math.log(r["ratio"]) / math.log(500)) for r in found if r["stem"] not in vague} | seed
-    shorter = lambda stem: any(stem[:n] in weights for n in range(low, len(stem)))
+    shorter = lambda stem: any(part in weights or shorter(part) for part in _within(stem))
     return {stem: round(w, 4) for stem, w in sorted(weights.items()) if not shorter(stem)}
 
 
@@ -89,20 +111,25 @@ def learn_lexicon(
 def _automaton(lexicon: tuple[tuple[str, float], ...], exceptions: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in exceptions:
-        found.add_word(fold(phrase), (len(phrase), None))
+        found.add_word(fold(phrase), (len(phrase), None, 1))
     for stem, weight in lexicon:
-        found.add_word(stem, (len(stem), weight))
+        borders = 0 if _UNSPACED.match(stem) else 1 if len(stem) >= STEM_LETTERS[0] else 2
+        found.add_word(stem, (len(stem), weight, borders))
     found.make_automaton()
     return found
 
 
+def _in_word(letter: str) -> bool:
+    return letter.isalpha() and not _UNSPACED.match(letter)
+
+
 def toxicity(text: str | None, automaton: ahocorasick.Automaton) -> float:
     """The score of one text, from 0 to 1. A text without any stem, or null, has 0."""
     folded = fold(text or "")
     hits, harmless = [], []
-    for last, (length, weight) in automaton.iter(folded):
+    for last, (length, weight, borders) in automaton.iter(folded):
         start = last - length + 1
-        if start and folded[start - 1].isalpha():
+        if borders and start and _in_word(folded[start - 1]) or borders == 2 and _in_word(folded[last + 1:last + 2]):
             continue
         if weight is None:
             harmless.append((start, last))

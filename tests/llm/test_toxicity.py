@@ -41,6 +41,23 @@ def test_learned_from_labels(spark):
     assert sum(held_out) >= 0.97 * len(held_out)
 
 
+def test_short_words_and_text_without_spaces(spark):
+    rng = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    docs = []
+    for i in range(400):
+        chinese, latin = rng.choices(letters, k=60), rng.choices(["zubber", "rain", "of", "zu"], k=30)
+        if i % 4 == 0:
+            chinese[30:30], latin[10:10] = "龘龗", ["zub"]
+        docs.append((i, "".join(chinese) if i % 8 < 4 else " ".join(latin)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(docs, "doc_id bigint, text string"), labels, seed={})
+    assert set(lexicon) == {"龘龗", "zub"}
+    assert _score("一二龘龗三", lexicon) > 0 < _score("a zub!", lexicon)
+    assert _score("龘一龗", lexicon) == _score("zubber", lexicon) == _score("a-xzub", lexicon) == 0
+    assert _score("一idiot二") > 0
+
+
 def test_without_labels_or_rows(spark):
     docs, labels = spark.createDataFrame([], "doc_id bigint, text string"), spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxicity.learn_lexicon(docs, labels) == toxicity.SEED
