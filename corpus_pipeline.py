@@ -13,7 +13,7 @@ from rental_warehouse.llm.common import read_table, written
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones among them teach."""
+    """Documents in one of the languages that the labelled ones among them teach; if none is labelled, all that hold a letter."""
     return language_id.keep_identified(docs, language_id.learn_languages(docs))
 
 

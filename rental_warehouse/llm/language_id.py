@@ -191,6 +191,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork | None, least_score: float = 0.4) -> DataFrame:
-    """The documents in which one of the learned languages has at least ``least_score``."""
+    """The documents in which one of the learned languages has at least ``least_score``.
+
+    Without a network nothing tells languages apart, and all documents that hold a letter are kept.
+    """
+    if network is None:
+        return docs.where(r"text RLIKE '\\p{L}'")
     found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), network)
     return found.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= least_score)).select("row.*")

@@ -56,3 +56,10 @@ def test_copies_of_a_text_are_one_example(spark):
     one, other = (language_id.learn_languages(d, rows_per_language=30) for d in (plain, copied))
     assert one.languages == other.languages
     assert all(np.array_equal(a, b) for a, b in zip(one.kernels, other.kernels))
+
+
+def test_without_labels_all_texts_with_a_letter_are_kept(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 + 3", "en"), (4, None, "en"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = language_id.keep_identified(docs, language_id.learn_languages(docs))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
