@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_warehouse.llm import (
-    bpe, exact_dedup, html_text, language_id, licenses, mixing, neighbours, secrets, simhash, toxicity,
+    bpe, exact_dedup, html_text, language_id, licenses, mixing, neighbours, secrets, simhash, toxicity, whitening,
 )
 from rental_warehouse.llm.common import read_table, share
 
@@ -68,3 +68,10 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text but for white space, and the hash of every text."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), hash_all=True).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its 32 main components, each scaled to variance one; entries are 64ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.fixed_point("embedding", steps=64, offset=1_000_000).alias("vector"))
+    return whitening.whiten(vectors, components=32)
