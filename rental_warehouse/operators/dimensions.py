@@ -73,8 +73,8 @@ def merge_ranges(bounds: DataFrame) -> DataFrame:
     return starts.groupBy("_island").agg(F.min("min_date").alias("lo"), F.max("max_date").alias("hi")).drop("_island")
 
 
-def calendar_rows(days: DataFrame, day_col: str = "full_date") -> DataFrame:
-    """Calendar attributes of each day: Monday is 1 and Sunday 7; 6 and 7 are the weekend."""
+def calendar_rows(days: DataFrame, day_col: str = "full_date", *kept: str) -> DataFrame:
+    """Calendar attributes of each day: Monday is 1 and Sunday 7; 6 and 7 are the weekend. Columns ``kept`` stay."""
     d = F.col(day_col)
     dow = (F.weekday(d) + 1).cast("int")
     return days.select(
@@ -86,6 +86,7 @@ def calendar_rows(days: DataFrame, day_col: str = "full_date") -> DataFrame:
         F.quarter(d).alias("quarter"),
         dow.alias("day_of_week"),
         (dow >= 6).alias("is_weekend"),
+        *kept,
     )
 
 

@@ -20,7 +20,15 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def listing_snapshots(batches: DataFrame, listing_events: DataFrame, host_events: DataFrame) -> DataFrame:
+def snapshot_measures(batches: DataFrame) -> DataFrame:
+    """What a snapshot takes from the batch itself."""
+    return batches.select(
+        F.col("id").alias("listing_id"), "load_date", "host_id", "neighbourhood", "neighbourhood_group",
+        "room_type", F.col("price_clean").alias("price"), *SNAPSHOT_MEASURES,
+    )
+
+
+def listing_snapshots(measures: DataFrame, listing_events: DataFrame, host_events: DataFrame) -> DataFrame:
     """One row per listing per load with its measures and the dimension versions in force.
 
     Versions come from the dimension events keyed by (key, load), so each
@@ -31,50 +39,69 @@ def listing_snapshots(batches: DataFrame, listing_events: DataFrame, host_events
                                F.col("version").alias("listing_version"))
     hv = host_events.select("host_id", F.to_date("effective_at").alias("load_date"),
                             F.col("version").alias("host_version"))
-    base = batches.select(
-        F.col("id").alias("listing_id"), "load_date", "host_id", "neighbourhood", "neighbourhood_group",
-        "room_type", F.col("price_clean").alias("price"), *SNAPSHOT_MEASURES,
-    )
-    joined = base.join(lv, ["listing_id", "load_date"], "left").join(hv, ["host_id", "load_date"], "left")
+    joined = measures.join(lv, ["listing_id", "load_date"], "left").join(hv, ["host_id", "load_date"], "left")
     return joined.select(*SNAPSHOT_COLUMNS)
 
 
 def fact_listing_snapshots(batches: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     lev = scd2.events_table(dimensions.listing_history(batches, config), dimensions.LISTING_KEY)
     hev = scd2.events_table(dimensions.host_history(batches), dimensions.HOST_KEY)
-    return listing_snapshots(batches, lev, hev)
+    return listing_snapshots(snapshot_measures(batches), lev, hev)
 
 
-def review_fact(clean_reviews: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each review stored once however often the feeds resend it.
+def review_counts(clean_reviews: DataFrame) -> DataFrame:
+    """Usable reviews counted per listing, day and load.
 
-    A review row of load D counts if its listing id and date are set and the
-    listing appeared in D's batch or an earlier one. Per (listing, date), load D
-    adds as many rows as its count exceeds the largest count of any earlier
-    load, so the stored number is the largest count any single load carried.
-
-    Rows are counted per (listing, date, load) first, which collapses resends
-    and the many reviews of a popular listing before any join; the listing
-    eligibility join then sees one row per listing day.
+    Resends and the many reviews of a popular listing collapse here, before any join.
     """
-    counts = (
+    return (
         clean_reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
         .groupBy("listing_id", "review_date", "load_date")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    first_seen = batches.groupBy(F.col("id").alias("listing_id")).agg(F.min("load_date").alias("first_load"))
-    eligible = counts.join(first_seen, "listing_id", "inner").where(F.col("first_load") <= F.col("load_date"))
+
+
+def first_loads(listings: DataFrame) -> DataFrame:
+    """The listings that can be loaded, each with the first load that holds it."""
+    return listings.where(F.col("id").isNotNull() & F.col("host_id").isNotNull()).groupBy(
+        F.col("id").alias("listing_id")).agg(F.min("load_date").alias("first_load"))
+
+
+def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The review fact rows that loads add.
+
+    Reviews count if their listing is known by the time of their load
+    (``first_loads``: ``listing_id``, ``first_load``). Per (listing, date), a load adds
+    as many rows as its count exceeds the largest count of any earlier load, so the
+    stored number is the largest count any single load carried. ``stored`` has that
+    number (``listing_id``, ``review_date``, ``rows``) for the loads before these.
+    """
+    eligible = counts.join(first_loads, "listing_id").where(F.col("first_load") <= F.col("load_date")).select(
+        "listing_id", "review_date", "load_date", "rows")
     w = Window.partitionBy("listing_id", "review_date").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    if stored is not None:
+        eligible = eligible.unionByName(stored.withColumn("load_date", F.lit(None).cast("date")))  # null sorts first
     added = eligible.select(
         "listing_id", "review_date", "load_date",
         (F.col("rows") - F.coalesce(F.max("rows").over(w), F.lit(0))).alias("added"),
     ).where(F.col("added") > 0)
+    if stored is not None:
+        added = added.where(F.col("load_date").isNotNull())
     return added.select(
         "listing_id", "review_date", dimensions.date_sk(F.col("review_date")).alias("date_sk"), "load_date",
         F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
     ).drop("_copy")
 
 
+def review_fact(clean_reviews: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each review stored once however often the feeds resend it, over any number of loads.
+
+    A review row counts if its listing id and date are set and the listing appeared in
+    its load's batch or an earlier one.
+    """
+    return added_reviews(review_counts(clean_reviews), first_loads(batches))
+
+
 def snapshot_trend(snapshots: DataFrame) -> DataFrame:
     """Each snapshot against the same listing's previous one: price and availability moves."""
     w = Window.partitionBy("listing_id").orderBy("load_date")

@@ -137,3 +137,47 @@ def demand_forecast(review_facts: DataFrame, batches: DataFrame, day: Column, da
 
     return counts.select("neighbourhood", F.col("ago_0").alias("recent_reviews"),
                          following("ago_1", "ago_2").alias("backtest_forecast"), following("ago_0", "ago_1").alias("forecast"))
+
+
+def neighbourhood_renames(batches: DataFrame) -> DataFrame:
+    """Neighbourhood names that ended with one load and whose listings mostly go by a new name in the next.
+
+    Names are the same whatever their case. ``batches`` has the loadable listings of all loads.
+    """
+    rows = batches.where("neighbourhood IS NOT NULL").select("load_date", "id", "neighbourhood", F.lower("neighbourhood").alias("name"))
+    spellings = rows.groupBy("name", "load_date", "neighbourhood").agg(F.count(F.lit(1)).alias("n"))
+    shown = spellings.groupBy("name", "load_date").agg(F.min_by("neighbourhood", F.struct(-F.col("n"), "neighbourhood")).alias("shown"))
+    first = F.min("load_date").over(Window.partitionBy("name"))
+    last = F.max("load_date").over(Window.partitionBy("name"))
+    names = shown.select("name", "load_date", "shown", (F.col("load_date") == first).alias("starts"), (F.col("load_date") == last).alias("ends"))
+    # One row for each load.
+    loads = batches.select("load_date").distinct().select("load_date", F.lead("load_date").over(Window.orderBy("load_date")).alias("next"))
+
+    old = rows.join(names.where("ends").select("name", "load_date", F.col("shown").alias("old_neighbourhood")), ["name", "load_date"]).join(
+        loads, "load_date").select("id", F.col("next").alias("load_date"), "old_neighbourhood")
+    new = rows.join(names.where("starts").select("name", "load_date", F.col("shown").alias("new_neighbourhood")), ["name", "load_date"], "left")
+    moves = old.join(new, ["id", "load_date"]).groupBy("old_neighbourhood", "load_date", "new_neighbourhood").agg(F.count(F.lit(1)).alias("moved_listings"))
+    continuing = F.sum("moved_listings").over(Window.partitionBy("old_neighbourhood", "load_date"))
+    return moves.withColumn("continuing_listings", continuing).where(
+        "new_neighbourhood IS NOT NULL AND 2 * moved_listings > continuing_listings").select(
+        "old_neighbourhood", "new_neighbourhood", F.col("load_date").alias("renamed_on"), "continuing_listings", "moved_listings")
+
+
+def review_seasonality(review_facts: DataFrame, batches: DataFrame) -> DataFrame:
+    """How busy each calendar month is in each wider area, against a trend of twelve months around it.
+
+    A listing belongs to the area of its latest load. The month of the latest load is not
+    complete and is left out, as are months too close to either end to have a trend.
+    """
+    areas = listing_areas(batches).select("listing_id", "neighbourhood_group")
+    end = batches.agg(F.trunc(F.max("load_date"), "month")).scalar()
+    month = F.trunc("review_date", "month")
+    # Counted by listing first, so that a busy listing is one row for each month in the join.
+    counts = review_facts.where(month < end).groupBy("listing_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n")).join(
+        areas.where("neighbourhood_group IS NOT NULL"), "listing_id").groupBy("neighbourhood_group", "month").agg(F.sum("n").alias("n"))
+    every = counts.groupBy("neighbourhood_group").agg(F.explode(F.sequence(F.min("month"), F.add_months(end, -1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = every.join(counts, ["neighbourhood_group", "month"], "left").select("neighbourhood_group", "month", F.coalesce("n", F.lit(0)).alias("n"))
+    months = Window.partitionBy("neighbourhood_group").orderBy("month")
+    trend = (F.lag("n", 6).over(months) + F.lead("n", 6).over(months) + 2 * F.sum("n").over(months.rowsBetween(-5, 5))) / 24
+    return filled.withColumn("trend", trend).where("trend IS NOT NULL").groupBy("neighbourhood_group", F.month("month").alias("month")).agg(
+        F.sum("n").alias("reviews"), F.try_divide(F.sum("n"), F.nullif(F.sum("trend"), F.lit(0))).alias("seasonal_index"))

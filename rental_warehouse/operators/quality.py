@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rental_warehouse.config import DEFAULT_CONFIG, WarehouseConfig
@@ -332,3 +332,23 @@ def dq_reports(listings: DataFrame, reviews: DataFrame, config: WarehouseConfig
             F.col("valid_reviews").cast("bigint").alias("valid_reviews"),
         ).alias("summary"),
     )
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved quality reports, one row for each load: ``load_date`` and ``report``, whatever fields it has."""
+    return spark.read.option("singleVariantColumn", "report").json(folder).withColumn("load_date", F.col("load_date").cast("date"))
+
+
+def check_trend(reports: DataFrame) -> DataFrame:
+    """For each check of each saved report: whether it passed, and for how many reports it has been failing.
+
+    Reports may lack checks or have more of them. A report without a check neither ends
+    nor lengthens that check's run of failures.
+    """
+    checks = reports.select("load_date", F.explode(F.variant_get("report", "$.checks", "array<struct<name string, pass boolean>>")).alias("check"))
+    passed = F.coalesce("check.pass", F.lit(False))
+    by_check = Window.partitionBy("check_name").orderBy("load_date")  # one row for each load
+    runs = checks.select("load_date", F.col("check.name").alias("check_name"), passed.alias("pass")).withColumn(
+        "_run", F.count_if("pass").over(by_check))
+    failures = F.count_if(~F.col("pass")).over(Window.partitionBy("check_name", "_run").orderBy("load_date"))
+    return runs.select("load_date", "check_name", "pass", failures.cast("int").alias("failures_in_a_row"))

@@ -9,8 +9,9 @@ each key's appearances rather than a ``lag``. The fold is Spark's
 one shuffle by key, JVM-side, and each group holds at most one element per
 load, however large the load.
 
-The same rules drive the incremental merge used by the daily load
-(``merge_batch``), so a backfill and a day-by-day build give the same rows.
+A history can go on from versions that are stored already: each key's version in
+force is one more appearance, with its number. So one day, many days at once and days
+in the middle of a history all follow the same rules.
 """
 
 from __future__ import annotations
@@ -57,7 +58,9 @@ def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[T
                  time_col: str = "effective_at") -> DataFrame:
     """Per key: the versions that its appearances open, and the times of all appearances.
 
-    ``appearances`` holds one row per (key, time) with the tracked attributes.
+    ``appearances`` holds one row per (key, time) with the tracked attributes. In a
+    column ``version``, if there is one, a key's first row can give the number that
+    its versions start with; it is null elsewhere.
     Returns one row per key with ``versions`` (array of struct(t, attributes,
     changed), where ``changed`` names what differs from the version before) and
     ``times``. The fold carries nothing but the versions, so an appearance that
@@ -65,7 +68,8 @@ def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[T
     """
     names = [a.name for a in tracked]
     elem = F.struct(F.col(time_col).alias("t"), *[F.col(n) for n in names])
-    grouped = appearances.groupBy(*key).agg(F.array_sort(F.collect_list(elem)).alias("_apps"))
+    start = F.coalesce(F.max("version"), F.lit(1)) if "version" in appearances.columns else F.lit(1)
+    grouped = appearances.groupBy(*key).agg(F.array_sort(F.collect_list(elem)).alias("_apps"), start.cast("int").alias("first_version"))
     nothing = F.array().cast("array<string>")
 
     def version(x: Column, changed: Column) -> Column:
@@ -77,7 +81,7 @@ def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[T
         return F.when(first | (F.size(diffs) > 0), F.concat(versions, F.array(version(x, diffs)))).otherwise(versions)
 
     none = F.filter(F.transform("_apps", lambda x: version(x, nothing)), lambda x: F.lit(False))
-    return grouped.select(*key, F.aggregate("_apps", none, step).alias("versions"), F.transform("_apps", lambda x: x["t"]).alias("times"))
+    return grouped.select(*key, "first_version", F.aggregate("_apps", none, step).alias("versions"), F.transform("_apps", lambda x: x["t"]).alias("times"))
 
 
 def versions_table(history: DataFrame, key: Sequence[str], tracked: Sequence[TrackedAttribute]) -> DataFrame:
@@ -88,7 +92,7 @@ def versions_table(history: DataFrame, key: Sequence[str], tracked: Sequence[Tra
         F.transform(
             "versions",
             lambda v, i: F.struct(
-                (i + 1).cast("int").alias("version"),
+                (i + F.col("first_version")).cast("int").alias("version"),
                 v.alias("v"),
                 F.try_element_at(F.col("versions"), i + 2)["t"].alias("next_t"),
             ),
@@ -112,7 +116,7 @@ def events_table(history: DataFrame, key: Sequence[str]) -> DataFrame:
     force before.
     """
     opened = F.map_from_entries(F.transform("versions", lambda v, i: F.struct(
-        v["t"], F.struct((i + 1).cast("int").alias("version"), v["changed"].alias("changed")))))
+        v["t"], F.struct((i + F.col("first_version")).cast("int").alias("version"), v["changed"].alias("changed")))))
     rows = history.select(*key, opened.alias("_opened"), "times").select(*key, F.explode(F.transform(
         "times", lambda t: F.struct(t.alias("t"), F.try_element_at(F.col("_opened"), t).alias("opened")))).alias("_e"))
     so_far = Window.partitionBy(*key).orderBy("_e.t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -145,79 +149,6 @@ def as_of(versions: DataFrame, t: Column) -> DataFrame:
     )
 
 
-def before(versions: DataFrame, at: Column) -> DataFrame:
-    """The dimension as it was before moment ``at``: later versions are gone, those they closed are open again."""
-    open_ = F.col("effective_to").isNull() | (F.col("effective_to") >= at)
-    return versions.where(F.col("effective_from") < at).withColumns({
-        "effective_to": F.when(~open_, F.col("effective_to")), "is_current": open_})
-
-
-def merge_batch(current: DataFrame, batch: DataFrame, key: Sequence[str], tracked: Sequence[TrackedAttribute],
-                at: Column) -> tuple[DataFrame, DataFrame]:
-    """One load's merge into the current rows of a dimension.
-
-    ``current`` holds the rows in force (``version`` and tracked attributes),
-    ``batch`` one row per key. Returns ``(new_current, closed)``: the rows in
-    force after the load, and the versions this load closed (with
-    ``effective_to = at``). Keys absent from the batch stay as they are.
-    """
-    names = [a.name for a in tracked]
-    cur = current.select(*key, "version", "effective_from", F.struct(*names).alias("_old"))
-    new = batch.select(*key, F.struct(*names).alias("_new"))
-    j = _null_safe_full_join(cur, new, key)
-    diffs = _changed_names(tracked, F.col("_old"), F.col("_new"))
-    changed = F.col("_old").isNotNull() & F.col("_new").isNotNull() & (F.size(diffs) > 0)
-    opened_new = F.col("_old").isNull()
-    # A version opened at this same instant (a rerun of the same load) is
-    # restated in place rather than closed after zero time.
-    restated = changed & (F.col("effective_from") == at)
-    opened = opened_new | (changed & ~restated)
-    flagged = j.withColumns({"_opened": opened, "_takes_new": opened_new | changed, "_closed": changed & ~restated})
-
-    new_current = flagged.select(
-        *key,
-        F.when(F.col("_opened"), F.coalesce(F.col("version") + 1, F.lit(1))).otherwise(F.col("version")).cast("int").alias("version"),
-        *[F.when(F.col("_takes_new"), F.col(f"_new.{n}")).otherwise(F.col(f"_old.{n}")).alias(n) for n in names],
-        F.when(F.col("_opened"), at).otherwise(F.col("effective_from")).alias("effective_from"),
-        F.lit(None).cast("timestamp_ntz").alias("effective_to"), F.lit(True).alias("is_current"),
-    )
-    closed = flagged.where("_closed").select(
-        *key, "version", *[F.col(f"_old.{n}").alias(n) for n in names], "effective_from",
-        at.alias("effective_to"), F.lit(False).alias("is_current"),
-    )
-    return new_current, closed
-
-
-def _null_safe_full_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Full outer join on ``key`` where NULL key parts match each other."""
-    lk = {k: f"_l_{k}" for k in key}
-    rk = {k: f"_r_{k}" for k in key}
-    left2 = left.withColumnsRenamed(lk)
-    right2 = right.withColumnsRenamed(rk)
-    cond = None
-    for k in key:
-        c = F.col(lk[k]).eqNullSafe(F.col(rk[k]))
-        cond = c if cond is None else cond & c
-    j = left2.join(right2, cond, "full")
-    return j.select(*[F.coalesce(F.col(lk[k]), F.col(rk[k])).alias(k) for k in key],
-                    *[c for c in j.columns if c not in lk.values() and c not in rk.values()])
-
-
-def insert_new_keys(current: DataFrame, batch: DataFrame, key: Sequence[str], at: Column) -> DataFrame:
-    """Insert-only merge: keys of the batch not yet stored (NULL-safe) open version 1."""
-    b = batch.select(*key).distinct()
-    cond = None
-    for k in key:
-        c = b[k].eqNullSafe(current[k])
-        cond = c if cond is None else cond & c
-    fresh = b.join(current, cond, "left_anti")
-    added = fresh.select(
-        *key, F.lit(1).alias("version"), at.alias("effective_from"),
-        F.lit(None).cast("timestamp_ntz").alias("effective_to"), F.lit(True).alias("is_current"),
-    )
-    return current.unionByName(added)
-
-
 def integrity_audit(versions: DataFrame, key: Sequence[str], dimension: str) -> DataFrame:
     """Keys breaking each SCD2 invariant: one current row, no overlap, no gap,
     valid intervals and versions numbered 1..n without repeats."""

@@ -70,3 +70,26 @@ def price_outliers(batch: DataFrame, min_listings: int = 4, fence: float = 1.5)
         "listing_id", "neighbourhood", "room_type", "price", "q1", "q3",
         F.when(low, F.lit("low")).otherwise(F.lit("high")).alias("direction"),
     )
+
+
+#: Hash values that a theta sketch keeps, as a power of two. The error of a common part is
+#: about 0.6 % of the listings in either set.
+THETA_SIZE = 15
+
+
+def reviewed_listing_sketches(clean_reviews: DataFrame) -> DataFrame:
+    """For each load and year of review, a sketch of the listings reviewed. A load needs only its own reviews."""
+    return clean_reviews.where("listing_id IS NOT NULL AND review_date IS NOT NULL").groupBy(
+        "load_date", F.year("review_date").alias("year")).agg(F.theta_sketch_agg("listing_id", THETA_SIZE).alias("listings"))
+
+
+def reviewed_in_both_years(sketches: DataFrame) -> DataFrame:
+    """Estimated listings with reviews in both of two years, for every pair of years, from the sketches of all loads.
+
+    The sketches of a year are united first, so what pairs up is one row for each year.
+    """
+    years = sketches.groupBy("year").agg(F.theta_union_agg("listings", THETA_SIZE).alias("listings"))
+    first, second = years.alias("first"), years.alias("second")
+    return first.join(second, F.col("first.year") < F.col("second.year")).select(
+        F.col("first.year").alias("first_year"), F.col("second.year").alias("second_year"),
+        F.theta_sketch_estimate(F.theta_intersection("first.listings", "second.listings")).cast("bigint").alias("approx_listings"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_warehouse.operators import cleaning, dimensions, facts, scd2
-from rental_warehouse.plans.warehouse import Warehouse, backfill
+from rental_warehouse.plans.warehouse import Warehouse
 from rental_warehouse.session import run_dir
 from rental_warehouse.sources import feeds
 from rental_warehouse.sources.store import TableStore
@@ -41,18 +41,16 @@ def dim_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_room_type(_batches(spark, data_dir))
 
 
-def _published(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse in the shared folder with every load of the feeds."""
-    warehouse = Warehouse(spark, run_dir(spark, "warehouse"))
-    backfill(warehouse, feeds.listing_feed(spark, data_dir), feeds.review_feed(spark, data_dir))
-    return warehouse
-
-
 def dim_host_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host names and when they held, as published in the warehouse."""
-    store = TableStore(spark, run_dir(spark, "hosts"))
-    store.overwrite("dim_host", dimensions.dim_host_scd2(_batches(spark, data_dir)))
-    return store.read("dim_host")
+    """Host names and when they held, from a host dimension that is published after each load."""
+    warehouse = Warehouse(spark, run_dir(spark, "hosts"))
+    folder = warehouse.store.path("named_hosts")
+    named = dimensions.host_appearances(_batches(spark, data_dir))
+    named.hint("rebalance", "load_date", "host_id").write.partitionBy("load_date").parquet(folder)
+    hosts = spark.read.schema(named.schema).parquet(folder)
+    for (day,) in hosts.select("load_date").distinct().orderBy("load_date").collect():  # one small row for each load
+        warehouse.load_hosts(hosts.where(F.col("load_date") == F.lit(day)), day)
+    return warehouse.dimension("dim_host")
 
 
 def dim_neighbourhood_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +79,12 @@ def fact_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reviews, partitioned by the load that added them, after the newest load has run twice."""
-    warehouse = _published(spark, data_dir)
-    newest = warehouse.store.last_commit()[0]
-    day = F.col("load_date") == F.lit(newest)
-    warehouse.load(feeds.listing_feed(spark, data_dir).where(day), feeds.review_feed(spark, data_dir).where(day), newest)
+    warehouse = Warehouse(spark, run_dir(spark, "reviews"))
+    reviews = feeds.review_feed(spark, data_dir)
+    first_loads = facts.first_loads(feeds.listing_feed(spark, data_dir))
+    warehouse.load_reviews(reviews, first_loads)
+    newest = max(warehouse.store.runs())
+    warehouse.load_reviews(reviews.where(F.col("load_date") == F.lit(newest)), first_loads)
     return warehouse.review_facts()
 
 
@@ -101,7 +101,7 @@ def snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_name_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.host_name_change_log(dim_host_scd2(spark, data_dir))
+    return dimensions.host_name_change_log(dimensions.dim_host_scd2(_batches(spark, data_dir)))
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

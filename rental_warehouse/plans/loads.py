@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rental_warehouse.config import DEFAULT_CONFIG
 from rental_warehouse.functions.tiers import price_tier
 from rental_warehouse.operators import cleaning
-from rental_warehouse.plans.warehouse import Warehouse, backfill
+from rental_warehouse.plans.warehouse import Warehouse, load_summary
 from rental_warehouse.session import run_dir
 from rental_warehouse.sources import feeds
 
@@ -68,8 +68,8 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lf = feeds.listing_feed(spark, data_dir)
     rf = feeds.review_feed(spark, data_dir)
     wh = Warehouse(spark, run_dir(spark, "warehouse"))
-    backfill(wh, lf, rf)
-    newest = wh.store.last_commit()[0]
+    wh.load_all(lf, rf)
+    newest = max(wh.store.runs())
     day = F.col("load_date") == F.lit(newest)
     original = cleaning.batches(lf.where(day))
     price = F.col("price_clean") + F.lit(1).cast("decimal(12,2)")
@@ -115,7 +115,6 @@ def csv_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the per-load summary of the warehouse built from the drops alone.
     """
     from rental_warehouse.sources.csv_drops import missing_columns
-    from rental_warehouse.streaming.loads import load_summary
 
     files = feeds.feed_files(spark, data_dir)
     work = run_dir(spark, "parsed-drops")

@@ -11,9 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_warehouse.operators import activity, analytics, cleaning, intake, market
+from rental_warehouse.operators import activity, analytics, cleaning, compare, dimensions, intake, market, sketches, timeline
+from rental_warehouse.session import run_dir
 from rental_warehouse.sources import feeds
 
+#: The columns that describe a listing. Prices, counts and other measures move daily.
+DESCRIBING_COLUMNS = ("id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood", "latitude", "longitude", "room_type", "license")
+
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.latest_batch(feeds.listing_feed(spark, data_dir))
@@ -222,3 +226,46 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = _all_batches(spark, data_dir)
     latest = feeds.listing_feed(spark, data_dir).agg(F.max("load_date")).scalar()
     return market.demand_forecast(_review_facts(spark, data_dir, batches), batches, latest)
+
+
+def delivery_diff(spark: SparkSession, data_dir: str, before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
+    """Rows that one of two listings deliveries holds more often than the other; by default the two latest."""
+    feed = feeds.listing_feed(spark, data_dir)
+    if before is None or after is None:
+        # One small row for each load.
+        latest = [r[0] for r in feed.select("load_date").distinct().orderBy(F.desc("load_date")).limit(2).collect()]
+        after = after or max(latest, default=None)
+        before = before or min(latest, default=None)
+    return compare.row_differences(*[feed.where(F.col("load_date") == F.lit(d)).select(*DESCRIBING_COLUMNS) for d in (before, after)])
+
+
+def price_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored review with the price that its listing had at the time."""
+    batches = _all_batches(spark, data_dir)
+    prices = batches.select(F.col("id").alias("listing_id"), F.col("load_date").alias("snapshot_date"), F.col("price_clean").alias("price"))
+    return timeline.price_at_review(_review_facts(spark, data_dir, batches), prices)
+
+
+def listing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title, host and host name each listing had, and from when to when."""
+    batches = _all_batches(spark, data_dir)
+    return timeline.listing_timeline(batches, dimensions.dim_listing_scd2(batches), dimensions.dim_host_scd2(batches))
+
+
+def listings_reviewed_in_both_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated listings with reviews in both of two years, from summaries stored for each load."""
+    made = sketches.reviewed_listing_sketches(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)))
+    folder = run_dir(spark, "reviewed-listings")
+    made.write.partitionBy("load_date").parquet(folder)
+    return sketches.reviewed_in_both_years(spark.read.schema(made.schema).parquet(folder))
+
+
+def neighbourhood_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods that the source renamed between two loads."""
+    return market.neighbourhood_renames(_all_batches(spark, data_dir))
+
+
+def review_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each calendar month compares with the trend, for each wider area."""
+    batches = _all_batches(spark, data_dir)
+    return market.review_seasonality(_review_facts(spark, data_dir, batches), batches)

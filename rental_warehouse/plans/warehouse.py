@@ -1,18 +1,14 @@
-"""The daily load: raw feeds of one load date into the warehouse.
+"""The warehouse: loads of raw feeds into dimensions and facts.
 
-Stage, validate and report, clean, then load the calendar, the dimensions and
-both facts. Failed checks do not stop the load; errors raise. A load is
-published by one commit row written last, so a failed run leaves the previous
-state visible and can simply be rerun.
+Each load is staged, validated and reported, and cleaned; failed checks do not stop
+it, errors raise. What a load delivered is kept beside what was derived from it, so
+that a load can also be run again, added late or taken back: dimensions and facts of
+all loads from its date on are then derived anew, going on from what stood before.
 
-Listings and hosts keep the versions in force in one table, which each load
-writes anew, and closed versions in another, to which each load only adds.
-
-Rerunning the newest committed load is allowed and idempotent: dimensions are
-first taken back to their state before that load, and what the load adds to
-the snapshots, review facts and closed versions takes the place of what its
-earlier run added. A load older than the newest committed
-one is rejected.
+Every table only has rows added, each under the load that caused them. A dimension
+version has a row under the load that opened it and one under the load that closed it,
+so a load stores no more than it changes. One entry in the commit log, written last,
+publishes everything; a failed run leaves the previous state visible and can be repeated.
 """
 
 from __future__ import annotations
@@ -22,13 +18,13 @@ import logging
 import time
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rental_warehouse.config import DEFAULT_CONFIG, WarehouseConfig
-from rental_warehouse.operators import cleaning, dimensions, quality, scd2
-from rental_warehouse.sources.store import TableStore
+from rental_warehouse.operators import cleaning, dimensions, facts, quality, scd2
+from rental_warehouse.sources.store import Run, TableStore
 
 LISTING_STAGING_COLUMNS = (
     "load_date", "row_num", "id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood",
@@ -62,8 +58,27 @@ DIM_SCHEMAS = {
         T.StructField("is_current", T.BooleanType()),
     ]),
 }
-#: The closed versions of these dimensions are stored by the load that closed them.
-VERSIONED = ("dim_host", "dim_listing")
+#: Keys of the dimensions whose rows are never closed; a load adds those it is first to hold.
+INSERT_ONLY = {"dim_date": ["full_date"], "dim_room_type": ["room_type"], "dim_neighbourhood": dimensions.NEIGHBOURHOOD_KEY}
+VERSIONED = {"dim_host": dimensions.HOST_KEY, "dim_listing": dimensions.LISTING_KEY}
+
+#: What loads delivered, as far as dimensions and review facts depend on it.
+DELIVERED = {
+    "delivered_listings": T.StructType([
+        T.StructField("load_date", T.DateType()), T.StructField("id", T.LongType()), T.StructField("row_num", T.LongType()),
+        T.StructField("name", T.StringType()), T.StructField("host_id", T.LongType()), T.StructField("host_name", T.StringType()),
+        T.StructField("neighbourhood", T.StringType()), T.StructField("neighbourhood_group", T.StringType()),
+        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+        T.StructField("room_type", T.StringType()), T.StructField("license", T.StringType()),
+    ]),
+    "delivered_reviews": T.StructType([
+        T.StructField("load_date", T.DateType()), T.StructField("listing_id", T.LongType()),
+        T.StructField("review_date", T.DateType()), T.StructField("rows", T.LongType()),
+    ]),
+    "delivered_dates": T.StructType([
+        T.StructField("load_date", T.DateType()), T.StructField("min_date", T.DateType()), T.StructField("max_date", T.DateType()),
+    ]),
+}
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("listing_version", T.IntegerType()),
@@ -116,8 +131,32 @@ def _run_together(actions) -> None:
             f.result()
 
 
+#: Without names, a change of name cannot be seen. For erased hosts the version that held at the time stands in for it.
+ERASED_VERSION = scd2.TrackedAttribute("erased_version")
+
+
+def _version_rows(versions: DataFrame, first: dt.date) -> DataFrame:
+    """What loads from ``first`` on store of these versions: a row where one opens, and one where it closes."""
+    def state(load_time, end) -> Column:
+        return F.struct(F.to_date(load_time).alias("load_date"), end.alias("effective_to"))
+
+    opening = F.when(F.col("effective_from") >= F.lit(first), state("effective_from", F.lit(None).cast("timestamp_ntz")))
+    closing = F.when(F.col("effective_to").isNotNull(), state("effective_to", F.col("effective_to")))
+    return versions.withColumn("_state", F.explode(F.array_compact(F.array(opening, closing)))).withColumns({
+        "load_date": F.col("_state.load_date"), "effective_to": F.col("_state.effective_to"), "is_current": F.col("_state.effective_to").isNull()})
+
+
+def _with_load(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("load_date", T.DateType())])
+
+
+def _generations(runs: dict[dt.date, Run], since: dt.date | None = None, until: dt.date | None = None) -> dict[dt.date, str]:
+    """The generations of derived rows, of loads from ``since`` on and before ``until``."""
+    return {d: run.generation for d, run in runs.items() if (since is None or d >= since) and (until is None or d < until)}
+
+
 class Warehouse:
-    """A star schema under one root folder, loaded one day at a time."""
+    """A star schema under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, config: WarehouseConfig = DEFAULT_CONFIG):
         self.spark = spark
@@ -127,41 +166,44 @@ class Warehouse:
     # -------------------------------------------------------------- reading
 
     def dimension(self, name: str, generation: str | None = None) -> DataFrame:
-        """A dimension as of the newest commit (or of ``generation``)."""
-        if generation is None:
-            last = self.store.last_commit()
-            generation = last[1] if last else None
-        rows = self.store.read_generation(name, generation, DIM_SCHEMAS[name])
-        return rows.unionByName(self._closed(name, generation).drop("load_date")) if name in VERSIONED else rows
+        """A dimension as of the last commit (or that of ``generation``)."""
+        return self._dimension(name, _generations(self.store.runs(generation)))
 
-    def _closed(self, name: str, generation: str | None) -> DataFrame:
-        """Closed versions, with the date of the load that closed them."""
-        schema = T.StructType([*DIM_SCHEMAS[name].fields, T.StructField("load_date", T.DateType())])
-        return self.store.read_loads(f"{name}_closed", schema, generation)
+    def _dimension(self, name: str, generations: dict[dt.date, str]) -> DataFrame:
+        schema = DIM_SCHEMAS[name]
+        rows = self.store.read_loads(name, _with_load(schema), generations)
+        if name not in VERSIONED:
+            return rows.select(*schema.fieldNames())
+        # A version that was closed has two rows; the later one holds its end.
+        key = [*VERSIONED[name], "version"]
+        values = [c for c in schema.fieldNames() if c not in key]
+        return rows.groupBy(*key).agg(F.max_by(F.struct(*values), "load_date").alias("last")).select(
+            *[F.col(c if c in key else f"last.{c}").alias(c) for c in schema.fieldNames()])
 
-    def snapshots(self) -> DataFrame:
-        return self.store.read_loads("fact_listing_snapshots", SNAPSHOT_SCHEMA)
+    def snapshots(self, generation: str | None = None) -> DataFrame:
+        return self._snapshots(_generations(self.store.runs(generation)))
 
-    def review_facts(self) -> DataFrame:
-        return self._stored_reviews().drop("review_month")
+    def _snapshots(self, generations: dict[dt.date, str]) -> DataFrame:
+        return self.store.read_loads("fact_listing_snapshots", SNAPSHOT_SCHEMA, generations)
 
-    def _stored_reviews(self) -> DataFrame:
-        return self.store.read_loads("fact_reviews", REVIEW_STORAGE_SCHEMA)
+    def review_facts(self, generation: str | None = None) -> DataFrame:
+        return self._stored_reviews(_generations(self.store.runs(generation))).drop("review_month")
+
+    def _stored_reviews(self, generations: dict[dt.date, str]) -> DataFrame:
+        return self.store.read_loads("fact_reviews", REVIEW_STORAGE_SCHEMA, generations)
 
     def table(self, name: str, generation: str | None = None) -> DataFrame:
         if name in DIM_SCHEMAS:
             return self.dimension(name, generation)
         if name == "fact_listing_snapshots":
-            return self.snapshots()
+            return self.snapshots(generation)
         if name == "fact_reviews":
-            return self.review_facts()
+            return self.review_facts(generation)
         return self.store.read(name)
 
     def row_counts(self) -> DataFrame:
         """Rows of every warehouse table, one row per table (one job over all tables)."""
-        last = self.store.last_commit()
-        parts = [self.table(t, last[1] if last else None).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), "row_count") for t in TABLES]
+        parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in TABLES]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -176,190 +218,284 @@ class Warehouse:
         ``staged_listings`` (optional) replaces the snapshots of some listings, for
         reruns with corrected measures; dimensions follow the whole day's feed.
         ``lacking`` names, for ``listings`` and ``reviews``, required columns that
-        the delivered files did not have. Returns the generation committed.
+        the delivered files did not have. Returns the generation committed. The newest
+        load can be run again; an older one is an error (see ``add_missed_load``).
         """
-        last = self.store.last_commit()
-        if last and load_date < last[0]:
-            raise ValueError(f"load {load_date} is older than the newest committed load {last[0]}")
-        gen = self.store.new_generation(load_date)
+        runs = self.store.runs()
+        if runs and load_date < max(runs):
+            raise ValueError(f"load {load_date} is older than the newest committed load {max(runs)}")
         load_id = f"{load_date:%Y%m%d}_000000"
 
         # Stage: replace the staging tables with this load, stamped with its id.
         with _step("stage", load_date):
             _run_together([
-                lambda: self.store.overwrite(
-                    "staging_listings", listings.select(F.lit(load_id).alias("load_id"), *LISTING_STAGING_COLUMNS)),
+                lambda: self.store.overwrite("staging_listings", self._without_erased_names(listings).select(
+                    F.lit(load_id).alias("load_id"), *LISTING_STAGING_COLUMNS)),
                 lambda: self.store.overwrite(
                     "staging_reviews", reviews.select(F.lit(load_id).alias("load_id"), "load_date", "listing_id", "date")),
             ])
-        staged_l = self.store.read("staging_listings")
-        staged_r = self.store.read("staging_reviews")
+        return self._run(self.store.read("staging_listings").drop("load_id"), self.store.read("staging_reviews").drop("load_id"),
+                         load_date, runs, staged_listings, lacking)
 
-        # Validate and report; failed checks are reported, not fatal.
-        report = quality.dq_reports(staged_l.drop("load_id"), staged_r.drop("load_id"), self.config,
-                                    *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop("load_date")
+    def add_missed_load(self, listings: DataFrame, reviews: DataFrame, load_date: dt.date) -> str:
+        """Add a load at its place in the history, whatever has been loaded since.
 
-        # Clean; the batch is written once and reused by every table below.
-        clean_l = cleaning.clean_listings(staged_l.drop("load_id"), self.config)
-        clean_r = cleaning.clean_reviews(staged_r.drop("load_id"))
-        batch = cleaning.loadable_listings(clean_l)
+        Afterwards all dimensions and facts are as if the loads had come in the order of
+        their dates. The work grows with the loads from that date on, not with the whole
+        history. The staging tables keep the newest load. Adding a load again changes nothing.
+        """
+        runs = self.store.runs()
+        if not runs or load_date >= max(runs):
+            return self.load(listings, reviews, load_date)
+        return self._run(self._without_erased_names(listings).select(*LISTING_STAGING_COLUMNS), reviews, load_date, runs)
+
+    def withdraw_load(self, load_date: dt.date) -> None:
+        """Take a load back: afterwards all dimensions and facts are as if it had never come.
+
+        What it was first to bring belongs to the next load that brought it too. A date
+        that was never loaded, or is withdrawn already, changes nothing.
+        """
+        runs = self.store.runs()
+        if load_date not in runs:
+            return
+        gen = self.store.new_generation(load_date)
+        kept = {d: run for d, run in runs.items() if d != load_date}
+        later = {d: Run(run.delivery, gen) for d, run in kept.items() if d > load_date}
+        if later:
+            self._derive(load_date, runs, kept, self._snapshots(_generations(kept, since=load_date)), gen)
+        self.store.commit(later, gen, withdrawn=(load_date,))
+
+    def _run(self, listings, reviews, load_date, runs, corrected=None, lacking=None) -> str:
+        """Check, report and clean one load, then store it."""
+        # Failed checks are reported, not fatal.
+        report = quality.dq_reports(listings, reviews, self.config,
+                                    *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop("load_date")
+        clean_l, clean_r = cleaning.clean_listings(listings, self.config), cleaning.clean_reviews(reviews)
         with self.store.scratch() as work:
+            # The batch is written once and reused by every table.
             with _step("quality report and batch", load_date):
                 _run_together([
                     lambda: report.coalesce(1).write.mode("overwrite").json(
                         f"{self.store.path('dq_report')}/load_date={load_date}"),
-                    lambda: batch.write.parquet(f"{work}/batch"),
+                    lambda: cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch"),
                 ])
             batch = self.spark.read.parquet(f"{work}/batch")
-            self._load_tables(batch, clean_l, clean_r, staged_listings, last, load_date, gen)
-        self.store.commit(load_date, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        return gen
+            measures = facts.snapshot_measures(batch if corrected is None else corrected)
+            if corrected is not None:  # the day's other listings keep their rows
+                day = {d: run.generation for d, run in runs.items() if d == load_date}
+                measures = measures.unionByName(self._snapshots(day).join(measures, "listing_id", "left_anti").select(measures.columns))
+            return self._store_loads(batch, clean_l, clean_r, measures, [load_date], runs)
 
-    def _load_tables(self, batch, clean_l, clean_r, corrected, last, load_date, gen) -> None:
-        """Write what a load adds to the dimensions and facts; nothing shows before the commit."""
-        base = last[1] if last else None
-        at = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
-
-        # Calendar: days of this load's bounds not yet present.
-        old_dates = self.store.read_generation("dim_date", base, DIM_SCHEMAS["dim_date"])
-        bounds = dimensions.date_bounds(clean_l, clean_r)
-        days = bounds.select(F.explode(F.sequence("min_date", "max_date")).alias("full_date")).distinct()
-        new_days = days.join(old_dates.select("full_date"), "full_date", "left_anti")
-        dim_date = old_dates.unionByName(dimensions.calendar_rows(new_days))
-
-        old_rt = self.store.read_generation("dim_room_type", base, DIM_SCHEMAS["dim_room_type"]).where(
-            F.col("first_load_date") < F.lit(load_date))
-        new_rt = batch.select("room_type").distinct().join(old_rt.select("room_type"), "room_type", "left_anti")
-        dim_room_type = old_rt.unionByName(new_rt.select("room_type", F.lit(load_date).alias("first_load_date")))
-
-        host, closed_host = self._merge_scd2(
-            "dim_host", last, load_date, dimensions.host_appearances(batch).drop("load_date", "effective_at"),
-            dimensions.HOST_KEY, dimensions.HOST_TRACKED,
-        )
-        listing, closed_listing = self._merge_scd2(
-            "dim_listing", last, load_date, dimensions.listing_appearances(batch).drop("load_date", "effective_at"),
-            dimensions.LISTING_KEY, dimensions.listing_tracked(self.config),
-        )
-        old_nb = scd2.before(self.store.read_generation("dim_neighbourhood", base, DIM_SCHEMAS["dim_neighbourhood"]), at)
-        dim_nb = scd2.insert_new_keys(old_nb, batch.select(*dimensions.NEIGHBOURHOOD_KEY),
-                                      dimensions.NEIGHBOURHOOD_KEY, at)
-
-        # Dimensions before facts. The writes are independent Spark jobs; submitting them
-        # together lets the scheduler overlap them instead of idling between small jobs.
-        with _step("dimensions", load_date):
-            _run_together([
-                *[(lambda n=name, d=df: self.store.write_generation(n, gen, d))
-                  for name, df in (("dim_date", dim_date), ("dim_room_type", dim_room_type), ("dim_host", host),
-                                   ("dim_listing", listing), ("dim_neighbourhood", dim_nb))],
-                *[(lambda n=name, d=df: self.store.add_loads(f"{n}_closed", d, gen))
-                  for name, df in (("dim_host", closed_host), ("dim_listing", closed_listing))],
-            ])
-        listing_cur = self.store.read_generation("dim_listing", gen, DIM_SCHEMAS["dim_listing"])
-        host_cur = self.store.read_generation("dim_host", gen, DIM_SCHEMAS["dim_host"])
+    def load_all(self, listing_feed: DataFrame, review_feed: DataFrame) -> str | None:
+        """Load every date of the feeds into an empty warehouse at once.
+
+        Gives the same tables as loading each day in order. Quality reports and staging
+        tables are left to the daily load. Returns the generation committed, None if the feeds are empty.
+        """
+        runs = self.store.runs()
+        if runs:
+            raise ValueError("the warehouse already holds loads")
+        clean_l, clean_r = cleaning.clean_listings(self._without_erased_names(listing_feed), self.config), cleaning.clean_reviews(review_feed)
+        # One small row for each load.
+        dates = [r[0] for r in listing_feed.select("load_date").union(review_feed.select("load_date")).distinct().collect()]
+        if not dates:
+            return None
+        with self.store.scratch() as work:
+            cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch")
+            batch = self.spark.read.parquet(f"{work}/batch")
+            return self._store_loads(batch, clean_l, clean_r, facts.snapshot_measures(batch), dates, runs)
+
+    # -------------------------------------------------------------- erasing names
 
-        with _step("facts", load_date):
+    def erase_host_names(self, hosts: DataFrame) -> None:
+        """Remove the display names of hosts (``host_id``) for good.
+
+        The names go from every version of the host dimension, from what loads delivered
+        and from staging, in the rows that earlier commits show too. Versions, their dates
+        and the snapshots stay. The ids are stored first, so that later loads leave the names
+        out and an interrupted run can be repeated. Unknown and repeated ids do no harm.
+        An interrupted load can have left a folder under ``_stage``; that is not searched.
+        """
+        hosts = hosts.select(F.col("host_id").cast("bigint")).where("host_id IS NOT NULL").distinct()
+        known = self._erased_hosts()
+        new = hosts if known is None else hosts.join(known, "host_id", "left_anti")
+        new.write.mode("append").parquet(self.store.path("erased_hosts"))
+        erased = self._erased_hosts()
+        for table in ("dim_host", "delivered_listings"):
+            self.store.clear_values(table, "host_name", erased)
+        if self.store.exists("staging_listings"):
+            staged = self.store.read("staging_listings")
+            with self.store.scratch() as work:
+                self._without_erased_names(staged).write.parquet(work)
+                self.store.overwrite("staging_listings", self.spark.read.schema(staged.schema).parquet(work))
+
+    def _erased_hosts(self) -> DataFrame | None:
+        if not self.store.exists("erased_hosts"):
+            return None
+        return self.spark.read.schema("host_id bigint").parquet(self.store.path("erased_hosts")).distinct()
+
+    def _without_erased_names(self, listings: DataFrame) -> DataFrame:
+        erased = self._erased_hosts()
+        if erased is None:
+            return listings
+        name = F.when(F.col("_erased").isNull(), F.col("host_name")).alias("host_name")
+        return listings.join(erased.withColumn("_erased", F.lit(True)), "host_id", "left").select(
+            *[name if c == "host_name" else F.col(c) for c in listings.columns])
+
+    def _marked(self, hosts: DataFrame, version) -> DataFrame:
+        """Host rows with the mark that stands in for the name of an erased host."""
+        erased = self._erased_hosts()
+        if erased is None:
+            return hosts.withColumn(ERASED_VERSION.name, F.lit(None).cast("string"))
+        return hosts.join(erased.withColumn("_erased", F.lit(True)), "host_id", "left").withColumn(
+            ERASED_VERSION.name, F.when(F.col("_erased"), version.cast("string"))).drop("_erased")
+
+    def _known_versions(self, rows: DataFrame, current: dict[dt.date, str]) -> DataFrame:
+        """Hosts as loads name them; erased ones with the version that the stored history gives them then."""
+        erased = self._erased_hosts()
+        if erased is None:
+            return self._marked(rows, F.lit(None))
+        known = self._dimension("dim_host", current).join(erased, "host_id", "left_semi").select(
+            "host_id", "version", F.col("effective_from").alias("since"))
+        versions = rows.join(known, "host_id").groupBy("host_id", "effective_at").agg(
+            F.coalesce(F.max(F.when(F.col("since") <= F.col("effective_at"), F.col("version"))), F.lit(1)).alias("in_force"))
+        return self._marked(rows.join(versions, ["host_id", "effective_at"], "left"), F.col("in_force")).drop("in_force")
+
+    # -------------------------------------------------------------- deriving tables
+
+    def _store_loads(self, batch, clean_l, clean_r, measures, dates, runs) -> str:
+        """Keep what the loads of ``dates`` delivered, and derive all loads from the first of them on."""
+        first = min(dates)
+        gen = self.store.new_generation(max(dates))
+        delivered = {
+            "delivered_listings": (batch, ("id",)), "delivered_reviews": (facts.review_counts(clean_r), ("review_date", "listing_id")),
+            "delivered_dates": (dimensions.date_bounds(clean_l, clean_r), ()),
+        }
+        with _step("deliveries", first):
             _run_together([
-                lambda: self._load_snapshots(batch, corrected, listing_cur, host_cur, load_date, gen),
-                lambda: self._load_review_facts(clean_r, listing_cur, load_date, gen),
-            ])
+                (lambda n=name, d=df, c=cluster: self.store.add_loads(n, d.select(*DELIVERED[n].fieldNames()), gen, c))
+                for name, (df, cluster) in delivered.items()])
+        later = {d: Run(run.delivery, gen) for d, run in runs.items() if d > first and d not in dates}
+        new = {**{d: Run(gen, gen) for d in dates}, **later}
+        if later:
+            measures = measures.unionByName(self._snapshots(_generations({d: runs[d] for d in later})).select(measures.columns))
+        self._derive(first, runs, {**runs, **new}, measures, gen)
+        self.store.commit(new, gen)
+        return gen
+
+    def _derive(self, first: dt.date, old: dict[dt.date, Run], runs: dict[dt.date, Run], measures: DataFrame, gen: str) -> None:
+        """Write, under ``gen``, what the loads of ``runs`` from ``first`` on add to dimensions and facts.
 
-    def _merge_scd2(self, name, last, load_date, batch_rows, key, tracked) -> tuple[DataFrame, DataFrame]:
-        """The versions in force after a load, and those that it closes."""
-        at = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz")
-        current = self.store.read_generation(name, last[1] if last else None, DIM_SCHEMAS[name])
-        if last and last[0] == load_date:  # a rerun: what the first run closed is in force again
-            closed = self._closed(name, last[1]).where(F.col("load_date") == F.lit(load_date))
-            current = scd2.before(current.unionByName(closed.drop("load_date")), at)
-        current, closed = scd2.merge_batch(current, batch_rows, key, tracked, at)
-        columns = DIM_SCHEMAS[name].fieldNames()
-        return current.select(*columns), closed.select(*columns, F.lit(load_date).alias("load_date"))
-
-    def _load_snapshots(self, batch, corrected, listing_cur, host_cur, load_date, gen) -> None:
-        rows = (
-            (batch if corrected is None else corrected).select(F.col("id").alias("listing_id"), "host_id", "neighbourhood", "neighbourhood_group", "room_type",
-                         F.col("price_clean").alias("price"), "minimum_nights", "number_of_reviews", "last_review_date",
-                         "reviews_per_month", "calculated_host_listings_count", "availability_365",
-                         "number_of_reviews_ltm", "estimated_revenue_365", "occupancy_rate", "price_tier", "load_date")
-            .join(listing_cur.select("listing_id", F.col("version").alias("listing_version")), "listing_id", "left")
-            .join(host_cur.select("host_id", F.col("version").alias("host_version")), "host_id", "left")
-        )
-        day = rows.select(*SNAPSHOT_SCHEMA.fieldNames())
-        if corrected is not None:  # the day's other listings keep their rows
-            kept = self.snapshots().where(F.col("load_date") == F.lit(load_date)).join(
-                corrected.select(F.col("id").alias("listing_id")), "listing_id", "left_anti")
-            day = kept.unionByName(day)
-        self.store.add_loads("fact_listing_snapshots", day, gen, SNAPSHOT_CLUSTER)
-
-    def _load_review_facts(self, clean_r, listing_cur, load_date, gen) -> None:
-        counts = (
-            clean_r.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
-            .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("rows"))
-            .join(listing_cur.select("listing_id"), "listing_id", "left_semi")
-            .withColumn("review_month", review_month())
-        )
-        # The months this load touches: at most one per calendar month, a small list.
-        months = [r[0] for r in counts.select("review_month").distinct().collect()]
-        before = (
-            self._stored_reviews().where((F.col("load_date") < F.lit(load_date)) & F.col("review_month").isin(months))
-            .join(counts.select("listing_id", "review_date"), ["listing_id", "review_date"], "left_semi")
-            .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("stored"))
-        )
-        added = counts.join(before, ["listing_id", "review_date"], "left").select(
-            "listing_id", "review_date", (F.col("rows") - F.coalesce("stored", F.lit(0))).alias("added"))
-        rows = added.where(F.col("added") > 0).select(
-            "listing_id", "review_date", dimensions.date_sk(F.col("review_date")).alias("date_sk"),
-            F.lit(load_date).alias("load_date"), review_month().alias("review_month"),
-            F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
-        ).drop("_copy")
+        Nothing shows before the commit. ``measures`` has the rows of their snapshots,
+        ``old`` the loads as they stand.
+        """
+        before = _generations(old, until=first)
+        measures = measures.drop("listing_version", "host_version")
+        deliveries = {d: run.delivery for d, run in runs.items() if d >= first}
+        listings, reviews, dates = [self.store.read_loads(name, schema, deliveries) for name, schema in DELIVERED.items()]
+
+        appearances = {"dim_host": self._known_versions(dimensions.host_appearances(listings), _generations(old)), "dim_listing": dimensions.listing_appearances(listings)}
+        days = dates.select(F.explode(F.sequence("min_date", "max_date")).alias("full_date"), "load_date")
+        with self.store.scratch() as work:
+            # Each history is written once and read by both its dimension and the snapshots.
+            with _step("histories", first):
+                _run_together([
+                    (lambda n=name: self._history(n, appearances[n], before).write.parquet(f"{work}/{n}")) for name in VERSIONED])
+            history = {name: self.spark.read.parquet(f"{work}/{name}") for name in VERSIONED}
+            versions = {name: self._versions(name, history[name]) for name in VERSIONED}
+            new = {**{name: _version_rows(df, first) for name, df in versions.items()},
+                   "dim_date": dimensions.calendar_rows(self._first_loads("dim_date", days, before), "full_date", "load_date"),
+                   "dim_room_type": self._first_loads("dim_room_type", listings, before).withColumn("first_load_date", F.col("load_date")),
+                   "dim_neighbourhood": scd2.insert_only(self._first_loads("dim_neighbourhood", listings, before).withColumn(
+                       "effective_at", dimensions.load_time()), dimensions.NEIGHBOURHOOD_KEY).withColumn("load_date", F.to_date("effective_from"))}
+            # Dimensions before facts. The writes are independent Spark jobs; submitting them
+            # together lets the scheduler overlap them instead of idling between small jobs.
+            with _step("dimensions", first):
+                _run_together([(lambda n=name, d=df: self._add_dimension(n, d, gen)) for name, df in new.items()])
+            with _step("facts", first):
+                snapshots = facts.listing_snapshots(measures, *[scd2.events_table(history[n], VERSIONED[n]) for n in ("dim_listing", "dim_host")])
+                known = self._dimension("dim_listing", before).unionByName(versions["dim_listing"].where(F.col("effective_from") >= F.lit(first)))
+                first_loads = known.where("version = 1").select("listing_id", F.to_date("effective_from").alias("first_load"))
+                _run_together([
+                    lambda: self.store.add_loads("fact_listing_snapshots", snapshots, gen, SNAPSHOT_CLUSTER),
+                    lambda: self._add_reviews(reviews, first_loads, before, gen),
+                ])
+
+    def _tracked(self, name: str) -> tuple[scd2.TrackedAttribute, ...]:
+        return (*dimensions.HOST_TRACKED, ERASED_VERSION) if name == "dim_host" else dimensions.listing_tracked(self.config)
+
+    def _versions(self, name: str, history: DataFrame) -> DataFrame:
+        return scd2.versions_table(history, VERSIONED[name], self._tracked(name)).select(*DIM_SCHEMAS[name].fieldNames())
+
+    def _add_dimension(self, name: str, rows: DataFrame, gen: str) -> None:
+        self.store.add_loads(name, rows.select(*_with_load(DIM_SCHEMAS[name]).fieldNames()), gen)
+
+    def _history(self, name: str, appearances: DataFrame, before: dict[dt.date, str]) -> DataFrame:
+        """The versions of all keys that appear, going on from those in force before."""
+        tracked = self._tracked(name)
+        key, names = VERSIONED[name], [a.name for a in tracked]
+        rows = appearances.select(*key, "effective_at", *names, F.lit(None).cast("int").alias("version"))
+        if before:
+            in_force = self._dimension(name, before).where("is_current").join(appearances, key, "left_semi")
+            if name == "dim_host":
+                in_force = self._marked(in_force, F.col("version"))
+            rows = rows.unionByName(in_force.select(*key, F.col("effective_from").alias("effective_at"), *names, "version"))
+        return scd2.fold_history(rows, key, tracked)
+
+    def _first_loads(self, name: str, rows: DataFrame, before: dict[dt.date, str]) -> DataFrame:
+        """The keys that no load before had, each with the first load that holds it."""
+        key = INSERT_ONLY[name]
+        firsts = rows.groupBy(*key).agg(F.min("load_date").alias("load_date"))
+        if not before:
+            return firsts
+        known = self._dimension(name, before).select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+        return firsts.join(known, same, "left_anti")
+
+    def load_hosts(self, appearances: DataFrame, load_date: dt.date) -> None:
+        """Load only the host dimension of one day, the newest so far, from the hosts that the day's listings name."""
+        runs, gen = self.store.runs(), self.store.new_generation(load_date)
+        history = self._history("dim_host", self._known_versions(appearances, _generations(runs)), _generations(runs, until=load_date))
+        self._add_dimension("dim_host", _version_rows(self._versions("dim_host", history), load_date), gen)
+        self.store.commit({load_date: Run(gen, gen)}, gen)
+
+    def load_reviews(self, reviews: DataFrame, first_loads: DataFrame) -> None:
+        """Load only the review facts of the dates in ``reviews``, the newest ones so far.
+
+        ``first_loads`` names the listings known and since which load (``listing_id``, ``first_load``).
+        """
+        runs = self.store.runs()
+        dates = [r[0] for r in reviews.select("load_date").distinct().collect()]  # one small row for each load
+        gen = self.store.new_generation(max(dates))
+        self._add_reviews(facts.review_counts(cleaning.clean_reviews(reviews)), first_loads, _generations(runs, until=min(dates)), gen)
+        self.store.commit({d: Run(gen, gen) for d in dates}, gen)
+
+    def _add_reviews(self, counts: DataFrame, first_loads: DataFrame, before: dict[dt.date, str], gen: str) -> None:
+        stored = None
+        if before:
+            # The months that these loads touch: at most one per calendar month, a small list.
+            months = [r[0] for r in counts.select(review_month()).distinct().collect()]
+            stored = (self._stored_reviews(before).where(F.col("review_month").isin(months))
+                      .join(counts, ["listing_id", "review_date"], "left_semi")
+                      .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("rows")))
+        rows = facts.added_reviews(counts, first_loads, stored).withColumn("review_month", review_month())
         self.store.add_loads("fact_reviews", rows, gen, REVIEW_CLUSTER)
 
 
-def backfill(warehouse: Warehouse, listing_feed: DataFrame, review_feed: DataFrame) -> str:
-    """Publish every load of the feeds at once, from the one-pass history build.
-
-    Gives the same tables as loading each day in order, with one shuffle per
-    dimension instead of one merge per day, and commits the newest load date.
-    """
-    from rental_warehouse.operators import facts
-
-    cfg = warehouse.config
-    store = warehouse.store
-    clean_l = cleaning.clean_listings(listing_feed, cfg)
-    clean_r = cleaning.clean_reviews(review_feed)
-    newest = listing_feed.agg(F.max("load_date")).collect()[0][0]
-    gen = store.new_generation(newest)
-    with store.scratch() as work:
-        cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch")
-        b = warehouse.spark.read.parquet(f"{work}/batch")
-        # Each history fold is written once and read by both its dimension and the snapshots.
-        _run_together([
-            lambda: dimensions.listing_history(b, cfg).write.parquet(f"{work}/listings"),
-            lambda: dimensions.host_history(b).write.parquet(f"{work}/hosts"),
-        ])
-        lhist, hhist = warehouse.spark.read.parquet(f"{work}/listings"), warehouse.spark.read.parquet(f"{work}/hosts")
-        versions = {
-            "dim_host": scd2.versions_table(hhist, dimensions.HOST_KEY, dimensions.HOST_TRACKED),
-            "dim_listing": scd2.versions_table(lhist, dimensions.LISTING_KEY, dimensions.listing_tracked(cfg)),
-        }
-        whole = {
-            "dim_date": dimensions.dim_date(dimensions.date_bounds(clean_l, clean_r)),
-            "dim_room_type": dimensions.dim_room_type(b),
-            "dim_neighbourhood": dimensions.dim_neighbourhood_scd2(b),
-            **{name: df.where("is_current") for name, df in versions.items()},
-        }
-        snaps = facts.listing_snapshots(
-            b, scd2.events_table(lhist, dimensions.LISTING_KEY), scd2.events_table(hhist, dimensions.HOST_KEY))
-        by_load = {
-            **{f"{name}_closed": (df.where(~F.col("is_current")).select(
-                *DIM_SCHEMAS[name].fieldNames(), F.to_date("effective_to").alias("load_date")), ()) for name, df in versions.items()},
-            "fact_listing_snapshots": (snaps.select(*SNAPSHOT_SCHEMA.fieldNames()), SNAPSHOT_CLUSTER),
-            "fact_reviews": (facts.review_fact(clean_r, b).withColumn("review_month", review_month()).select(
-                *REVIEW_STORAGE_SCHEMA.fieldNames()), REVIEW_CLUSTER),
-        }
-        _run_together([
-            *[(lambda n=name, d=df: store.write_generation(n, gen, d.select(*DIM_SCHEMAS[n].fieldNames())))
-              for name, df in whole.items()],
-            *[(lambda n=name, d=df, c=cluster: store.add_loads(n, d, gen, c)) for name, (df, cluster) in by_load.items()],
-        ])
-    store.commit(newest, gen, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return gen
+def load_summary(warehouse: Warehouse, generation: str | None = None) -> DataFrame:
+    """Per load: snapshot rows, review rows added, versions and neighbourhoods opened, now or as of a commit."""
+    snaps = warehouse.snapshots(generation).groupBy("load_date").agg(F.count(F.lit(1)).alias("snapshot_rows"))
+    revs = warehouse.review_facts(generation).groupBy("load_date").agg(F.count(F.lit(1)).alias("review_rows_added"))
+
+    def opened(name: str, alias: str) -> DataFrame:
+        return warehouse.dimension(name, generation).groupBy(F.to_date("effective_from").alias("load_date")).agg(
+            F.count(F.lit(1)).alias(alias))
+
+    loads = warehouse.spark.createDataFrame([(d,) for d in warehouse.store.runs(generation)], "load_date date")
+    out = (loads.join(snaps, "load_date", "left").join(revs, "load_date", "left")
+           .join(opened("dim_listing", "listing_versions_opened"), "load_date", "left")
+           .join(opened("dim_host", "host_versions_opened"), "load_date", "left")
+           .join(opened("dim_neighbourhood", "neighbourhoods_added"), "load_date", "left"))
+    z = F.lit(0).cast("bigint")
+    return out.select("load_date", *[F.coalesce(c, z).alias(c) for c in (
+        "snapshot_rows", "review_rows_added", "listing_versions_opened", "host_versions_opened", "neighbourhoods_added")])

@@ -1,10 +1,9 @@
 """Table storage for the warehouse: Parquet folders under one root.
 
-Whole tables are written as generations (``<table>/g=<generation>``). Rows that
-belong to a load are added under its date and generation and never rewritten.
-Both become visible when the generation's row is added to the commit log, so
-readers never see a load half done, and a failed one leaves only rows that
-nobody reads.
+Rows that belong to a load are added under its date and the generation of the run
+that wrote them. The commit log says which generation of each load readers see, so
+they never see a load half done, a failed run leaves only rows that nobody reads,
+and the tables can be read as any earlier commit left them.
 """
 
 from __future__ import annotations
@@ -13,18 +12,29 @@ import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_date", T.DateType(), False),
+    T.StructField("delivery", T.StringType()),
     T.StructField("generation", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
 
+class Run(NamedTuple):
+    """Where the rows of a load are stored: those delivered, and those derived from them."""
+
+    delivery: str
+    generation: str
+
+
 def _file_system(spark: SparkSession, path: str):
     """The file system that a path names, and the path in its terms."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,34 +62,38 @@ class TableStore:
 
     # -------------------------------------------------------------- commits
 
-    def commits(self) -> DataFrame:
+    def _log(self) -> list:
+        """The commits in order; each has one small row for every load that it wrote or took back."""
         if not self.exists("_commits"):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
+            return []
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).orderBy("committed_at").collect()
 
-    def last_commit(self) -> tuple[dt.date, str] | None:
-        """The newest committed load and its generation (one small row)."""
-        rows = self.commits().orderBy(F.col("load_date").desc(), F.col("committed_at").desc()).limit(1).collect()
-        return (rows[0]["load_date"], rows[0]["generation"]) if rows else None
+    def runs(self, generation: str | None = None) -> dict[dt.date, Run]:
+        """The loads that the warehouse holds, now or after the commit of ``generation``."""
+        log = self._log()
+        if generation is not None:
+            until = max(r.committed_at for r in log if r.generation == generation)
+            log = [r for r in log if r.committed_at <= until]
+        newest = {r.load_date: Run(r.delivery, r.generation) for r in log}
+        return {d: run for d, run in newest.items() if run.delivery is not None}
 
-    def commit(self, load_date: dt.date, generation: str, at: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(load_date, generation, at)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+    def last_commit(self) -> tuple[dt.date, str] | None:
+        """The newest load and the generation of the last commit."""
+        runs = self.runs()
+        return (max(runs), self._log()[-1].generation) if runs else None
+
+    def commit(self, runs: dict[dt.date, Run], generation: str, withdrawn: tuple[dt.date, ...] = ()) -> None:
+        """Show ``runs`` to readers, and the ``withdrawn`` loads no longer."""
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(d, *run, at) for d, run in runs.items()] + [(d, None, generation, at) for d in withdrawn]
+        columns = {name: list(values) for name, values in zip(COMMIT_SCHEMA.fieldNames(), zip(*rows))}
+        table = pa.table(columns, schema=to_arrow_schema(COMMIT_SCHEMA))
+        self.spark.createDataFrame(table, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_commits"))
 
     @staticmethod
     def new_generation(load_date: dt.date) -> str:
         return f"{load_date:%Y%m%d}-{uuid.uuid4().hex[:8]}"
 
-    # -------------------------------------------------------------- dimensions
-
-    def write_generation(self, table: str, generation: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/g={generation}")
-
-    def read_generation(self, table: str, generation: str | None, schema: T.StructType) -> DataFrame:
-        if generation is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/g={generation}")
-
     # -------------------------------------------------------------- rows by load
 
     def add_loads(self, table: str, df: DataFrame, generation: str, cluster_by: tuple[str, ...] = ()) -> None:
@@ -93,24 +107,32 @@ class TableStore:
         (rows.sortWithinPartitions("load_date", "generation", *cluster_by)
          .write.mode("append").partitionBy("load_date", "generation").parquet(self.path(table)))
 
-    def read_loads(self, table: str, schema: T.StructType, generation: str | None = None) -> DataFrame:
-        """Rows of the committed loads; of a load that ran again, only what its last run added.
+    def read_loads(self, table: str, schema: T.StructType, generations: dict[dt.date, str]) -> DataFrame:
+        """Rows of the given loads, each from one generation. Other folders are not opened."""
+        if not generations or not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{d}/{generation}" for d, generation in generations.items()]
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("generation", T.StringType())]))
+        return rows.parquet(self.path(table)).where(
+            F.concat_ws("/", F.col("load_date").cast("string"), "generation").isin(folders)).select(*schema.fieldNames())
+
+    def clear_values(self, table: str, column: str, keys: DataFrame) -> None:
+        """Set a column to null in the rows with one of ``keys``, in every generation stored.
 
-        ``generation`` takes the table back to the moment of that commit.
+        Only folders that hold such a value are written again. They are complete in a
+        scratch table before the first is replaced, so an interrupted run can be repeated.
         """
         if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        commits = self.commits()
-        if generation is not None:
-            until = commits.where(F.col("generation") == generation).agg(F.max("committed_at")).scalar()
-            commits = commits.where(F.col("committed_at") <= until)
-        # The commit log has one row per run of a load.
-        runs = F.broadcast(commits.select("generation", "committed_at"))
-        last_runs = F.broadcast(commits.groupBy("load_date").agg(F.max("committed_at").alias("last_run")))
-        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("generation", T.StringType())]))
-        return (rows.parquet(self.path(table)).join(runs, "generation").join(last_runs, "load_date", "left")
-                .where(F.col("last_run").isNull() | (F.col("committed_at") >= F.col("last_run")))
-                .select(*schema.fieldNames()))
+            return
+        stored = self.spark.read.parquet(self.path(table))
+        folders = stored.where(F.col(column).isNotNull()).join(keys, keys.columns, "left_semi").select("load_date", "generation").distinct()
+        value = F.when(F.col("_cleared").isNull(), F.col(column)).alias(column)
+        changed = stored.join(F.broadcast(folders), ["load_date", "generation"], "left_semi").join(
+            keys.withColumn("_cleared", F.lit(True)), keys.columns, "left").select(*[value if c == column else F.col(c) for c in stored.columns])
+        with self.scratch() as work:
+            changed.write.partitionBy("load_date", "generation").parquet(work)
+            (self.spark.read.schema(stored.schema).parquet(work).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load_date", "generation").parquet(self.path(table)))
 
     # -------------------------------------------------------------- other tables
 

@@ -55,22 +55,3 @@ def run_incremental_load(spark: SparkSession, listings_drop: str, reviews_drop:
     stream = spark.readStream.schema(LISTING_SCHEMA).parquet(listings_drop)
     (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-
-
-def load_summary(warehouse: Warehouse) -> DataFrame:
-    """Per committed load: snapshot rows, review rows added, versions and neighbourhoods opened."""
-    snaps = warehouse.snapshots().groupBy("load_date").agg(F.count(F.lit(1)).alias("snapshot_rows"))
-    revs = warehouse.review_facts().groupBy("load_date").agg(F.count(F.lit(1)).alias("review_rows_added"))
-
-    def opened(name: str, alias: str) -> DataFrame:
-        return warehouse.dimension(name).groupBy(F.to_date("effective_from").alias("load_date")).agg(
-            F.count(F.lit(1)).alias(alias))
-
-    loads = warehouse.store.commits().select("load_date").distinct()
-    out = (loads.join(snaps, "load_date", "left").join(revs, "load_date", "left")
-           .join(opened("dim_listing", "listing_versions_opened"), "load_date", "left")
-           .join(opened("dim_host", "host_versions_opened"), "load_date", "left")
-           .join(opened("dim_neighbourhood", "neighbourhoods_added"), "load_date", "left"))
-    z = F.lit(0).cast("bigint")
-    return out.select("load_date", *[F.coalesce(c, z).alias(c) for c in (
-        "snapshot_rows", "review_rows_added", "listing_versions_opened", "host_versions_opened", "neighbourhoods_added")])

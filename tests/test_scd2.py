@@ -104,30 +104,22 @@ def test_drift_below_tolerance_adds_up(spark):
     assert v.count() == 2
 
 
-def test_merge_batch_sequence_matches_fold(spark):
+def test_history_goes_on_from_stored_versions(spark):
+    """One load at a time, each from the versions in force, gives what all loads at once give."""
     rows = generated_rows(seed=5, listings=30, loads=4)
-    v, _ = _spark_history(spark, rows)
-    schema = "listing_id bigint, version int, name string, latitude double, longitude double, license string, " \
-             "effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean"
-    dim = spark.createDataFrame([], schema)
+    want, _ = _spark_history(spark, rows)
+    stored = []
     for d in range(4):
         t = T0 + dt.timedelta(days=d)
-        batch = spark.createDataFrame([r for r in rows if r[1] == t], DDL).drop("effective_at")
-        cur, closed = scd2.merge_batch(dim.where("is_current"), batch, ["listing_id"], TRACKED, F.lit(t).cast("timestamp_ntz"))
-        dim = dim.where(~F.col("is_current")).unionByName(closed).unionByName(cur).select(*v.columns)
-        dim = spark.createDataFrame(dim.collect(), schema)
-    assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, v.collect()))
-
-
-def test_rerun_of_same_instant_restates_in_place(spark):
-    schema = "listing_id bigint, version int, name string, latitude double, longitude double, license string, " \
-             "effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean"
-    t = F.lit(T0).cast("timestamp_ntz")
-    cur = spark.createDataFrame([(1, 1, "a", 1.0, 2.0, None, T0, None, True)], schema)
-    batch = spark.createDataFrame([(1, "b", 1.0, 2.0, None)], "listing_id bigint, name string, latitude double, longitude double, license string")
-    new_cur, closed = scd2.merge_batch(cur, batch, ["listing_id"], TRACKED, t)
-    assert closed.count() == 0
-    assert [(r.version, r.name) for r in new_cur.collect()] == [(1, "b")]
+        batch = spark.createDataFrame([(*r, None) for r in rows if r[1] == t], DDL + ", version int")
+        in_force = spark.createDataFrame([(v.listing_id, v.effective_from, v.name, v.latitude, v.longitude, v.license, v.version)
+                                          for v in stored if v.is_current], batch.schema)
+        known = in_force.join(batch, "listing_id", "left_semi").select(batch.columns)
+        history = scd2.fold_history(batch.unionByName(known), ["listing_id"], TRACKED)
+        new = scd2.versions_table(history, ["listing_id"], TRACKED).collect()
+        restated = {(v.listing_id, v.version) for v in new}
+        stored = [v for v in stored if (v.listing_id, v.version) not in restated] + new
+    assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
 def test_integrity_audit_flags_broken_history(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rental_warehouse.operators import cleaning
-from rental_warehouse.plans.warehouse import TABLES, Warehouse, backfill
+from rental_warehouse.plans.warehouse import TABLES, Warehouse
 from rental_warehouse.session import run_dir
 
 from .fixtures import listings_df, reviews_df
@@ -54,7 +54,7 @@ def loaded(spark):
 def test_daily_equals_backfill(spark, loaded):
     lf, rf, daily = loaded
     bulk = Warehouse(spark, run_dir(spark, "test-wh"))
-    backfill(bulk, lf, rf)
+    bulk.load_all(lf, rf)
     a, b = _snapshot(daily), _snapshot(bulk)
     for t in a:
         assert a[t] == b[t], t
@@ -156,7 +156,8 @@ def test_earlier_generations_and_closed_versions(spark):
     for generation, tables in seen.items():
         for name in ("dim_host", "dim_listing"):
             assert sorted(map(tuple, wh.dimension(name, generation).collect())) == tables[name]
-    in_force = spark.read.parquet(f"{wh.store.path('dim_listing')}/g={generation}")
-    assert in_force.where("NOT is_current").count() == 0  # closed versions are not written again
+    # A load stores the versions that it opens or closes, no others.
+    stored = spark.read.parquet(wh.store.path("dim_listing"))
+    assert {str(r[0]): r[1] for r in stored.groupBy("load_date").count().collect()} == {"2025-01-01": 8, "2025-01-03": 4}
     staged = spark.sparkContext._jvm.java.io.File(f"{wh.store.root}/_stage").list()
     assert len(staged) == 0
