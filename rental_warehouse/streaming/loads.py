@@ -1,7 +1,8 @@
 """Daily loads driven by arriving listing files.
 
-Each micro-batch loads the dates of which listings files arrived, together with
-the review files of the same dates. The warehouse's commit log decides what is
+Files arrive in a folder for each load date. Each micro-batch loads the dates of which
+listings files arrived, together with the review files of the same dates, and opens no
+other files. The warehouse's commit log decides what is
 done: a replayed batch reruns the newest committed load (which is idempotent) and
 an older one is left out, so a job stopped at any point restarts from its
 checkpoint and ends with the same tables.
@@ -9,12 +10,13 @@ checkpoint and ends with the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rental_warehouse.plans.warehouse import LISTING_STAGING_COLUMNS, Warehouse
+from rental_warehouse.sources.store import path_exists
 from rental_warehouse.streaming.reviews import REVIEW_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -35,23 +37,24 @@ def run_incremental_load(spark: SparkSession, listings_drop: str, reviews_drop:
     when more files have arrived, with the same checkpoint. A day that arrives in
     several files is loaded from all of them. A day older than the newest
     committed load cannot be loaded any more: it is logged and listed in the
-    warehouse's ``rejected_loads``, and the stream goes on.
+    warehouse's ``rejected_loads``, and the stream goes on; ``Warehouse.add_missed_load``
+    adds it at its place.
     """
-    reviews = spark.read.schema(REVIEW_SCHEMA).parquet(reviews_drop)
-    listings = spark.read.schema(LISTING_SCHEMA).parquet(listings_drop)
+    def delivered(drop: str, schema: str, day: dt.date) -> DataFrame:
+        folder = f"{drop}/{day}"
+        return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         # One small row per load date in this batch.
         for (d,) in df.select("load_date").distinct().orderBy("load_date").collect():
-            last = warehouse.store.last_commit()
-            if last and d < last[0]:
-                log.warning("load %s arrived after load %s and is left out", d, last[0])
+            runs = warehouse.store.runs()
+            if runs and d < max(runs):
+                log.warning("load %s arrived after load %s and is left out", d, max(runs))
                 spark.createDataFrame([(d, batch_id)], "load_date date, batch_id bigint").write.mode("append").parquet(
                     warehouse.store.path("rejected_loads"))
                 continue
-            day = F.col("load_date") == F.lit(d)
-            warehouse.load(listings.where(day).select(*LISTING_STAGING_COLUMNS), reviews.where(day), d)
+            warehouse.load(delivered(listings_drop, LISTING_SCHEMA, d).select(*LISTING_STAGING_COLUMNS), delivered(reviews_drop, REVIEW_SCHEMA, d), d)
 
-    stream = spark.readStream.schema(LISTING_SCHEMA).parquet(listings_drop)
+    stream = spark.readStream.schema(LISTING_SCHEMA).option("recursiveFileLookup", "true").parquet(listings_drop)
     (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

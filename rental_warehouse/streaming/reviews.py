@@ -23,8 +23,8 @@ PAIR_SCHEMA = "listing_id bigint, review_date date, first_load_date date, batch_
 
 
 def review_file_stream(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """Parquet review files arriving in ``drop_dir``."""
-    return spark.readStream.schema(REVIEW_SCHEMA).parquet(drop_dir)
+    """Parquet review files arriving in ``drop_dir`` or folders below it."""
+    return spark.readStream.schema(REVIEW_SCHEMA).option("recursiveFileLookup", "true").parquet(drop_dir)
 
 
 class _LoadMarks:
