@@ -61,10 +61,28 @@ def test_words_taken(spark):
     for r in got:
         taken[of_target[round(r.target, 6)]] += r.taken
         assert r.source_size == sizes[of_target[round(r.target, 6)]]
-    assert all(abs(taken[s] - want[s]) <= 17 for s in want)
+    assert all(abs(taken[s] - want[s]) <= 3 + 0.01 * want[s] for s in want)
+    assert all(bool(r.shards) == (r.taken > 0) for r in got)
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_shares(docs, block_words=16).collect()))
 
 
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 1000}, {"a": 150, "b": 1000, "c": 150}, {"a": 1, "b": 2, "c": 3}, {"a": 129}])
+def test_sources_shorter_than_a_block(spark, sizes):
+    rows = [(i, " ".join(["word"] * n), s) for i, (s, n) in enumerate(sizes.items())]
+    got = mixing.mix_shares(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    want = _targets(sizes)
+    assert all(abs(r.taken - want[rows[r.doc_id][2]]) <= 1 for r in got)
+
+
+def test_texts_are_unbroken_runs(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"{i}x{j}" for j in range(3000)) + "\n", "abc"[i % 3]) for i in range(9)], "doc_id bigint, text string, source string")
+    rows = mixing.mix_documents(docs, block_words=16).collect()
+    assert len(rows) > 100
+    for r in rows:
+        at = [int(w.split("x")[1]) for w in r.text.split()]
+        assert at == [*range(at[0], at[0] + len(at))]
+
+
 def test_mixed_texts_hold_the_words_taken(spark):
     docs = spark.createDataFrame(_rows(), "doc_id bigint, text string, source string, n_chars int")
     per_id = lambda pairs: {k: sum(n for i, n in pairs if i == k) for k in {i for i, n in pairs if n}}
