@@ -104,12 +104,12 @@ def windows_of(text: str) -> np.ndarray:
 
 
 def learn_languages(
-    docs: DataFrame, rows_per_language: int = 500, chars_per_row: int = 1000, rounds: int = 6, seed: int = 7,
+    docs: DataFrame, rows_per_language: int = 300, rounds: int = 6, seed: int = 7,
 ) -> ByteNetwork | None:
     """A network trained on the ``text`` and ``lang`` of ``docs``, or None if no row has both.
 
     At most ``rows_per_language`` different texts of each language are used, those
-    with the smallest hashes, and a stretch of ``chars_per_row`` characters of each.
+    with the smallest hashes, each as a whole.
     Copies count once, so a text that fills a third of the corpus is one example.
     """
     labelled = docs.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("hash", F.xxhash64("text"))
@@ -118,9 +118,7 @@ def learn_languages(
     for keys in (["lang", F.pmod("hash", F.lit(SLICES))], ["lang"]):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
         texts = texts.withColumn("rank", rank).where(F.col("rank") <= rows_per_language).drop("rank")
-    start = F.pmod("hash", F.greatest(F.length("text") - chars_per_row, F.lit(0)) + 1) + 1
-    stretch = F.substring("text", start.cast("int"), F.lit(chars_per_row))
-    sample = (labelled.join(F.broadcast(texts), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(stretch).alias("text"))
+    sample = (labelled.join(F.broadcast(texts), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
               .orderBy("lang", "hash").select("lang", "text").collect())
     if not sample:
         return None
