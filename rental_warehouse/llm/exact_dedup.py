@@ -58,7 +58,8 @@ def exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
 
     open_, alone = hashed.where("open"), hashed.where("NOT open")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
-    groups = open_.groupBy("text_sha256").agg(first, F.count(F.lit(1)).alias("group_size"))
+    # Written first: a join in the same stage as its aggregate is not split where one text is very common.
+    groups = written(open_.groupBy("text_sha256").agg(first, F.count(F.lit(1)).alias("group_size")), "text-groups")
     grouped = open_.join(groups, "text_sha256").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

@@ -217,7 +217,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     linked = first.join(roots, F.col("bits") == F.col("node")).select("bits", "root", "first_id")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     moved = linked.join(lowest, "root").select("bits", "component_id")
-    groups = first.join(moved, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Written, so that the last join is a stage of its own, which is split where one fingerprint is very common.
+    groups = written(first.join(moved, "bits", "left").select(
+        "bits", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
     return rows.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
