@@ -194,6 +194,8 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0
 
     # As the variable of an outer function, the words are split once for all runs of a text.
     texts = F.flatten(F.transform(F.array(words), lambda w: F.transform("runs", lambda r: cut(w, r))))
-    mixed = held.join(runs, "row").select("doc", F.explode(texts).alias("mixed")).repartition("mixed.shard")
+    mixed = held.join(runs, "row").select("doc", F.explode(texts).alias("mixed"))
     new = {"text": F.col("mixed.text"), "n_chars": F.length("mixed.text").cast("bigint")}
-    return mixed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    # The whole text of a document ends here and is not shuffled with each of its runs.
+    rows = mixed.select(F.struct(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]).alias("row"), "mixed.shard")
+    return rows.repartition("shard").select("row.*")
