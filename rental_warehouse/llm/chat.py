@@ -101,15 +101,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     source = F.array(F.struct(role.alias("role"), text.alias("text")))
-    plain = _segments(role, role, text)
-    segments = F.when(parse(joined(plain)) == source, plain).otherwise(_segments(role, escape(role), escape(text)))
-    whole = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), segments.alias("segments")).groupBy("conv_id").agg(
+    clear = parse(joined(_segments(role, role, text))) == source
+    whole = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), clear.alias("clear")).groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("turn").isNotNull().alias("numbered"), F.coalesce("turn", F.lit(0)).alias("turn"),
-                                             "role", "text", "segments"))).alias("turns"))
+                                             "role", "text", "clear"))).alias("turns"))
+
+    def segments(t: Column) -> Column:
+        return F.when(t["clear"], _segments(t["role"], t["role"], t["text"])).otherwise(
+            _segments(t["role"], escape(t["role"]), escape(t["text"])))
+
     start = F.array(F.struct(F.lit(START).alias("text"), F.lit(False).alias("learned")))
     rendered = whole.select(
         "conv_id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("source"),
-        F.concat(start, F.flatten(F.transform("turns", lambda t: t["segments"]))).alias("segments"))
+        F.concat(start, F.flatten(F.transform("turns", segments))).alias("segments"))
     formatted = joined(F.col("segments"))
     return rendered.select("conv_id", "segments", F.when(parse(formatted) == F.col("source"), formatted).otherwise(
         F.raise_error(F.concat(F.lit("a conversation cannot be read back from its training text: "), F.coalesce(F.col("conv_id").cast("string"), F.lit("null"))))
