@@ -167,7 +167,9 @@ def verify_documents(docs: DataFrame, received: dict[str, Column] | None = None)
     own = {c: F.col(c) for c in LEAF_COLUMNS}
     # A name that is never null and keeps the order of the languages, null first.
     tree = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("-"))
-    hashes = docs.select("doc_id", tree.alias("tree"), leaf_hash(own).alias("hash"), leaf_hash(own | (received or {})).alias("received"))
+    # Written first, since dealing rows by ranges reads them twice and the texts should be read once.
+    hashes = written(docs.select("doc_id", tree.alias("tree"), leaf_hash(own).alias("hash"),
+                                 leaf_hash(own | (received or {})).alias("received")), "manifest-hashes")
     leaves = _numbered(hashes, "doc_id", "hash")
 
     by_language = _build(leaves)
