@@ -31,7 +31,7 @@ SEARCHED = (
 )
 
 _VERSION = (
-    r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?(?: v?(?P<{0}v>\d+(?:\.\d+)*))"
+    r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?(?: ?v?(?P<{0}v>\d+(?:\.\d+)*))"
     r"(?: of the license)?(?P<{0}later>\+| or (?:at your option )?(?:any )?(?:later|newer)(?: version)?)?(?: only)?"
 )
 #: Licence names in normalised sentences, each with its short name. Versioned ones may be followed by a version.
@@ -68,7 +68,8 @@ _DENIED = r"(?:(?:not|no|never|none|nothing|neither|nor|unlike|if|whether)\b|tha
 _LICENSED = rf"(?:(?:(?!{_DENIED})\S++\x20)*?(?:is|are|may be|can be) )?"
 _SUBJECT = r"(?:(?:this|the|all|our|its) (?:\S+ ){1,4}?(?:is|are|may be|can be) )?"
 
-#: Identifier and normalised wording of each known sentence. NAMES stands for one or more licence names.
+#: Identifier and normalised wording of each known sentence. NAMES stands for one or more licence names, GAP for any words,
+#: such as a list of contributors of any length.
 SENTENCES = {
     "Named": (
         _LICENSED + r"(?:free software you can redistribute it and or modify it |(?:dual |double |also )?(?:licensed|released|"
@@ -96,7 +97,7 @@ SENTENCES = {
     "MitWarranty": (
         r"the software is provided as is without warranty of any kind express or implied including but not limited to the warranties "
         r"of merchantability fitness for a particular purpose and non ?infringement"),
-    "MitLiability": r"in no event shall .{1,200} be liable for any claim damages or other liability .{1,300}",
+    "MitLiability": r"in no event shall GAP be liable for any claim damages or other liability .{1,300}",
     "BsdGrant": (
         r"redistribution and use in source and binary forms with or without modification are permitted provided that the following "
         r"conditions are met"),
@@ -106,9 +107,9 @@ SENTENCES = {
         r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
         r"disclaimer in the documentation and or other materials provided with the distribution"),
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software must display .{1,300}",
-    "BsdEndorsement": r"neither the names? of .{1,300} without specific prior written permission",
-    "BsdWarranty": r"this software is provided by .{1,200} as is and any express or implied warranties .{1,300} are disclaimed",
-    "BsdLiability": r"in no event shall .{1,200} be liable for any direct indirect incidental .{1,800}",
+    "BsdEndorsement": r"neither the names? of GAP without specific prior written permission",
+    "BsdWarranty": r"this software is provided by GAP as is and any express or implied warranties GAP are disclaimed",
+    "BsdLiability": r"in no event shall GAP be liable for any direct indirect incidental .{1,800}",
     "IscGrant": (
         r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
         r"(?P<notice> provided that the above copyright notice and this permission notice appear in all copies)?"),
@@ -116,7 +117,7 @@ SENTENCES = {
     "IscLiability": r"in no event shall the author be liable for any special direct .{1,500}",
     "PublicDomain": (
         _SUBJECT + r"(?:free and unencumbered software )?(?:released|dedicated|placed|in|donated)(?: (?:in)?to)? the public domain"),
-    "AllRights": r"(?:copyright .{1,200} )?all rights reserved",
+    "AllRights": r"(?:copyright GAP )?all rights reserved",
     "Copyright": r"copyright(?: copyright)? (?:\d{4}|by)\b.{0,200}?",
 }
 
@@ -136,15 +137,21 @@ RULES = (
     ("Copyright? AllRights", "all-rights-reserved"),
 )
 
+def _filled(pattern: str) -> str:
+    """The pattern with its gaps. A gap ends where the sentence begins anew, so each part of a text is looked through once."""
+    start = pattern.split(" GAP")[0].removeprefix("(?:")
+    return pattern.replace("GAP", f"(?:(?!{start}).)+?")
+
+
 # Words of a pattern may stand on different lines; a sentence begins and ends with a line or at a full stop.
 _spread = lambda pattern: pattern.replace("NAMES", f"({_NAMES})").replace(" ?", r"\s*").replace(" ", r"\s+")
 # Wordings with gaps come last, so that a gap never takes in another known sentence. Licence names may be followed by more on their line.
 _WORDINGS = [*SENTENCES.items(), ("Named", rf"(?:{SENTENCES['Named']})(?!\x20(?:in)?compatible\b)(?P<more>\x20[^\n]+)")]
-_KNOWN = [(name, re.compile(rf"^(?:{_spread(p)})$", re.M | re.S)) for name, p in sorted(_WORDINGS, key=lambda s: ".{" in s[1])]
+_KNOWN = [(name, re.compile(rf"^(?:{_spread(_filled(p))})$", re.M | re.S)) for name, p in sorted(_WORDINGS, key=lambda s: ".{" in s[1] or "GAP" in s[1])]
 _MORE = re.compile(rf"(?<!\bnot )\b(?:under|or) ({_NAMES})(?!\S| (?:in)?compatible\b)")
 _DENIED_BEFORE = re.compile(rf"\b{_DENIED}[^\n]*\n\Z")
 _UNDER = re.compile(rf"\bunder {_ANY_NAME}(?!\S)")
-_NAME = [(re.compile(rf"\b(?:{name.format('')})(?:{_VERSION.format('')})?\b"), short) for name, short in VERSIONED_NAMES.items()] + [
+_NAME = [(re.compile(rf"\b(?:{name.format('')})(?:{_VERSION.format('')})?(?!\w)"), short) for name, short in VERSIONED_NAMES.items()] + [
     (re.compile(rf"\b(?:{name})\b"), short) for name, short in PLAIN_NAMES.items()]
 _RULES = [(re.compile("".join(f"(?:{s.rstrip('?')} ){'?' if s.endswith('?') else ''}" for s in rule.split())), licence)
           for rule, licence in RULES]

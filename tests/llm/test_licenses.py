@@ -136,3 +136,33 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.licenses, r.n_known, r.n_unknown) for r in license_digests(scan_licenses(docs)).collect())
     assert got == [(0, "all-rights-reserved", 1, 0), (1, "", 0, 0), (2, "", 0, 0), (3, "MIT", 1, 0), (3, "MIT", 1, 0)]
     assert license_digests(scan_licenses(docs.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize("names", [1, 50, 5000])
+def test_long_lists_of_contributors(names):
+    who = ", ".join(f"Contributor {k} of the Project" for k in range(names))
+    text = f"""Copyright (c) 2020, {who}
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+
+3. Neither the names of {who} nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY {who} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+IN NO EVENT SHALL {who} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    assert licenses(legal_sentences(text)) == ["BSD-3-Clause"]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under GPLv3.", ["GPL-3.0-only"]), ("Licensed under the LGPLv2.1+.", ["LGPL-2.1-or-later"]), ("License: GPL3", ["GPL-3.0-only"]),
+])
+def test_versions_without_a_space(text, expected):
+    assert licenses(legal_sentences(text)) == expected
