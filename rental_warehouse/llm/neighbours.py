@@ -148,8 +148,8 @@ def nearest(
     Columns ``query_id``, ``rank`` (from 1; ties to the smaller id), ``vec_id``
     and ``score`` (the exact inner product, rounded once). A query is not its own
     neighbour. Vectors that are null, zero, hold null or non-finite components or
-    have fewer components than the longest take no part, nor do null ids; a
-    repeated row counts once.
+    are not as long as most (the longer of two equally frequent lengths) take no part,
+    nor do null ids; a repeated row counts once.
 
     Equal vectors are searched once, with their ``k + 1`` smallest ids; no query
     can need more of them, so a very common vector costs no more than a rare one.
@@ -160,9 +160,11 @@ def nearest(
     distinct = written(rows.withColumn("n", F.dense_rank().over(alike)).where(F.col("n") <= k + 1)
                        .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    size, norm, count = distinct.agg(F.max(F.size("embedding")), F.sqrt(F.max(square)), F.count(F.lit(1))).first()
-    if not count:
+    by_size = distinct.groupBy(F.size("embedding").alias("size")).agg(F.sqrt(F.max(square)).alias("norm"), F.count(F.lit(1)).alias("count"))
+    usual = by_size.orderBy(F.desc("count"), F.desc("size")).first()
+    if usual is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    size, norm, count = usual
     distinct = distinct.where(F.size("embedding") == size)
     sample = distinct.select("embedding", F.xxhash64("ids").alias("h")).orderBy("h").limit(sample_rows).select("embedding").toArrow()
     forest = Forest.fit(_matrix(sample.column(0).combine_chunks()), norm, trees, leaf_rows)

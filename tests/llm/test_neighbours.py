@@ -57,3 +57,12 @@ def test_the_floor_leaves_enough_in_tables_of_any_size():
     for rows in (2000, 20_000, 10 ** 9):
         _, floor = forest.search(sample[:50], 20, 1.1, rows)
         assert ((sample[:50] @ sample.T >= floor[:, None] - 1e-9).sum(1) > 20).all()
+
+
+def test_one_vector_of_another_length_changes_nothing_else(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=16).tolist(), 0) for i in range(200)]
+    asked = F.col("vec_id") % 20 == 0
+    want = neighbours.nearest(spark.createDataFrame(rows, SCHEMA), asked).collect()
+    got = neighbours.nearest(spark.createDataFrame([*rows, (900, [1.0] * 17, 0), (901, [1.0], 0)], SCHEMA), asked).collect()
+    assert len(want) == 200 and sorted(got) == sorted(want)
