@@ -35,6 +35,7 @@ SEED = {
 #: Phrases in which a stem is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "clownfish", "pathetic fallacy", "loser bracket")
 
+SLICES = 64
 STEM_LETTERS = (4, 8)
 #: Letters of a run in a script without spaces; a longer insult counts by each of its longest runs.
 RUN_LETTERS = (1, 4)
@@ -63,21 +64,25 @@ def _within(stem: str) -> set[str]:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, rows_per_label: int = 6000, size: int = 5000, seed: dict[str, float] | None = None,
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = 6000, seed: dict[str, float] | None = None,
 ) -> dict[str, float]:
     """Stems and their weights (0 to 1) from ``labels`` (``doc_id``, ``toxic``).
 
     At most ``rows_per_label`` toxic and as many other documents are read, chosen
-    by a hash of their ids, and the ``size`` most frequent stems are kept.
+    by a hash of their ids. All stems are kept that tell them apart; how many there can be follows from that number.
     Documents without text, label or id teach nothing. Shorter words are learned
     whole, and runs of letters where no spaces part words. Of stems that begin alike
     the longest stands for all that hardly occur without it; others give way to
     the shortest.
     """
     seed = SEED if seed is None else seed
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_label).select("doc_id", "toxic"))
+    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn(
+        "hash", F.xxhash64("doc_id"))
+    # Ranked in slices first, so the task that ranks a whole label reads only what the slices leave.
+    for keys in (["toxic", F.pmod("hash", F.lit(SLICES))], ["toxic"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("hash", "doc_id"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= rows_per_label).drop("rank")
+    chosen = chosen.select("doc_id", "toxic")
     folded = F.translate(F.lower("text"), *LOOKALIKES)
     words = F.array_distinct(F.split(folded, rf"(?:[^\p{{L}}]|[{UNSPACED}])+"))
     low, high = STEM_LETTERS
@@ -99,7 +104,7 @@ def learn_lexicon(
     ratio = (F.col("hits") / toxic) / ((F.col("misses") + 0.5) / other)
     found = (used.groupBy("stem").agg(F.sum(F.col("toxic")).alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
              .where(F.col("hits") >= max(3, 0.003 * toxic)).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-             .orderBy(F.desc("hits"), F.length("stem"), "stem").limit(size).collect())
+             .orderBy(F.desc("hits"), F.length("stem"), "stem").collect())
     hits = {r["stem"]: r["hits"] for r in found}
     vague = {part for stem in hits for part in _within(stem) if hits[stem] >= 0.95 * hits.get(part, math.inf)}
     weights = {r["stem"]: min(1.0, math.log(r["ratio"]) / math.log(500)) for r in found if r["stem"] not in vague} | seed
