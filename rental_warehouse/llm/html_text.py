@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -50,6 +50,7 @@ class PageTree(HTMLParser):
         self.words, self.linked = [0], [0]
         self.pieces: list[tuple[int, list[str]]] = []
         self.open = [("root", 0, False, False)]  # tag, block element, within a link, hidden
+        self.opened: Counter[str] = Counter()  # open elements of each tag
         self.border = True
         self.feed(html)
         self.close()
@@ -65,6 +66,7 @@ class PageTree(HTMLParser):
             self.border |= tag == "hr"
             return
         _, block, link, hidden = self.open[-1]
+        self.opened[tag] += 1
         if tag in INLINE or hidden:
             self.open.append((tag, block, link or tag == "a", hidden or tag in HIDDEN))
             return
@@ -83,22 +85,31 @@ class PageTree(HTMLParser):
         self.border = True
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
+        if tag in INLINE and self.opened[tag]:
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] == tag:
                     del self.open[i]
+                    self.opened[tag] -= 1
                     if tag == "a":  # what stays open inside the link is no longer in it
                         self.open[i:] = [(t, b, self.open[i - 1][2], h) for t, b, _, h in self.open[i:]]
                     return
                 if self.open[i][0] not in INLINE:
                     return
-        else:
+        elif tag not in INLINE:
             self._end({tag}, set())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Pass over ``<![...>``, which means nothing in a page, whatever it holds."""
+        end = self.rawdata.find(">", start)
+        return end + 1 if end >= 0 else -1
+
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of one of the tags, with all that is open inside it."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
+                self.opened.subtract(tag for tag, *_ in self.open[i:])
                 del self.open[i:]
                 self.border = True
                 return

@@ -1,6 +1,7 @@
 """Main texts of pages made up for the tests; exact messages against summing over all labellings."""
 
 import math
+import time
 from itertools import product
 
 import pytest
@@ -70,3 +71,20 @@ def test_a_page_left_out_of_the_training(model):
 
 def test_empty_table(spark, model):
     assert html_text.extract_texts(spark.createDataFrame([], "page_id bigint, url string, html string"), model).collect() == []
+
+
+@pytest.mark.parametrize("odd", ["<![foo bar]>", "<![ foo]>", "<![CDATA[x]]>", "<![if !IE]>", "<!foo>", "<![>"])
+def test_odd_declarations_are_passed_over(odd):
+    plain = [p for p in html_text.PageTree("<p>one</p><p>two</p>").pieces]
+    assert [words for _, words in html_text.PageTree(f"<p>one</p>{odd}<p>two</p>").pieces if "".join(words).strip("]> ")] == [w for _, w in plain]
+    html_text.PageTree(f"<p>one</p>{odd[:-1]}")
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        html_text.PageTree("<div>" * n + "text" + "</div>" * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 8 * max(seconds(10_000), 0.02)
