@@ -45,7 +45,7 @@ RULES = (
     Rule("bearer", r"bearer\x20+[a-z0-9._~+/-]+=*", 27, any_case=True),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("prefixed_key", r"(?:ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_|rk_live_)[A-Za-z0-9-]+", 20),
-    Rule("url_password", r"[a-z]+://[^\s/:@]+:[^\s/:@]{4,}@[A-Za-z0-9]", any_case=True),
+    Rule("url_password", r"(?<![a-z])[a-z]+://[^\s/:@]+:[^\s/:@]{4,}@[A-Za-z0-9]", any_case=True),
 )
 
 # ---------------------------------------------------------------- trigram queries

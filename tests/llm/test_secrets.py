@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pyarrow as pa
 
@@ -54,3 +55,15 @@ def test_long_passwords_in_urls_and_key_blocks():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secrets.secret_digests(secrets.find_secrets(docs)).collect() == []
+
+
+def test_time_grows_with_a_run_of_letters():
+    expression = dict(zip([r.kind for r in secrets.RULES], secrets.Scanner().expressions))["url_password"]
+
+    def seconds(n):
+        start = time.process_time()
+        assert not list(expression.finditer("://" + "a" * n))
+        return time.process_time() - start
+
+    assert seconds(400_000) < 8 * max(seconds(100_000), 0.02)
+    assert [m.span() for m in expression.finditer("see https://user:pass@host")] == [(4, 23)]
