@@ -20,17 +20,20 @@ HISTORY_TABLES = ("dim_date", "dim_room_type", "dim_host", "dim_neighbourhood",
 
 
 def table_changes(warehouse: Warehouse, generation: str, since: dt.date) -> DataFrame:
-    """What has changed in each table since the commit of ``generation``, by work on loads from ``since`` on."""
-    out = None
+    """What has changed in each table since the commit of ``generation``, by work on loads from ``since`` on.
+
+    Tables are compared one after the other; each gives a single row of counts.
+    """
+    rows = []
     for name in HISTORY_TABLES:
         before, after = warehouse.table(name, generation), warehouse.table(name)
-        counts = [df.agg(F.count(F.lit(1))).scalar() for df in (before, after)]
+        held = before.count()
         if name.startswith("fact_"):  # rows of earlier loads are the same files
             before, after = [df.where(F.col("load_date") >= F.lit(since)) for df in (before, after)]
-        changes = difference_totals(before, after).select(
-            F.lit(name).alias("table_name"), counts[0].alias("rows_before"), counts[1].alias("rows_after"), "rows_removed", "rows_added")
-        out = changes if out is None else out.unionByName(changes)
-    return out
+        removed, added = difference_totals(before, after).first()
+        rows.append((name, held, held - removed + added, removed, added))
+    return warehouse.spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint, rows_added bigint")
 
 
 def backfill_missed_load(spark: SparkSession, data_dir: str, load_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
