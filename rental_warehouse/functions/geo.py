@@ -30,6 +30,11 @@ def chord_for(metres: float, radius_m: float = DEFAULT_CONFIG.earth_radius_m) ->
     return 2 * math.sin(metres / (2 * radius_m))
 
 
+def cell_edge(metres: float) -> float:
+    """Edge of the cubes below: the chord of ``metres``, and a little more against rounding."""
+    return chord_for(metres) * 1.0001
+
+
 def cell_columns(lat: Column, lon: Column, metres: float, prefix: str = "_c") -> dict[str, Column]:
     """Cube of a 3-D grid whose edge is the chord of ``metres``.
 
@@ -37,7 +42,7 @@ def cell_columns(lat: Column, lon: Column, metres: float, prefix: str = "_c") ->
     the globe (poles and the antimeridian included), so a join on cube ids
     finds every candidate pair.
     """
-    edge = chord_for(metres) * 1.0001
+    edge = cell_edge(metres)
     x, y, z = unit_vector(lat, lon)
     return {f"{prefix}x": F.floor(x / edge), f"{prefix}y": F.floor(y / edge), f"{prefix}z": F.floor(z / edge)}
 
