@@ -8,18 +8,20 @@ blended with the segment's own training median in proportion to the segment's
 size. Small or unseen segments borrow strength from their neighbourhood and
 room type; large segments keep their own level.
 
-Every step is a partially aggregated ``percentile_approx`` over training rows
-grouped by neighbourhood or room type; the effect tables are checkpointed each
-round so the plan does not grow with the rounds.
+Training prices are first counted by neighbourhood, room type and price. Every round
+works on those counts, whose number follows from the prices that occur, not from the
+number of listings; the effect tables are checkpointed so the plan does not grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NB = "_nb"  # neighbourhood with NULL as its own value, usable as a join key
 _NULL_KEY = "\u0000"
+#: Log prices are told apart to a tenth of a per cent, so a median reads some 16,000 levels at most.
+_DIGITS = 3
 
 
 def _rows(batch: DataFrame, holdout_modulus: int) -> DataFrame:
@@ -36,6 +38,14 @@ def _median(col, accuracy: int = 10000):
     return F.percentile_approx(col, 0.5, accuracy)
 
 
+def _medians(counts: DataFrame, value: Column, *keys: str) -> DataFrame:
+    """The ``median`` of a value for each key, over rows that stand for ``_n`` listings each.
+
+    Equal levels are added up before the shuffle.
+    """
+    return counts.groupBy(*keys).agg(F.percentile(F.round(value, _DIGITS), 0.5, F.col("_n")).alias("median"))
+
+
 def price_model(batch: DataFrame, holdout_modulus: int = 5, rounds: int = 8, prior_weight: float = 5.0) -> DataFrame:
     """Predicted nightly price for every listing priced in (0, 100000].
 
@@ -46,19 +56,16 @@ def price_model(batch: DataFrame, holdout_modulus: int = 5, rounds: int = 8, pri
     from rental_warehouse.session import shared_dir
 
     shared_dir(batch.sparkSession)  # effect tables are checkpointed to the shared folder
-    rows = _rows(batch, holdout_modulus).checkpoint()  # read by every round
-    train = rows.where(~F.col("held_out")).withColumn("_l", F.log("price"))
-    overall = train.agg(_median(F.col("_l"))).scalar()
+    rows = _rows(batch, holdout_modulus)
+    counts = rows.where(~F.col("held_out")).groupBy(_NB, "room_type", F.round(F.log("price"), _DIGITS).alias("_l")).agg(
+        F.count(F.lit(1)).alias("_n")).checkpoint()
+    overall = F.lit(_medians(counts, F.col("_l")).first()["median"]).cast("double")
 
-    b = train.select("room_type").distinct().withColumn("_b", F.lit(0.0))
-    a = None
+    b = counts.select("room_type").distinct().withColumn("_b", F.lit(0.0))
     for _ in range(rounds):
-        a = (train.join(b, "room_type").groupBy(_NB)
-             .agg(_median(F.col("_l") - overall - F.col("_b")).alias("_a")).checkpoint())
-        b = (train.join(a, _NB).groupBy("room_type")
-             .agg(_median(F.col("_l") - overall - F.col("_a")).alias("_b")).checkpoint())
-    seg = train.groupBy(_NB, "room_type").agg(
-        _median(F.col("_l")).alias("_seg"), F.count(F.lit(1)).alias("_n"))
+        a = _medians(counts.join(b, "room_type"), F.col("_l") - overall - F.col("_b"), _NB).withColumnRenamed("median", "_a").checkpoint()
+        b = _medians(counts.join(a, _NB), F.col("_l") - overall - F.col("_a"), "room_type").withColumnRenamed("median", "_b").checkpoint()
+    seg = counts.groupBy(_NB, "room_type").agg(F.percentile("_l", 0.5, F.col("_n")).alias("_seg"), F.sum("_n").alias("_n"))
 
     j = rows.join(a, _NB, "left").join(b, "room_type", "left").join(seg, [_NB, "room_type"], "left")
     additive = overall + F.coalesce("_a", F.lit(0.0)) + F.coalesce("_b", F.lit(0.0))
