@@ -93,13 +93,14 @@ def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame |
     ).drop("_copy")
 
 
-def review_fact(clean_reviews: DataFrame, batches: DataFrame) -> DataFrame:
+def review_fact(clean_reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Each review stored once however often the feeds resend it, over any number of loads.
 
     A review row counts if its listing id and date are set and the listing appeared in
-    its load's batch or an earlier one.
+    its load or an earlier one. ``listings`` may be the feed as it came: which listings
+    can be loaded does not depend on cleaning.
     """
-    return added_reviews(review_counts(clean_reviews), first_loads(batches))
+    return added_reviews(review_counts(clean_reviews), first_loads(listings))
 
 
 def snapshot_trend(snapshots: DataFrame) -> DataFrame:

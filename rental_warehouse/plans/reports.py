@@ -62,10 +62,10 @@ def _all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.batches(feeds.listing_feed(spark, data_dir))
 
 
-def _review_facts(spark: SparkSession, data_dir: str, batches: DataFrame) -> DataFrame:
+def _review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     from rental_warehouse.operators import facts
 
-    return facts.review_fact(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)), batches)
+    return facts.review_fact(cleaning.clean_reviews(feeds.review_feed(spark, data_dir)), feeds.listing_feed(spark, data_dir))
 
 
 def segment_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +82,15 @@ def room_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _all_batches(spark, data_dir)
-    return analytics.review_activity_rollup(_review_facts(spark, data_dir, b), b)
+    return analytics.review_activity_rollup(_review_facts(spark, data_dir), _all_batches(spark, data_dir))
 
 
 def top_listings_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _all_batches(spark, data_dir)
-    return analytics.top_listings_by_reviews(latest_batch(spark, data_dir), _review_facts(spark, data_dir, b))
+    return analytics.top_listings_by_reviews(latest_batch(spark, data_dir), _review_facts(spark, data_dir))
 
 
 def listing_review_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _all_batches(spark, data_dir)
-    return analytics.listing_review_reconciliation(latest_batch(spark, data_dir), _review_facts(spark, data_dir, b))
+    return analytics.listing_review_reconciliation(latest_batch(spark, data_dir), _review_facts(spark, data_dir))
 
 
 def license_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +184,7 @@ def neighbourhood_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against declared review rates of the latest load's listings."""
-    return market.review_velocity(latest_batch(spark, data_dir), _review_facts(spark, data_dir, _all_batches(spark, data_dir)))
+    return market.review_velocity(latest_batch(spark, data_dir), _review_facts(spark, data_dir))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 7)) -> DataFrame:
@@ -203,7 +200,7 @@ def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every delivered row of each load went."""
     listings, reviews, batches = feeds.listing_feed(spark, data_dir), feeds.review_feed(spark, data_dir), _all_batches(spark, data_dir)
-    return intake.load_row_accounting(listings, cleaning.clean_reviews(reviews), batches, _review_facts(spark, data_dir, batches))
+    return intake.load_row_accounting(listings, cleaning.clean_reviews(reviews), batches, _review_facts(spark, data_dir))
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +210,7 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings of each first-review year still draw reviews later."""
-    return activity.listing_cohort_retention(_review_facts(spark, data_dir, _all_batches(spark, data_dir)))
+    return activity.listing_cohort_retention(_review_facts(spark, data_dir))
 
 
 def review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +222,7 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews expected per neighbourhood in the 28 days after the latest load, to show where demand is heading."""
     batches = _all_batches(spark, data_dir)
     latest = feeds.listing_feed(spark, data_dir).agg(F.max("load_date")).scalar()
-    return market.demand_forecast(_review_facts(spark, data_dir, batches), batches, latest)
+    return market.demand_forecast(_review_facts(spark, data_dir), batches, latest)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str, before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
@@ -243,7 +240,7 @@ def price_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored review with the price that its listing had at the time."""
     batches = _all_batches(spark, data_dir)
     prices = batches.select(F.col("id").alias("listing_id"), F.col("load_date").alias("snapshot_date"), F.col("price_clean").alias("price"))
-    return timeline.price_at_review(_review_facts(spark, data_dir, batches), prices)
+    return timeline.price_at_review(_review_facts(spark, data_dir), prices)
 
 
 def listing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,4 +265,4 @@ def neighbourhood_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each calendar month compares with the trend, for each wider area."""
     batches = _all_batches(spark, data_dir)
-    return market.review_seasonality(_review_facts(spark, data_dir, batches), batches)
+    return market.review_seasonality(_review_facts(spark, data_dir), batches)

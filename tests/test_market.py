@@ -81,7 +81,7 @@ def test_forecast_beats_the_mean_of_the_year_before(spark, sf001):
     batches = reports._all_batches(spark, sf001)
     day = batches.agg(F.max("load_date")).first()[0]
     areas = batches.groupBy(F.col("id").alias("listing_id")).agg(F.max_by("neighbourhood", "load_date").alias("neighbourhood"))
-    year = reports._review_facts(spark, sf001, batches).where(F.date_diff(F.lit(day), "review_date").between(28, 391)).join(
+    year = reports._review_facts(spark, sf001).where(F.date_diff(F.lit(day), "review_date").between(28, 391)).join(
         areas, "listing_id").groupBy("neighbourhood").agg((F.count(F.lit(1)) / 13).alias("mean"))
     errors = reports.demand_forecast(spark, sf001).join(year, "neighbourhood", "left").agg(
         F.sum(F.abs(F.col("recent_reviews") - F.col("backtest_forecast"))).alias("ours"),
