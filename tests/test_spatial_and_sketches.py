@@ -60,6 +60,13 @@ def test_nearby_competitors_brute_force(points):
             assert avg is None
 
 
+def test_nearby_competitors_whatever_the_size_of_the_cubes(points):
+    _, df = points
+    fine, coarse = [sorted(map(tuple, geo.nearby_competitors(df, parts=n).select("listing_id", "neighbours_100m").collect())) for n in (16, 1)]
+    assert fine == coarse
+    assert geo.nearby_competitors(df.where("false")).count() == 0
+
+
 def test_cross_listed_duplicates_brute_force(points):
     rows, df = points
     import re
