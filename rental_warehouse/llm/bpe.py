@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame
 #: Words of more bytes than this are merged through a heap.
 SHORT_WORD = 128
 #: Encoded words that a Python worker remembers; the first ones it meets are the most frequent.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
+#: Texts that a Python worker holds at a time, as strings and as ids.
+TEXTS_AT_ONCE = 256
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = 1 << 60
@@ -208,11 +210,18 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that memory follows the length of a few texts, not of all in a batch."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (array of int) of every whole text; a null text has none."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, shared.value)
-        for batch in it:
+        for batch in _parts(it):
             ids = [coder.encode(t or "") for t in batch.column("text").to_pylist()]
             sizes = [*map(len, ids)]
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
@@ -232,8 +241,8 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(name, shared.value)
-        for batch in it:
-            n, ids, back = zip(*[coder.digest(t or "") for t in batch.column("text").to_pylist()]) if len(batch) else ((), (), ())
+        for batch in _parts(it):
+            n, ids, back = zip(*[coder.digest(t or "") for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(back, pa.string())],
                                   names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,3 +54,10 @@ def test_documents(spark, library, texts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert bpe.encoding_digests(docs, bpe.read_vocabulary()).collect() == bpe.encode_documents(docs, bpe.read_vocabulary()).collect() == []
+
+
+def test_few_texts_are_held_at_a_time():
+    batch = pa.record_batch([pa.array(range(1000))], names=["doc_id"])
+    parts = [*bpe._parts([batch, batch.slice(0, 0)])]
+    assert max(map(len, parts)) <= bpe.TEXTS_AT_ONCE < 1000
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == [*range(1000)]
