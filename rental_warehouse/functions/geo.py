@@ -57,3 +57,9 @@ def neighbour_cells(prefix: str = "_c") -> Column:
                  (F.col(f"{prefix}z") + dz).alias("z"))
         for dx, dy, dz in NEIGHBOUR_OFFSETS
     ])
+
+
+def touches_surface(x: Column, y: Column, z: Column, edge: float) -> Column:
+    """Whether a cube of the grid can hold points of the unit sphere: its centre lies no farther from it than half a diagonal."""
+    centre = F.sqrt(sum(((c + 0.5) * edge * ((c + 0.5) * edge) for c in (x, y, z)), F.lit(0.0)))
+    return F.abs(centre - 1) <= edge * 0.87

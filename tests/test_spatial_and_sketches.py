@@ -67,6 +67,15 @@ def test_nearby_competitors_whatever_the_size_of_the_cubes(points):
     assert geo.nearby_competitors(df.where("false")).count() == 0
 
 
+def test_nearby_competitors_shuffles_no_pairs(spark):
+    # Positions made up for the test: all within 100 m, and most pairs in cubes at the edge.
+    rows = [(i, i, "n", "r", 44.8 + i % 20 * 3e-5, 20.4 + i // 20 * 4e-5, None, None) for i in range(400)]
+    plan = geo.nearby_competitors(spark.createDataFrame(rows, BATCH_DDL))._jdf.queryExecution().optimizedPlan().toString()
+    # The distance is a condition of a join whose result goes straight into a sum.
+    joined = next(line for line in plan.splitlines() if "ASIN" in line.upper())
+    assert "Join Inner" in joined
+
+
 def test_cross_listed_duplicates_brute_force(points):
     rows, df = points
     import re
