@@ -53,9 +53,13 @@ def review_counts(clean_reviews: DataFrame) -> DataFrame:
     """Usable reviews counted per listing, day and load.
 
     Resends and the many reviews of a popular listing collapse here, before any join.
+    Few rows of a file are alike, so they are dealt out first: counting them where they
+    are read would take memory for almost every row of a large file.
     """
     return (
         clean_reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
+        .select("listing_id", "review_date", "load_date")
+        .repartition("listing_id", "review_date", "load_date")
         .groupBy("listing_id", "review_date", "load_date")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -67,8 +71,8 @@ def first_loads(listings: DataFrame) -> DataFrame:
         F.col("id").alias("listing_id")).agg(F.min("load_date").alias("first_load"))
 
 
-def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The review fact rows that loads add.
+def added_review_counts(counts: DataFrame, first_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """How many review fact rows (``added``) loads add, per listing, day and load.
 
     Reviews count if their listing is known by the time of their load
     (``first_loads``: ``listing_id``, ``first_load``). Per (listing, date), a load adds
@@ -87,7 +91,12 @@ def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame |
     ).where(F.col("added") > 0)
     if stored is not None:
         added = added.where(F.col("load_date").isNotNull())
-    return added.select(
+    return added
+
+
+def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The review fact rows that loads add: those of ``added_review_counts``, one by one."""
+    return added_review_counts(counts, first_loads, stored).select(
         "listing_id", "review_date", dimensions.date_sk(F.col("review_date")).alias("date_sk"), "load_date",
         F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
     ).drop("_copy")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def with_state_as_of(events: DataFrame, states: DataFrame, key: str, event_date: str, state_date: str) -> DataFrame:
     """Each event with the columns of its key's latest state on or before its date, null if there is none.
 
-    ``events`` should have one row for each key and date, and ``states`` too: then the
-    rows of a key are at most twice as many as there are dates, however busy it is. Both
+    ``events`` should have few rows for each key and date, and ``states`` one: then the
+    rows of a key follow the number of dates, however busy it is. Both
     go through one sort by key and date, so no event is paired with more than one state.
     """
     values = [c for c in states.columns if c != key]
@@ -40,10 +40,11 @@ def overlapping(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def price_at_review(reviews: DataFrame, prices: DataFrame) -> DataFrame:
     """Each stored review with the price that its listing had when it was written.
 
-    ``prices`` has ``listing_id``, ``snapshot_date`` and ``price`` for each load that held
+    ``reviews`` has ``listing_id``, ``review_date`` and ``added``, how many reviews of that
+    day a load added. ``prices`` has ``listing_id``, ``snapshot_date`` and ``price`` for each load that held
     the listing. The latest load on or before the review's day counts, even if it has no price.
     """
-    days = reviews.groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    days = reviews.select("listing_id", "review_date", F.col("added").cast("int").alias("copies"))
     priced = with_state_as_of(days, prices, "listing_id", "review_date", "snapshot_date")
     return priced.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("listing_id", "review_date", "snapshot_date", "price")
 
