@@ -43,24 +43,43 @@ def listing_snapshots(measures: DataFrame, listing_events: DataFrame, host_event
     return joined.select(*SNAPSHOT_COLUMNS)
 
 
+def dealt_snapshots(measures: DataFrame, listing_versions: DataFrame, host_versions: DataFrame) -> DataFrame:
+    """The rows of ``listing_snapshots``, dealt by load date and listing so that they can be stored as they are.
+
+    Measures are the wide part, so they are shuffled only once: versions are looked up
+    for the keys alone, and meet the measures where those are dealt to.
+    """
+    lv = listing_versions.select("listing_id", F.to_date("effective_at").alias("load_date"), F.col("version").alias("listing_version"))
+    hv = host_versions.select("host_id", F.to_date("effective_at").alias("load_date"), F.col("version").alias("host_version"))
+    hosts = measures.select("listing_id", "load_date", "host_id").join(hv, ["host_id", "load_date"]).drop("host_id")
+    rows = measures.withColumn("_measured", F.lit(True))
+    for versions in (lv, hosts):
+        rows = rows.unionByName(versions, allowMissingColumns=True)
+    same = Window.partitionBy("load_date", "listing_id")
+    return rows.repartitionByRange("load_date", "listing_id").withColumns({
+        c: F.max(c).over(same) for c in ("listing_version", "host_version")}).where("_measured").select(*SNAPSHOT_COLUMNS)
+
+
 def fact_listing_snapshots(batches: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     lev = scd2.events_table(dimensions.listing_history(batches, config), dimensions.LISTING_KEY)
     hev = scd2.events_table(dimensions.host_history(batches), dimensions.HOST_KEY)
     return listing_snapshots(snapshot_measures(batches), lev, hev)
 
 
-def review_counts(clean_reviews: DataFrame) -> DataFrame:
+def review_counts(clean_reviews: DataFrame, by_load: bool = False) -> DataFrame:
     """Usable reviews counted per listing, day and load.
 
     Resends and the many reviews of a popular listing collapse here, before any join.
     Few rows of a file are alike, so they are dealt out first: counting them where they
-    are read would take memory for almost every row of a large file.
+    are read would take memory for almost every row of a large file. Dealt ``by_load``,
+    the counts can be stored by load date without another shuffle.
     """
+    usable = clean_reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull()).select(
+        "listing_id", "review_date", "load_date")
+    dealt = (usable.repartitionByRange("load_date", "review_date", "listing_id") if by_load
+             else usable.repartition("listing_id", "review_date", "load_date"))
     return (
-        clean_reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
-        .select("listing_id", "review_date", "load_date")
-        .repartition("listing_id", "review_date", "load_date")
-        .groupBy("listing_id", "review_date", "load_date")
+        dealt.groupBy("listing_id", "review_date", "load_date")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
@@ -96,7 +115,12 @@ def added_review_counts(counts: DataFrame, first_loads: DataFrame, stored: DataF
 
 def added_reviews(counts: DataFrame, first_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The review fact rows that loads add: those of ``added_review_counts``, one by one."""
-    return added_review_counts(counts, first_loads, stored).select(
+    return review_rows(added_review_counts(counts, first_loads, stored))
+
+
+def review_rows(added: DataFrame) -> DataFrame:
+    """As many review fact rows as ``added`` says."""
+    return added.select(
         "listing_id", "review_date", dimensions.date_sk(F.col("review_date")).alias("date_sk"), "load_date",
         F.explode(F.sequence(F.lit(1), F.col("added").cast("int"))).alias("_copy"),
     ).drop("_copy")

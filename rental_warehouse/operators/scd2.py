@@ -130,6 +130,15 @@ def events_table(history: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def versions_in_force(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per (key, appearance) with the ``version`` in force after it. Needs no shuffle."""
+    def version(t: Column) -> Column:
+        return F.size(F.filter("versions", lambda v: v["t"] <= t)) + F.col("first_version") - 1
+
+    return history.select(*key, F.explode(F.transform(
+        "times", lambda t: F.struct(t.alias("effective_at"), version(t).cast("int").alias("version")))).alias("_e")).select(*key, "_e.*")
+
+
 def insert_only(appearances: DataFrame, key: Sequence[str], time_col: str = "effective_at") -> DataFrame:
     """A dimension whose rows are never closed: each key once, from its first appearance."""
     first = appearances.groupBy(*key).agg(F.min(time_col).alias("effective_from"))

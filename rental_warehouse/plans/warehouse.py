@@ -62,7 +62,7 @@ DIM_SCHEMAS = {
 INSERT_ONLY = {"dim_date": ["full_date"], "dim_room_type": ["room_type"], "dim_neighbourhood": dimensions.NEIGHBOURHOOD_KEY}
 VERSIONED = {"dim_host": dimensions.HOST_KEY, "dim_listing": dimensions.LISTING_KEY}
 
-#: What loads delivered, as far as dimensions and review facts depend on it.
+#: What loads delivered, cleaned: one row per listing and load, and reviews as counts.
 DELIVERED = {
     "delivered_listings": T.StructType([
         T.StructField("load_date", T.DateType()), T.StructField("id", T.LongType()), T.StructField("row_num", T.LongType()),
@@ -70,6 +70,12 @@ DELIVERED = {
         T.StructField("neighbourhood", T.StringType()), T.StructField("neighbourhood_group", T.StringType()),
         T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
         T.StructField("room_type", T.StringType()), T.StructField("license", T.StringType()),
+        T.StructField("price_clean", T.DecimalType(12, 2)), T.StructField("minimum_nights", T.IntegerType()),
+        T.StructField("number_of_reviews", T.IntegerType()), T.StructField("last_review_date", T.DateType()),
+        T.StructField("reviews_per_month", T.DoubleType()), T.StructField("calculated_host_listings_count", T.IntegerType()),
+        T.StructField("availability_365", T.IntegerType()), T.StructField("number_of_reviews_ltm", T.IntegerType()),
+        T.StructField("estimated_revenue_365", T.DecimalType(12, 2)), T.StructField("occupancy_rate", T.DecimalType(5, 4)),
+        T.StructField("price_tier", T.StringType()),
     ]),
     "delivered_reviews": T.StructType([
         T.StructField("load_date", T.DateType()), T.StructField("listing_id", T.LongType()),
@@ -270,21 +276,14 @@ class Warehouse:
         # Failed checks are reported, not fatal.
         report = quality.dq_reports(listings, reviews, self.config,
                                     *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop("load_date")
-        clean_l, clean_r = cleaning.clean_listings(listings, self.config), cleaning.clean_reviews(reviews)
-        with self.store.scratch() as work:
-            # The batch is written once and reused by every table.
-            with _step("quality report and batch", load_date):
-                _run_together([
-                    lambda: report.coalesce(1).write.mode("overwrite").json(
-                        f"{self.store.path('dq_report')}/load_date={load_date}"),
-                    lambda: cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch"),
-                ])
-            batch = self.spark.read.parquet(f"{work}/batch")
-            measures = facts.snapshot_measures(batch if corrected is None else corrected)
-            if corrected is not None:  # the day's other listings keep their rows
-                day = {d: run.generation for d, run in runs.items() if d == load_date}
-                measures = measures.unionByName(self._snapshots(day).join(measures, "listing_id", "left_anti").select(measures.columns))
-            return self._store_loads(batch, clean_l, clean_r, measures, [load_date], runs)
+        gen = self.store.new_generation(load_date)
+        batch = self._deliver(listings, reviews, [load_date], gen, lambda: report.coalesce(1).write.mode("overwrite").json(
+            f"{self.store.path('dq_report')}/load_date={load_date}"))
+        measures = facts.snapshot_measures(batch if corrected is None else corrected)
+        if corrected is not None:  # the day's other listings keep their rows
+            day = {d: run.generation for d, run in runs.items() if d == load_date}
+            measures = measures.unionByName(self._snapshots(day).join(measures, "listing_id", "left_anti").select(measures.columns))
+        return self._store_loads(measures, [load_date], runs, gen)
 
     def load_all(self, listing_feed: DataFrame, review_feed: DataFrame) -> str | None:
         """Load every date of the feeds into an empty warehouse at once.
@@ -295,15 +294,13 @@ class Warehouse:
         runs = self.store.runs()
         if runs:
             raise ValueError("the warehouse already holds loads")
-        clean_l, clean_r = cleaning.clean_listings(self._without_erased_names(listing_feed), self.config), cleaning.clean_reviews(review_feed)
         # One small row for each load.
         dates = [r[0] for r in listing_feed.select("load_date").union(review_feed.select("load_date")).distinct().collect()]
         if not dates:
             return None
-        with self.store.scratch() as work:
-            cleaning.loadable_listings(clean_l).write.parquet(f"{work}/batch")
-            batch = self.spark.read.parquet(f"{work}/batch")
-            return self._store_loads(batch, clean_l, clean_r, facts.snapshot_measures(batch), dates, runs)
+        gen = self.store.new_generation(max(dates))
+        batch = self._deliver(self._without_erased_names(listing_feed), review_feed, dates, gen)
+        return self._store_loads(facts.snapshot_measures(batch), dates, runs, gen)
 
     # -------------------------------------------------------------- erasing names
 
@@ -363,18 +360,23 @@ class Warehouse:
 
     # -------------------------------------------------------------- deriving tables
 
-    def _store_loads(self, batch, clean_l, clean_r, measures, dates, runs) -> str:
-        """Keep what the loads of ``dates`` delivered, and derive all loads from the first of them on."""
-        first = min(dates)
-        gen = self.store.new_generation(max(dates))
+    def _deliver(self, listings, reviews, dates, gen, *others) -> DataFrame:
+        """Clean and keep what the loads of ``dates`` delivered, beside ``others`` to run; returns the stored listings."""
+        clean_r = cleaning.clean_reviews(reviews)
         delivered = {
-            "delivered_listings": (batch, ("id",)), "delivered_reviews": (facts.review_counts(clean_r), ("review_date", "listing_id")),
-            "delivered_dates": (dimensions.date_bounds(clean_l, clean_r), ()),
+            "delivered_listings": (cleaning.dealt_batches(listings, self.config), ("id",)),
+            "delivered_reviews": (facts.review_counts(clean_r, by_load=True), ("review_date", "listing_id")),
+            "delivered_dates": (dimensions.date_bounds(cleaning.clean_listings(listings, self.config), clean_r), ()),
         }
-        with _step("deliveries", first):
-            _run_together([
-                (lambda n=name, d=df, c=cluster: self.store.add_loads(n, d.select(*DELIVERED[n].fieldNames()), gen, c))
-                for name, (df, cluster) in delivered.items()])
+        with _step("deliveries", min(dates)):
+            _run_together([*others, *[
+                (lambda n=name, d=df, c=cluster: self.store.add_loads(n, d.select(*DELIVERED[n].fieldNames()), gen, c, dealt=bool(c)))
+                for name, (df, cluster) in delivered.items()]])
+        return self.store.read_loads("delivered_listings", DELIVERED["delivered_listings"], {d: gen for d in dates})
+
+    def _store_loads(self, measures, dates, runs, gen) -> str:
+        """Derive all loads from the first of ``dates`` on, whose deliveries are kept under ``gen``."""
+        first = min(dates)
         later = {d: Run(run.delivery, gen) for d, run in runs.items() if d > first and d not in dates}
         new = {**{d: Run(gen, gen) for d in dates}, **later}
         if later:
@@ -413,11 +415,11 @@ class Warehouse:
             with _step("dimensions", first):
                 _run_together([(lambda n=name, d=df: self._add_dimension(n, d, gen)) for name, df in new.items()])
             with _step("facts", first):
-                snapshots = facts.listing_snapshots(measures, *[scd2.events_table(history[n], VERSIONED[n]) for n in ("dim_listing", "dim_host")])
+                snapshots = facts.dealt_snapshots(measures, *[scd2.versions_in_force(history[n], VERSIONED[n]) for n in ("dim_listing", "dim_host")])
                 known = self._dimension("dim_listing", before).unionByName(versions["dim_listing"].where(F.col("effective_from") >= F.lit(first)))
                 first_loads = known.where("version = 1").select("listing_id", F.to_date("effective_from").alias("first_load"))
                 _run_together([
-                    lambda: self.store.add_loads("fact_listing_snapshots", snapshots, gen, SNAPSHOT_CLUSTER),
+                    lambda: self.store.add_loads("fact_listing_snapshots", snapshots, gen, SNAPSHOT_CLUSTER, dealt=True),
                     lambda: self._add_reviews(reviews, first_loads, before, gen),
                 ])
 
@@ -478,8 +480,9 @@ class Warehouse:
             stored = (self._stored_reviews(before).where(F.col("review_month").isin(months))
                       .join(counts, ["listing_id", "review_date"], "left_semi")
                       .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("rows")))
-        rows = facts.added_reviews(counts, first_loads, stored).withColumn("review_month", review_month())
-        self.store.add_loads("fact_reviews", rows, gen, REVIEW_CLUSTER)
+        # Repeated reviews are dealt out as one row with their number.
+        added = facts.added_review_counts(counts, first_loads, stored).hint("rebalance", "load_date", "review_date", "listing_id")
+        self.store.add_loads("fact_reviews", facts.review_rows(added).withColumn("review_month", review_month()), gen, REVIEW_CLUSTER, dealt=True)
 
 
 def load_summary(warehouse: Warehouse, generation: str | None = None) -> DataFrame:

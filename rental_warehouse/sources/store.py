@@ -96,15 +96,16 @@ class TableStore:
 
     # -------------------------------------------------------------- rows by load
 
-    def add_loads(self, table: str, df: DataFrame, generation: str, cluster_by: tuple[str, ...] = ()) -> None:
+    def add_loads(self, table: str, df: DataFrame, generation: str, cluster_by: tuple[str, ...] = (), dealt: bool = False) -> None:
         """Add the rows of one or more loads, each under its ``load_date``.
 
         Rows are dealt by load date and ``cluster_by``: a day is spread over
         several tasks, hot keys are split, no task leaves a small file in every
         folder, and the sort within files lets Parquet statistics skip row groups.
+        Rows that are ``dealt`` by load date already are not shuffled again.
         """
-        rows = df.withColumn("generation", F.lit(generation)).hint("rebalance", "load_date", *cluster_by)
-        (rows.sortWithinPartitions("load_date", "generation", *cluster_by)
+        rows = df if dealt else df.hint("rebalance", "load_date", *cluster_by)
+        (rows.withColumn("generation", F.lit(generation)).sortWithinPartitions("load_date", "generation", *cluster_by)
          .write.mode("append").partitionBy("load_date", "generation").parquet(self.path(table)))
 
     def read_loads(self, table: str, schema: T.StructType, generations: dict[dt.date, str]) -> DataFrame:
