@@ -66,18 +66,22 @@ def fact_listing_snapshots(batches: DataFrame, config: WarehouseConfig = DEFAULT
     return listing_snapshots(snapshot_measures(batches), lev, hev)
 
 
+def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews, one by one or counted, that name a listing and a real day."""
+    return reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
+
+
 def review_counts(clean_reviews: DataFrame, by_load: bool = False) -> DataFrame:
-    """Usable reviews counted per listing, day and load.
+    """Reviews counted per listing, day and load; those without a listing or day count under null.
 
     Resends and the many reviews of a popular listing collapse here, before any join.
     Few rows of a file are alike, so they are dealt out first: counting them where they
     are read would take memory for almost every row of a large file. Dealt ``by_load``,
     the counts can be stored by load date without another shuffle.
     """
-    usable = clean_reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull()).select(
-        "listing_id", "review_date", "load_date")
-    dealt = (usable.repartitionByRange("load_date", "review_date", "listing_id") if by_load
-             else usable.repartition("listing_id", "review_date", "load_date"))
+    rows = clean_reviews.select("listing_id", "review_date", "load_date")
+    dealt = (rows.repartitionByRange("load_date", "review_date", "listing_id") if by_load
+             else rows.repartition("listing_id", "review_date", "load_date"))
     return (
         dealt.groupBy("listing_id", "review_date", "load_date")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -133,7 +137,7 @@ def review_fact(clean_reviews: DataFrame, listings: DataFrame) -> DataFrame:
     its load or an earlier one. ``listings`` may be the feed as it came: which listings
     can be loaded does not depend on cleaning.
     """
-    return added_reviews(review_counts(clean_reviews), first_loads(listings))
+    return added_reviews(review_counts(usable_reviews(clean_reviews)), first_loads(listings))
 
 
 def snapshot_trend(snapshots: DataFrame) -> DataFrame:

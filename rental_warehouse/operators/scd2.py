@@ -59,8 +59,9 @@ def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[T
     """Per key: the versions that its appearances open, and the times of all appearances.
 
     ``appearances`` holds one row per (key, time) with the tracked attributes. In a
-    column ``version``, if there is one, a key's first row can give the number that
-    its versions start with; it is null elsewhere.
+    column ``version``, if there is one, rows of versions stored before have their
+    number; it is null elsewhere. A key's history goes on from the last of them, and
+    keys that have no other rows are left out.
     Returns one row per key with ``versions`` (array of struct(t, attributes,
     changed), where ``changed`` names what differs from the version before) and
     ``times``. The fold carries nothing but the versions, so an appearance that
@@ -68,8 +69,15 @@ def fold_history(appearances: DataFrame, key: Sequence[str], tracked: Sequence[T
     """
     names = [a.name for a in tracked]
     elem = F.struct(F.col(time_col).alias("t"), *[F.col(n) for n in names])
-    start = F.coalesce(F.max("version"), F.lit(1)) if "version" in appearances.columns else F.lit(1)
-    grouped = appearances.groupBy(*key).agg(F.array_sort(F.collect_list(elem)).alias("_apps"), start.cast("int").alias("first_version"))
+    apps = F.array_sort(F.collect_list(elem)).alias("_apps")
+    if "version" in appearances.columns:
+        stored = F.col("version").isNotNull()
+        grouped = appearances.groupBy(*key).agg(
+            apps, F.coalesce(F.max("version"), F.lit(1)).cast("int").alias("first_version"),
+            F.max(F.when(stored, F.col(time_col))).alias("_since"), F.count_if(~stored).alias("_new"),
+        ).where("_new > 0").withColumn("_apps", F.filter("_apps", lambda x: F.col("_since").isNull() | (x["t"] >= F.col("_since"))))
+    else:
+        grouped = appearances.groupBy(*key).agg(apps, F.lit(1).alias("first_version"))
     nothing = F.array().cast("array<string>")
 
     def version(x: Column, changed: Column) -> Column:

@@ -109,6 +109,8 @@ REVIEW_FACT_SCHEMA = T.StructType([
 REVIEW_STORAGE_SCHEMA = T.StructType([*REVIEW_FACT_SCHEMA.fields, T.StructField("review_month", T.StringType())])
 REVIEW_CLUSTER = ("review_month", "listing_id")
 SNAPSHOT_CLUSTER = ("listing_id",)
+#: So many listing ids at most are sent to every task; they take some 50 MB.
+LISTINGS_SENT = 2_000_000
 
 
 def review_month(col: str = "review_date"):
@@ -186,6 +188,11 @@ class Warehouse:
         return rows.groupBy(*key).agg(F.max_by(F.struct(*values), "load_date").alias("last")).select(
             *[F.col(c if c in key else f"last.{c}").alias(c) for c in schema.fieldNames()])
 
+    def _opened(self, name: str, generations: dict[dt.date, str]) -> DataFrame:
+        """Every version as it was opened, whether or not it has ended since. Needs no shuffle."""
+        return self.store.read_loads(name, _with_load(DIM_SCHEMAS[name]), generations).where("effective_to IS NULL").select(
+            *DIM_SCHEMAS[name].fieldNames())
+
     def snapshots(self, generation: str | None = None) -> DataFrame:
         return self._snapshots(_generations(self.store.runs(generation)))
 
@@ -273,12 +280,13 @@ class Warehouse:
 
     def _run(self, listings, reviews, load_date, runs, corrected=None, lacking=None) -> str:
         """Check, report and clean one load, then store it."""
-        # Failed checks are reported, not fatal.
-        report = quality.dq_reports(listings, reviews, self.config,
-                                    *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop("load_date")
+        def report(counted: DataFrame) -> None:
+            # Failed checks are reported, not fatal.
+            quality.dq_reports(listings, counted, self.config, *[(lacking or {}).get(kind, ()) for kind in ("listings", "reviews")]).drop(
+                "load_date").coalesce(1).write.mode("overwrite").json(f"{self.store.path('dq_report')}/load_date={load_date}")
+
         gen = self.store.new_generation(load_date)
-        batch = self._deliver(listings, reviews, [load_date], gen, lambda: report.coalesce(1).write.mode("overwrite").json(
-            f"{self.store.path('dq_report')}/load_date={load_date}"))
+        batch = self._deliver(listings, reviews, [load_date], gen, report)
         measures = facts.snapshot_measures(batch if corrected is None else corrected)
         if corrected is not None:  # the day's other listings keep their rows
             day = {d: run.generation for d, run in runs.items() if d == load_date}
@@ -360,19 +368,27 @@ class Warehouse:
 
     # -------------------------------------------------------------- deriving tables
 
-    def _deliver(self, listings, reviews, dates, gen, *others) -> DataFrame:
-        """Clean and keep what the loads of ``dates`` delivered, beside ``others`` to run; returns the stored listings."""
-        clean_r = cleaning.clean_reviews(reviews)
-        delivered = {
-            "delivered_listings": (cleaning.dealt_batches(listings, self.config), ("id",)),
-            "delivered_reviews": (facts.review_counts(clean_r, by_load=True), ("review_date", "listing_id")),
-            "delivered_dates": (dimensions.date_bounds(cleaning.clean_listings(listings, self.config), clean_r), ()),
-        }
+    def _deliver(self, listings, reviews, dates, gen, report=None) -> DataFrame:
+        """Clean and keep what the loads of ``dates`` delivered; returns the stored listings.
+
+        Reviews are the larger part. They are parsed and counted once, and their counts
+        serve the bounds of the calendar and the quality ``report`` too.
+        """
+        stored = {d: gen for d in dates}
+
+        def add(name: str, rows: DataFrame, *cluster: str) -> None:
+            self.store.add_loads(name, rows.select(*DELIVERED[name].fieldNames()), gen, cluster, dealt=bool(cluster))
+
+        def add_reviews() -> None:
+            add("delivered_reviews", facts.review_counts(cleaning.clean_reviews(reviews), by_load=True), "review_date", "listing_id")
+            counted = self.store.read_loads("delivered_reviews", DELIVERED["delivered_reviews"], stored)
+            add("delivered_dates", dimensions.date_bounds(cleaning.clean_listings(listings, self.config), counted))
+            if report is not None:
+                report(counted.withColumn("date", F.col("review_date")))
+
         with _step("deliveries", min(dates)):
-            _run_together([*others, *[
-                (lambda n=name, d=df, c=cluster: self.store.add_loads(n, d.select(*DELIVERED[n].fieldNames()), gen, c, dealt=bool(c)))
-                for name, (df, cluster) in delivered.items()]])
-        return self.store.read_loads("delivered_listings", DELIVERED["delivered_listings"], {d: gen for d in dates})
+            _run_together([lambda: add("delivered_listings", cleaning.dealt_batches(listings, self.config), "id"), add_reviews])
+        return self.store.read_loads("delivered_listings", DELIVERED["delivered_listings"], stored)
 
     def _store_loads(self, measures, dates, runs, gen) -> str:
         """Derive all loads from the first of ``dates`` on, whose deliveries are kept under ``gen``."""
@@ -416,11 +432,11 @@ class Warehouse:
                 _run_together([(lambda n=name, d=df: self._add_dimension(n, d, gen)) for name, df in new.items()])
             with _step("facts", first):
                 snapshots = facts.dealt_snapshots(measures, *[scd2.versions_in_force(history[n], VERSIONED[n]) for n in ("dim_listing", "dim_host")])
-                known = self._dimension("dim_listing", before).unionByName(versions["dim_listing"].where(F.col("effective_from") >= F.lit(first)))
+                known = self._opened("dim_listing", before).unionByName(versions["dim_listing"].where(F.col("effective_from") >= F.lit(first)))
                 first_loads = known.where("version = 1").select("listing_id", F.to_date("effective_from").alias("first_load"))
                 _run_together([
                     lambda: self.store.add_loads("fact_listing_snapshots", snapshots, gen, SNAPSHOT_CLUSTER, dealt=True),
-                    lambda: self._add_reviews(reviews, first_loads, before, gen),
+                    lambda: self._add_reviews(facts.usable_reviews(reviews), first_loads, before, gen),
                 ])
 
     def _tracked(self, name: str) -> tuple[scd2.TrackedAttribute, ...]:
@@ -438,10 +454,10 @@ class Warehouse:
         key, names = VERSIONED[name], [a.name for a in tracked]
         rows = appearances.select(*key, "effective_at", *names, F.lit(None).cast("int").alias("version"))
         if before:
-            in_force = self._dimension(name, before).where("is_current").join(appearances, key, "left_semi")
+            opened = self._opened(name, before)
             if name == "dim_host":
-                in_force = self._marked(in_force, F.col("version"))
-            rows = rows.unionByName(in_force.select(*key, F.col("effective_from").alias("effective_at"), *names, "version"))
+                opened = self._marked(opened, F.col("version"))
+            rows = rows.unionByName(opened.select(*key, F.col("effective_from").alias("effective_at"), *names, "version"))
         return scd2.fold_history(rows, key, tracked)
 
     def _first_loads(self, name: str, rows: DataFrame, before: dict[dt.date, str]) -> DataFrame:
@@ -469,7 +485,7 @@ class Warehouse:
         runs = self.store.runs()
         dates = [r[0] for r in reviews.select("load_date").distinct().collect()]  # one small row for each load
         gen = self.store.new_generation(max(dates))
-        self._add_reviews(facts.review_counts(cleaning.clean_reviews(reviews)), first_loads, _generations(runs, until=min(dates)), gen)
+        self._add_reviews(facts.review_counts(facts.usable_reviews(cleaning.clean_reviews(reviews))), first_loads, _generations(runs, until=min(dates)), gen)
         self.store.commit({d: Run(gen, gen) for d in dates}, gen)
 
     def _add_reviews(self, counts: DataFrame, first_loads: DataFrame, before: dict[dt.date, str], gen: str) -> None:
@@ -477,8 +493,11 @@ class Warehouse:
         if before:
             # The months that these loads touch: at most one per calendar month, a small list.
             months = [r[0] for r in counts.select(review_month()).distinct().collect()]
-            stored = (self._stored_reviews(before).where(F.col("review_month").isin(months))
-                      .join(counts, ["listing_id", "review_date"], "left_semi")
+            # Usually few listings have new reviews. Their ids go to where the history is read, so that only their part is shuffled.
+            reviewed = counts.select("listing_id").distinct()
+            few = reviewed.count() <= LISTINGS_SENT
+            key, wanted = (["listing_id"], F.broadcast(reviewed)) if few else (["listing_id", "review_date"], counts)
+            stored = (self._stored_reviews(before).where(F.col("review_month").isin(months)).join(wanted, key, "left_semi")
                       .groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("rows")))
         # Repeated reviews are dealt out as one row with their number.
         added = facts.added_review_counts(counts, first_loads, stored).hint("rebalance", "load_date", "review_date", "listing_id")

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from rental_warehouse.operators import quality
+from pyspark.sql import functions as F
+
+from rental_warehouse.operators import cleaning, facts, quality
 
 from .fixtures import D1, listings_df, reviews_df
 
@@ -64,3 +66,11 @@ def test_dq_history_loads_missing_from_one_feed(spark):
     assert rows[D1].total_reviews == 0 and rows[D1].overall_pass
     assert rows[dt.date(2025, 1, 2)].total_listings == 0
     assert rows[dt.date(2025, 1, 2)].orphan_listing_ids == 1 and not rows[dt.date(2025, 1, 2)].overall_pass
+
+
+def test_report_from_counted_reviews(spark):
+    lf = listings_df(spark, [dict(id=1), dict(id=2, row_num=2), dict(id=2, row_num=3)])
+    rf = reviews_df(spark, [(D1, i, d) for i, d in [
+        (1, "2024-01-01"), (1, "2024-01-01"), (2, " 2024-01-01"), (9, "2024-01-02"), (None, "2024-01-01"), (None, None), (1, "bad"), (1, "worse")]])
+    counted = facts.review_counts(cleaning.clean_reviews(rf)).withColumn("date", F.col("review_date"))
+    assert quality.dq_reports(lf, counted).collect() == quality.dq_reports(lf, rf).collect()

@@ -122,6 +122,15 @@ def test_history_goes_on_from_stored_versions(spark):
     assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_history_takes_up_the_last_stored_version(spark):
+    t = [T0 + dt.timedelta(days=d) for d in range(3)]
+    rows = [(1, t[0], "a", None, None, None, 1), (1, t[1], "b", None, None, None, 2), (1, t[2], "b", None, None, None, None),
+            (2, t[0], "a", None, None, None, 1)]  # listing 2 does not appear again
+    history = scd2.fold_history(spark.createDataFrame(rows, DDL + ", version int"), ["listing_id"], TRACKED)
+    got = scd2.versions_table(history, ["listing_id"], TRACKED).select("listing_id", "version", "name", "effective_from").collect()
+    assert [tuple(r) for r in got] == [(1, 2, "b", t[1])]
+
+
 def test_integrity_audit_flags_broken_history(spark):
     schema = "host_id bigint, version int, host_name string, effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean"
     t1, t2, t3 = T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
