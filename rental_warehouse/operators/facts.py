@@ -19,6 +19,9 @@ SNAPSHOT_COLUMNS = (
     "neighbourhood_group", "room_type", "price", *SNAPSHOT_MEASURES,
 )
 
+#: So many reviews on average are dealt to a task; sorting and counting them takes some 100 MB.
+REVIEWS_PER_TASK = 250_000
+
 
 def snapshot_measures(batches: DataFrame) -> DataFrame:
     """What a snapshot takes from the batch itself."""
@@ -71,16 +74,25 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
 
 
-def review_counts(clean_reviews: DataFrame, by_load: bool = False) -> DataFrame:
+def review_tasks(reviews: DataFrame) -> int:
+    """Into how many tasks reviews, one by one or counted, are dealt so that each sorts and counts them in memory.
+
+    Shuffled reviews take a fraction of the room that they need in memory, so partitions
+    merged by their shuffled size would hold too many of them.
+    """
+    return reviews.count() // REVIEWS_PER_TASK + 1
+
+
+def review_counts(clean_reviews: DataFrame, by_load: bool = False, tasks: int | None = None) -> DataFrame:
     """Reviews counted per listing, day and load; those without a listing or day count under null.
 
     Resends and the many reviews of a popular listing collapse here, before any join.
     Few rows of a file are alike, so they are dealt out first: counting them where they
     are read would take memory for almost every row of a large file. Dealt ``by_load``,
-    the counts can be stored by load date without another shuffle.
+    the counts can be stored by load date without another shuffle, by so many ``tasks`` if given.
     """
     rows = clean_reviews.select("listing_id", "review_date", "load_date")
-    dealt = (rows.repartitionByRange("load_date", "review_date", "listing_id") if by_load
+    dealt = (rows.repartitionByRange(*([tasks] if tasks else []), "load_date", "review_date", "listing_id") if by_load
              else rows.repartition("listing_id", "review_date", "load_date"))
     return (
         dealt.groupBy("listing_id", "review_date", "load_date")

@@ -177,6 +177,10 @@ class Warehouse:
         """A dimension as of the last commit (or that of ``generation``)."""
         return self._dimension(name, _generations(self.store.runs(generation)))
 
+    def opened_versions(self, name: str, generation: str | None = None) -> DataFrame:
+        """The versions of a dimension as they were opened, as of a commit. Ends are left out, so nothing is shuffled."""
+        return self._opened(name, _generations(self.store.runs(generation)))
+
     def _dimension(self, name: str, generations: dict[dt.date, str]) -> DataFrame:
         schema = DIM_SCHEMAS[name]
         rows = self.store.read_loads(name, _with_load(schema), generations)
@@ -380,7 +384,8 @@ class Warehouse:
             self.store.add_loads(name, rows.select(*DELIVERED[name].fieldNames()), gen, cluster, dealt=bool(cluster))
 
         def add_reviews() -> None:
-            add("delivered_reviews", facts.review_counts(cleaning.clean_reviews(reviews), by_load=True), "review_date", "listing_id")
+            add("delivered_reviews", facts.review_counts(
+                cleaning.clean_reviews(reviews), by_load=True, tasks=facts.review_tasks(reviews)), "review_date", "listing_id")
             counted = self.store.read_loads("delivered_reviews", DELIVERED["delivered_reviews"], stored)
             add("delivered_dates", dimensions.date_bounds(cleaning.clean_listings(listings, self.config), counted))
             if report is not None:
@@ -489,7 +494,9 @@ class Warehouse:
         self.store.commit({d: Run(gen, gen) for d in dates}, gen)
 
     def _add_reviews(self, counts: DataFrame, first_loads: DataFrame, before: dict[dt.date, str], gen: str) -> None:
-        stored = None
+        stored, tasks = None, facts.review_tasks(counts)
+        if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            counts = counts.repartition(tasks, "listing_id")
         if before:
             # The months that these loads touch: at most one per calendar month, a small list.
             months = [r[0] for r in counts.select(review_month()).distinct().collect()]
@@ -510,7 +517,7 @@ def load_summary(warehouse: Warehouse, generation: str | None = None) -> DataFra
     revs = warehouse.review_facts(generation).groupBy("load_date").agg(F.count(F.lit(1)).alias("review_rows_added"))
 
     def opened(name: str, alias: str) -> DataFrame:
-        return warehouse.dimension(name, generation).groupBy(F.to_date("effective_from").alias("load_date")).agg(
+        return warehouse.opened_versions(name, generation).groupBy(F.to_date("effective_from").alias("load_date")).agg(
             F.count(F.lit(1)).alias(alias))
 
     loads = warehouse.spark.createDataFrame([(d,) for d in warehouse.store.runs(generation)], "load_date date")

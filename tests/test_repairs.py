@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rental_warehouse.operators import facts
 from rental_warehouse.operators.compare import difference_totals, row_differences
 from rental_warehouse.plans import repairs
 from rental_warehouse.plans.warehouse import Warehouse, load_summary
@@ -81,6 +82,13 @@ def test_withdrawn_loads_leave_nothing(spark, feeds, in_order):
     assert _tables(warehouse) == in_order
 
 
+def test_reviews_dealt_to_many_tasks_give_the_same(spark, feeds, in_order, monkeypatch):
+    monkeypatch.setattr(facts, "REVIEWS_PER_TASK", 10)
+    warehouse = _warehouse(spark, feeds, [d for d in DAYS if d != DAYS[1]])
+    warehouse.add_missed_load(*_day(feeds, DAYS[1]), DAYS[1])
+    assert _tables(warehouse) == in_order
+
+
 def test_changes_of_a_missed_load_add_up(spark, feeds, in_order):
     warehouse = _warehouse(spark, feeds, [d for d in DAYS if d != DAYS[2]])
     before, held = _tables(warehouse), warehouse.store.last_commit()[1]
@@ -124,6 +132,10 @@ def test_summary_of_an_earlier_commit(spark, feeds):
     warehouse.withdraw_load(DAYS[3])
     assert {r.load_date: r for r in load_summary(warehouse, held).collect()} == before
     after = {r.load_date: r for r in load_summary(warehouse).collect()}
+    for name in ("dim_host", "dim_listing"):  # counted without shuffling the versions
+        opened, held = [df.select("version", "effective_from") for df in (warehouse.opened_versions(name), warehouse.dimension(name))]
+        assert difference_totals(opened, held).collect() == [(0, 0)]
+        assert "Exchange" not in opened._jdf.queryExecution().executedPlan().toString()
     assert DAYS[3] not in after and all(after[d] == before[d] for d in DAYS[:3])
 
 
