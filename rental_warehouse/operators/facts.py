@@ -55,12 +55,15 @@ def dealt_snapshots(measures: DataFrame, listing_versions: DataFrame, host_versi
     lv = listing_versions.select("listing_id", F.to_date("effective_at").alias("load_date"), F.col("version").alias("listing_version"))
     hv = host_versions.select("host_id", F.to_date("effective_at").alias("load_date"), F.col("version").alias("host_version"))
     hosts = measures.select("listing_id", "load_date", "host_id").join(hv, ["host_id", "load_date"]).drop("host_id")
-    rows = measures.withColumn("_measured", F.lit(True))
-    for versions in (lv, hosts):
-        rows = rows.unionByName(versions, allowMissingColumns=True)
-    same = Window.partitionBy("load_date", "listing_id")
-    return rows.repartitionByRange("load_date", "listing_id").withColumns({
-        c: F.max(c).over(same) for c in ("listing_version", "host_version")}).where("_measured").select(*SNAPSHOT_COLUMNS)
+    keys, versions = ("load_date", "listing_id"), ("listing_version", "host_version")
+    # Packed into one column, measures take no room in the rows that only bring versions.
+    packed = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in (*keys, *versions)]).alias("_measures")
+    rows = measures.select(*keys, packed)
+    for found in (lv, hosts):
+        rows = rows.unionByName(found, allowMissingColumns=True)
+    same = Window.partitionBy(*keys)
+    return rows.repartitionByRange(*keys).withColumns({c: F.max(c).over(same) for c in versions}).where(
+        "_measures IS NOT NULL").select(*keys, *versions, "_measures.*").select(*SNAPSHOT_COLUMNS)
 
 
 def fact_listing_snapshots(batches: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -28,6 +28,10 @@ def _shuffles(df):
     return re.findall(r"Exchange (\w+)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan()
+
+
 def test_last_rows_and_storage_share_a_shuffle(spark):
     listings = _listings(spark)
     dealt = cleaning.dealt_batches(listings)
@@ -42,6 +46,24 @@ def test_counted_reviews_are_dealt_by_load(spark):
     assert _shuffles(dealt) == ["rangepartitioning"]
 
 
+def test_number_of_reviews_sets_their_tasks(spark, monkeypatch):
+    reviews = cleaning.clean_reviews(reviews_df(spark, [(d, k, "2024-12-01") for d in DAYS for k in range(7)]))
+    monkeypatch.setattr(facts, "REVIEWS_PER_TASK", 5)
+    dealt = facts.review_counts(reviews, by_load=True, tasks=facts.review_tasks(reviews))
+    assert _same(dealt, facts.review_counts(reviews))
+    assert dealt.rdd.getNumPartitions() == 5
+
+
+def test_rows_with_versions_stay_narrow(spark):
+    batch = cleaning.batches(_listings(spark))
+    versions = [batch.selectExpr(f"{c} AS {key}", "load_date AS effective_at", "1 AS version").distinct()
+                for c, key in (("id", "listing_id"), ("host_id", "host_id"))]
+    plan = _optimized(facts.dealt_snapshots(facts.snapshot_measures(batch), *versions))
+    while plan.nodeName() != "Union":
+        plan = plan.children().head()
+    assert plan.output().size() == 5  # the key, both versions and all measures together
+
+
 def test_snapshots_shuffle_measures_once(spark):
     batch = cleaning.batches(_listings(spark))
     histories = [(dimensions.listing_history(batch), ["listing_id"]), (dimensions.host_history(batch), ["host_id"])]
